@@ -118,18 +118,16 @@ def month_calendar_of(t: Tables, year: int = 2025) -> DataFrame:
     return month_calendar(t.spark, [year])
 
 
-@report
-def monthly_report(t: Tables, year: int = 2025, k: int = 3) -> DataFrame:
-    """Twelve rows for ``year``: loans, active members, loans per member, catalog
-    coverage and the top-``k`` titles, months without loans included."""
-    year_loans = loans_of_year(t.loans.select("loan_id", "member_id", "book_id", "start_date"), year)
-    counts = _monthly_book_counts(year_loans)
+def report_frame(t: Tables, period_loans: DataFrame, years, k: int = 3) -> DataFrame:
+    """The monthly report of every month of ``years`` from distinct loans with
+    ``year`` and ``month`` columns; months without loans are filled in."""
+    counts = _monthly_book_counts(period_loans)
     total = book_count(t)
-    stats = _monthly_stats(year_loans)
+    stats = _monthly_stats(period_loans)
     coverage = _coverage(counts, total).drop("total_books")
     tops = _monthly_top_books(t, counts, k)
     out = fill_calendar(
-        month_calendar(t.spark, [year]),
+        month_calendar(t.spark, years),
         [stats, coverage, tops],
         _KEYS,
         {
@@ -141,14 +139,26 @@ def monthly_report(t: Tables, year: int = 2025, k: int = 3) -> DataFrame:
             "top_books": NO_LOANS_TEXT,
         },
     )
-    return out.crossJoin(F.broadcast(total)).select(
+    return out.crossJoin(F.broadcast(total)).select(*_report_columns())
+
+
+def _report_columns():
+    return [
         "year", "month", "month_name",
         F.col("loans").cast("bigint").alias("loans"),
         F.col("active_members").cast("bigint").alias("active_members"),
         "loans_per_member", "borrowed_pct",
         F.col("books_borrowed").cast("bigint").alias("books_borrowed"),
         "total_books", "top_books",
-    )
+    ]
+
+
+@report
+def monthly_report(t: Tables, year: int = 2025, k: int = 3) -> DataFrame:
+    """Twelve rows for ``year``: loans, active members, loans per member, catalog
+    coverage and the top-``k`` titles, months without loans included."""
+    year_loans = loans_of_year(t.loans.select("loan_id", "member_id", "book_id", "start_date"), year)
+    return report_frame(t, year_loans, [year], k)
 
 
 def activity_level(loans, levels=ACTIVITY_LEVELS):
