@@ -45,3 +45,10 @@ def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str], st
         .partitionBy(*partition_by)
         .parquet(path)
     )
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
