@@ -8,6 +8,8 @@ for member reports or ``book_id`` for catalog reports.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +53,7 @@ def loans_layout_roundtrip(t: Tables, buckets: int = 8, table: str | None = None
     """
     spark = t.spark
     path = path or fresh_dir(spark, "loans_layout")
-    table = table or "loans_by_member_" + path.rstrip("/").rsplit("-", 1)[-1][:12]
+    table = table or f"loans_by_member_{uuid.uuid4().hex[:12]}"
     write_loans_layout(t.loans, table, path, "member_id", buckets)
     laid = read_layout(spark, table)
     return laid.groupBy("member_id").agg(F.count("*").alias("loans"))
