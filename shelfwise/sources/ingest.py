@@ -125,3 +125,86 @@ SELECT member_id, nfc_normalize(trim(member_name)) AS member_name, lower(trim(em
        category, joined_on
 FROM members
 """
+
+
+def _read_state(spark, path: str):
+    from shelfwise.sources.writes import exists
+
+    if not exists(spark, path):
+        return None
+    return spark.read.schema("hwm timestamp_ntz, stage string").json(path).first()
+
+
+def _write_state(spark, path: str, hwm, stage: str | None) -> None:
+    row = spark.createDataFrame([(hwm, stage)], "hwm timestamp_ntz, stage string")
+    row.coalesce(1).write.mode("overwrite").json(path)
+
+
+def _apply_stage(spark, stage: str, table: str) -> None:
+    (
+        spark.read.parquet(stage)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("start_year")
+        .parquet(table)
+    )
+
+
+@report
+def incremental_loans_load(t: Tables, target: str | None = None, upto=None) -> DataFrame:
+    """Load loans recorded after the stored high-water mark and upsert them by ``loan_id``.
+
+    Only the ``start_year`` partitions the new rows touch are rewritten, from a
+    staged copy; the stage is recorded before the rewrite and the new high-water
+    mark only after it, so a stopped run is finished or repeated by the next run
+    without losing or doubling rows. ``upto`` (optional) caps ``recorded_at`` of
+    this run, to load a backlog in slices. The table ends equal to the
+    ``load_loans`` output once all rows are loaded.
+    """
+    from shelfwise.functions.dates import as_timestamp, ts
+    from shelfwise.sources.writes import exists
+
+    spark = t.spark
+    target = target or fresh_dir(spark, "loans_incremental")
+    table = os.path.join(target, "loans")
+    quarantine_path = os.path.join(target, "loans_quarantine")
+    state_path = os.path.join(target, "_state")
+    state = _read_state(spark, state_path)
+    if state is not None and state.stage:
+        _apply_stage(spark, state.stage, table)
+        _write_state(spark, state_path, state.hwm, None)
+    hwm = state.hwm if state is not None else None
+
+    new = t.loans
+    if hwm is not None:
+        new = new.where(F.col("recorded_at") > ts(hwm))
+    if upto is not None:
+        new = new.where(F.col("recorded_at") <= ts(as_timestamp(upto)))
+    top = new.agg(F.max("recorded_at").alias("m")).first().m
+    if top is not None:
+        clean, quarantine = clean_loans(new)
+        run = fresh_dir(spark, "loans_incremental_stage")
+        # Start years are calendar years, a handful per run: safe to bring to the driver.
+        years = [r.start_year for r in clean.select("start_year").distinct().collect()]
+        merged = clean
+        if exists(spark, table) and years:
+            current = spark.read.parquet(table).where(F.col("start_year").isin(years)).select(*LOAN_COLUMNS)
+            merged = current.unionByName(clean).dropDuplicates(["loan_id"])
+        stage = os.path.join(run, "loans")
+        merged.write.mode("overwrite").parquet(stage)
+        q_stage = os.path.join(run, "quarantine")
+        q_new = quarantine
+        if exists(spark, quarantine_path):
+            q_new = spark.read.parquet(quarantine_path).unionByName(quarantine).dropDuplicates(["loan_id"])
+        q_new.write.mode("overwrite").parquet(q_stage)
+        _write_state(spark, state_path, hwm, stage)
+        if years:
+            _apply_stage(spark, stage, table)
+        spark.read.parquet(q_stage).write.mode("overwrite").parquet(quarantine_path)
+        _write_state(spark, state_path, top, None)
+    if not exists(spark, table):
+        return spark.createDataFrame([], clean_loans(t.loans.limit(0))[0].schema)
+    return spark.read.parquet(table).select(*LOAN_COLUMNS)
+
+
+INCREMENTAL_LOANS_LOAD_SQL = LOAD_LOANS_SQL
