@@ -27,9 +27,23 @@ def clean_kind(c=None):
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event id with a clean kind and its earliest arrival."""
-    firsts = events.groupBy("event_id").agg(F.min("recorded_at").alias("first_recorded_at"))
-    once = events.drop("recorded_at").dropDuplicates(["event_id"])
-    return once.join(firsts, "event_id").withColumn("kind", clean_kind())
+    return first_arrivals(events).withColumn("kind", clean_kind())
+
+
+EVENT_FIELDS = ["loan_id", "member_id", "book_id", "kind", "event_time", "branch"]
+
+
+def first_arrivals(events: DataFrame) -> DataFrame:
+    """Each event id once, with the values of its earliest-recorded copy; among
+    copies recorded at the same instant a known value wins over a null.
+
+    One aggregate with a partial step per task: copies collapse before the shuffle.
+    """
+    picks = [
+        F.min(F.struct("recorded_at", F.col(c).isNull().alias("_null"), F.col(c).alias("v")))["v"].alias(c)
+        for c in EVENT_FIELDS
+    ]
+    return events.groupBy("event_id").agg(*picks, F.min("recorded_at").alias("first_recorded_at"))
 
 
 def apply_events(loans: DataFrame, events: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -167,7 +181,7 @@ SELECT year_month, checkouts, renewed,
 @report
 def branch_monthly_events(t: Tables) -> DataFrame:
     """Distinct events per branch, month and clean kind."""
-    ev = t.loan_events.dropDuplicates(["event_id"]).withColumn("kind", clean_kind())
+    ev = first_arrivals(t.loan_events).withColumn("kind", clean_kind())
     return ev.groupBy("branch", year_month(F.col("event_time")).alias("year_month"), "kind").agg(
         F.count("*").alias("events")
     )
@@ -175,7 +189,7 @@ def branch_monthly_events(t: Tables) -> DataFrame:
 
 BRANCH_MONTHLY_EVENTS_SQL = """
 SELECT branch, strftime(event_time, '%Y-%m') AS year_month, lower(trim(kind)) AS kind, count(*) AS events
-FROM (SELECT DISTINCT ON (event_id) * FROM loan_events) GROUP BY 1, 2, 3
+FROM (SELECT DISTINCT ON (event_id) * FROM loan_events ORDER BY event_id, recorded_at) GROUP BY 1, 2, 3
 """
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.plans.common import distinct_loans
-from shelfwise.plans.feed import KINDS, LOAN_STATE, apply_events, clean_kind
+from shelfwise.plans.feed import KINDS, LOAN_STATE, apply_events, clean_kind, first_arrivals
 from shelfwise.sources.schemas import LOAN_EVENTS
 from shelfwise.sources.storage import fresh_dir
 from shelfwise.sources.tables import Tables, report
@@ -72,9 +72,7 @@ def store_new_events(batch: DataFrame, target: str, batch_id: int) -> DataFrame:
     """
     spark = batch.sparkSession
     path = os.path.join(target, "events")
-    firsts = batch.groupBy("event_id").agg(F.min("recorded_at").alias("first_recorded_at"))
-    once = batch.drop("recorded_at").dropDuplicates(["event_id"]).join(firsts, "event_id")
-    once = once.withColumn("kind", clean_kind())
+    once = first_arrivals(batch).withColumn("kind", clean_kind())
     earlier = _stored(spark, path, batch_id)
     if earlier is not None:
         once = once.join(earlier.select("event_id"), "event_id", "left_anti")
@@ -209,9 +207,10 @@ def sliding_week_checkouts(t: Tables, target: str | None = None, late_days: int
 
 # DuckDB statements of the final tables.
 DEDUPE_LOAN_EVENTS_SQL = """
-SELECT event_id, any_value(loan_id) AS loan_id, any_value(member_id) AS member_id, any_value(book_id) AS book_id,
-       any_value(lower(trim(kind))) AS kind, any_value(event_time) AS event_time,
-       min(recorded_at) AS first_recorded_at, any_value(branch) AS branch
+SELECT event_id, arg_min_null(loan_id, recorded_at) AS loan_id, arg_min_null(member_id, recorded_at) AS member_id,
+       arg_min_null(book_id, recorded_at) AS book_id, arg_min_null(lower(trim(kind)), recorded_at) AS kind,
+       arg_min_null(event_time, recorded_at) AS event_time, min(recorded_at) AS first_recorded_at,
+       arg_min_null(branch, recorded_at) AS branch
 FROM loan_events WHERE lower(trim(kind)) IN ('checkout', 'return', 'renew') GROUP BY event_id
 """
 
