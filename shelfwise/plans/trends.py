@@ -24,7 +24,8 @@ def _daily_counts(t: Tables) -> DataFrame:
 @report
 def loans_by_weekday(t: Tables, names: Sequence[str] = WEEKDAYS_FR) -> DataFrame:
     """Loans per weekday (1 Sunday to 7 Saturday), and that count divided by the
-    number of distinct loan days of all weekdays together, as the source formula has it.
+    number of distinct loan days of all weekdays together (not of that weekday alone),
+    so it reads lower than a per-weekday mean.
     """
     daily = _daily_counts(t)
     days = daily.agg(F.count("*").alias("loan_days"))
