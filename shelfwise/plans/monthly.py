@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import MONTHS_FR
 from shelfwise.functions.numeric import pct, ratio
 from shelfwise.operators.calendar import fill_calendar, month_calendar
-from shelfwise.operators.ranking import rank_within, top_k_per_group
+from shelfwise.operators.ranking import top_k_per_group
+from shelfwise.operators.segments import row_number_by
 from shelfwise.operators.strings import ordered_concat
 from shelfwise.plans.catalog import book_count
 from shelfwise.plans.common import loans_of_year
@@ -62,8 +63,12 @@ def monthly_book_counts(t: Tables, year: int = 2025) -> DataFrame:
 
 @report
 def monthly_book_ranks(t: Tables, year: int = 2025) -> DataFrame:
-    """Each month's books ranked 1, 2, 3... by loans, then book id (null first)."""
-    return rank_within(monthly_book_counts(t, year), _KEYS, _rank_order())
+    """Each month's books ranked 1, 2, 3... by loans, then book id (null first).
+
+    Ranks are numbered segment by segment, so a month with very many borrowed
+    books is not sorted in a single task.
+    """
+    return row_number_by(monthly_book_counts(t, year), _KEYS, _rank_order())
 
 
 def _top_entries(t: Tables, counts: DataFrame, k: int) -> DataFrame:
