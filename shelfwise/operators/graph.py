@@ -5,37 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.sources.storage import ensure_checkpoint_dir
+from shelfwise.sources.storage import keep
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Label every node that has an edge with the smallest node id of its component.
 
-    Min-label propagation: each round, a node takes the smallest label among
-    itself and its neighbours; rounds repeat until no label changes. Labels are
-    checkpointed each round to the shared checkpoint folder, which cuts the
-    lineage and lets a lost executor resume from the last round. Returns
-    (node, component).
+    Alternates two star operations until nothing changes: each node hands its
+    larger neighbours (large star), then its smaller neighbours and itself (small
+    star), to the smallest node it knows. A component collapses into a star around
+    its smallest node in a number of rounds that grows with the logarithm of its
+    size, so long chains are no obstacle. Every round is written to the shared
+    folder, which cuts the lineage and survives lost executors. Edges with a null
+    end are ignored. Returns (node, component).
     """
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    both = (
-        edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-        .unionByName(edges.select(F.col(dst).alias("a"), F.col(src).alias("b")))
-        .distinct()
-        .checkpoint()
+    ends = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).where("a IS NOT NULL AND b IS NOT NULL")
+    links = keep(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("parent")).distinct(), "links")
+    alone = links.where("node = parent").select("node", F.col("node").alias("component"))
+    stars, before = links.where("node <> parent"), None
+    while (now := _fingerprint(stars)) != before:
+        stars, before = keep(_small_star(_large_star(stars)), "stars"), now
+    return (
+        stars.select("node", F.col("parent").alias("component"))
+        .unionByName(stars.select(F.col("parent").alias("node"), F.col("parent").alias("component")))
+        .unionByName(alone)
+        .groupBy("node")
+        .agg(F.min("component").alias("component"))
     )
-    labels = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("label")).withColumnRenamed("a", "node")
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").groupBy("a").agg(F.min("label").alias("offer"))
-        nxt = (
-            labels.join(offered.withColumnRenamed("a", "node"), "node", "left")
-            .select("node", F.least("label", F.coalesce("offer", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
-        )
-        changed = nxt.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt.drop("_old")
-        if not changed:
-            break
-    return labels.withColumnRenamed("label", "component")
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    both = links.select(F.col("node").alias("u"), F.col("parent").alias("v")).unionByName(
+        links.select(F.col("parent").alias("u"), F.col("node").alias("v"))
+    )
+    smallest = both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
+    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("node"), F.col("m").alias("parent")).distinct()
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    smallest = links.groupBy("node").agg(F.min("parent").alias("m"))
+    moved = links.join(smallest, "node").where("parent <> m").select(F.col("parent").alias("node"), F.col("m").alias("parent"))
+    return smallest.withColumnRenamed("m", "parent").unionByName(moved).distinct()
+
+
+def _fingerprint(links: DataFrame) -> tuple:
+    return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("node", "parent").cast("decimal(38,0)"))).first())

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -25,8 +25,9 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(shared_root(spark), "shelfwise", f"{name}-{uuid.uuid4().hex}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Point ``DataFrame.checkpoint`` at the shared root if the context has no folder yet."""
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(os.path.join(shared_root(spark), "shelfwise", "rdd-checkpoints"))
+def keep(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a new shared folder and read it back, so that several uses
+    share one computation, its lineage ends and a lost executor takes nothing with it."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
