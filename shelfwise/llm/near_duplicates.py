@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.words import WHITE_SPACE, WordHasher, distinct, mix, word_windows
 from shelfwise.operators.graph import connected_components
+from shelfwise.operators.ranking import top_k_per_group
 from shelfwise.sources.storage import keep
 
 #: Signature values; every tree orders them from another start.
@@ -31,6 +32,8 @@ TREES = 16
 HEAD = 3
 #: Following rows of a sorted order that a document is compared with, and central documents of a crowded region.
 NEIGHBOURS, CENTRES = 12, 8
+#: Candidates of each document that are confirmed first; the others only where these leave groups apart.
+BEST = 4
 
 _MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
 
@@ -163,7 +166,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     shared = F.size(F.array_intersect("sa", "sb")).cast("long")
     both = F.size("sa").cast("long") + F.size("sb") - F.col("shared")
     return (
-        pairs.select("a", "b").join(left, "a").join(right, "b")
+        pairs.select("a", "b").join(left.hint("merge"), "a").join(right.hint("merge"), "b")
         .select("a", "b", "sa", "sb", shared.alias("shared"))
         .where(100 * F.col("shared") >= percent * both)
         .select("a", "b")
@@ -212,11 +215,12 @@ def _link(spark: SparkSession, source: DataFrame, classes: DataFrame, words: int
     pairs = keep(met.groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
     ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    sets = keep(source.join(ends, "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>"), "shingle-sets")
+    # Texts and sets are too large for a broadcast, so none is planned for small inputs either.
+    sets = keep(source.join(ends.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>"), "shingle-sets")
     sets = sets.dropDuplicates(["id"])
-    # Most pairs lie within groups that each document's best candidate already holds together.
+    # Most pairs lie within groups that each document's best candidates already hold together.
     ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
-    best = ways.groupBy("a").agg(F.max_by("b", F.struct("agree", -F.col("b"))).alias("b"))
+    best = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], BEST)
     best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     sure = keep(_confirmed(best, sets, percent), "links")
     groups = connected_components(sure, "a", "b")
