@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Distinct pieces that a task remembers; beyond it starts over, which costs time only.
-REMEMBERED = 250_000
+REMEMBERED = 800_000
 
 
 class PieceEncoder:

@@ -12,6 +12,7 @@ import os
 import re
 import struct
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -116,7 +117,7 @@ def piece_encoder(tokenizer: str) -> PieceEncoder:
         texts = [p[1:] if p[:1] == " " else " " + p for p in pieces]
         ids = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-        return sizes, np.fromiter((i for x in ids for i in x), np.uint32, sizes.sum())
+        return sizes, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
 
     return PieceEncoder(encode, _cut, np.uint32)
 
