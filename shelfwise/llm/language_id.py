@@ -39,6 +39,8 @@ class LanguageModel:
     def of(cls, languages: list[str], language: np.ndarray, gram: np.ndarray, count: np.ndarray, least: int) -> "LanguageModel":
         """From the ``count`` of each 4-byte ``gram`` in each language (by number). Contexts
         seen fewer than ``least`` times in a language are left to their shorter ones."""
+        if not languages:
+            return cls([], np.zeros(256, np.int64), np.zeros(1, np.int32), np.zeros((1, 0), np.float32))
         parts = np.stack([gram >> 24 & 255, gram >> 16 & 255, gram >> 8 & 255, gram & 255]).astype(np.int64)
         seen = np.unique(parts[3])
         symbol = np.zeros(256, np.int64)
