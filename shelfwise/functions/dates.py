@@ -58,6 +58,11 @@ def in_month(c: Column, year: int, month: int) -> Column:
     return (c >= ts(start)) & (c < ts(end))
 
 
+def seconds_between(start: Column, end: Column) -> Column:
+    """From one local time to another, as a decimal with microseconds; no time zone plays a part."""
+    return (end - start).cast("interval second").cast("decimal(20,6)")
+
+
 def month_name(month: Column, names=MONTHS_EN) -> Column:
     """Name of a month number 1-12 from a list of twelve names."""
     return F.element_at(F.array(*[F.lit(n) for n in names]), month)

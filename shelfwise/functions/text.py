@@ -19,9 +19,14 @@ from pyspark.sql.types import StringType
 BLIND = "UNICODE_CI_AI"
 
 
+def trim_white(c: Column) -> Column:
+    """Without surrounding spaces, tabs and line breaks."""
+    return F.btrim(c, F.lit(" \t\n\x0b\f\r"))
+
+
 def blind_key(c: Column) -> Column:
     """Trimmed text under a case- and accent-blind collation."""
-    return F.collate(F.trim(c), BLIND)
+    return F.collate(trim_white(c), BLIND)
 
 
 def squeeze_blanks(c: Column) -> Column:
@@ -35,23 +40,11 @@ def nfc(s: pd.Series) -> pd.Series:
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else None)
 
 
-@pandas_udf(StringType())
-def fold_accents(s: pd.Series) -> pd.Series:
-    """Text with combining accents removed, after canonical decomposition."""
-
-    def strip(v):
-        if not isinstance(v, str):
-            return None
-        return "".join(ch for ch in unicodedata.normalize("NFD", v) if not unicodedata.combining(ch))
-
-    return s.map(strip)
-
-
 def clean_text(c: Column) -> Column:
     """Trimmed and NFC-normalized, case kept; null stays null."""
-    return nfc(F.trim(c))
+    return nfc(trim_white(c))
 
 
 def caseless_nfc_key(c: Column) -> Column:
     """Key equal for texts that differ only by case, Unicode form or surrounding blanks."""
-    return F.lower(nfc(F.trim(c)))
+    return F.lower(nfc(trim_white(c)))

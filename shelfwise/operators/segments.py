@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.functions.dates import seconds_between
+from shelfwise.sources.storage import keep
+
 SEG = "_seg"
 
 
@@ -25,7 +28,8 @@ def range_segments(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     cut = df.repartitionByRange(n, *[F.col(k) for k in keys], *order)
-    return cut.withColumn(SEG, F.spark_partition_id())
+    # Written once: planned anew, the ranges could be cut elsewhere for each use.
+    return keep(cut.withColumn(SEG, F.spark_partition_id()), "segments")
 
 
 def _in_segment(keys: Sequence[str], order: Sequence[Column]) -> Window:
@@ -110,7 +114,7 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int, partitions: i
     seg = range_segments(df, [key], order, partitions)
     w = _in_segment([key], order)
     prev = F.lag(time).over(w)
-    far = F.unix_micros(F.col(time).cast("timestamp")) - F.unix_micros(prev.cast("timestamp")) > gap_seconds * 1_000_000
+    far = seconds_between(prev, F.col(time)) > gap_seconds
     local = seg.withColumn("_opens", prev.isNull() | far)
     local = local.withColumn("_local_id", F.sum(F.col("_opens").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     local = local.withColumn(
@@ -124,8 +128,8 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int, partitions: i
     )
     across = _across_segments([key])
     prev_last = F.lag("_last").over(across)
-    gap = F.unix_micros(F.col("_first").cast("timestamp")) - F.unix_micros(prev_last.cast("timestamp"))
-    summary = summary.withColumn("_linked", prev_last.isNotNull() & (gap <= gap_seconds * 1_000_000))
+    gap = seconds_between(prev_last, F.col("_first"))
+    summary = summary.withColumn("_linked", prev_last.isNotNull() & (gap <= gap_seconds))
     # A linked segment's first session continues the session that was open at the
     # end of the latest earlier segment that did not just carry one on.
     anchor = F.when((F.col("_visits") > 1) | ~F.col("_linked"), F.col("_last_start"))

@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import as_timestamp, day, ts, year_month
+from shelfwise.functions.dates import as_timestamp, day, seconds_between, ts, year_month
 from shelfwise.functions.numeric import pct
 from shelfwise.plans.common import distinct_loans
 from shelfwise.sources.tables import Tables, report
@@ -199,10 +199,7 @@ def late_event_report(t: Tables) -> DataFrame:
     ev = t.loan_events.groupBy("event_id").agg(
         F.first("event_time").alias("event_time"), F.min("recorded_at").alias("recorded_at")
     )
-    delay = F.floor(
-        (F.unix_micros(F.col("recorded_at").cast("timestamp")) - F.unix_micros(F.col("event_time").cast("timestamp")))
-        / 1_000_000
-    )
+    delay = seconds_between(F.col("event_time"), F.col("recorded_at"))
     ev = ev.withColumn("_delay", delay.cast("bigint"))
     return ev.groupBy(F.to_date("event_time").alias("day")).agg(
         F.count("*").alias("events"),
@@ -214,7 +211,7 @@ def late_event_report(t: Tables) -> DataFrame:
 
 LATE_EVENT_REPORT_SQL = """
 WITH e AS (SELECT event_id, min(event_time) AS event_time, min(recorded_at) AS recorded_at FROM loan_events GROUP BY 1),
-d AS (SELECT event_time, CAST(floor((epoch_us(recorded_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay FROM e)
+d AS (SELECT event_time, CAST(trunc((epoch_us(recorded_at) - epoch_us(event_time)) / 1000000) AS BIGINT) AS delay FROM e)
 SELECT CAST(event_time AS DATE) AS day, count(*) AS events, count(*) FILTER (WHERE delay > 3600) AS late_1h,
        count(*) FILTER (WHERE delay > 259200) AS late_3d, max(delay) AS max_delay_seconds
 FROM d GROUP BY 1

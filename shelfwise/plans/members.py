@@ -158,9 +158,10 @@ def daily_borrowers(t: Tables, year: int = 2025, month: int = 1) -> DataFrame:
     loans = distinct_loans(
         t.loans.where(in_month(F.col("start_date"), year, month)).select("loan_id", "member_id", "start_date")
     )
-    known = loans.join(t.members.select("member_id", "member_name"), "member_id")
-    known = known.withColumn("day", F.to_date("start_date"))
-    counts = known.groupBy("day").agg(F.count("*").alias("loans"))
+    # One row per day and member reaches the join, however much a member borrows.
+    daily = loans.groupBy(F.to_date("start_date").alias("day"), "member_id").agg(F.count("*").alias("n"))
+    known = daily.join(t.members.select("member_id", "member_name"), "member_id")
+    counts = known.groupBy("day").agg(F.sum("n").alias("loans"))
     names = (
         known.where(F.col("member_name").isNotNull())
         .groupBy("day", blind_key(F.col("member_name")).alias("name_key"))

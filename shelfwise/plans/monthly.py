@@ -117,12 +117,6 @@ def monthly_catalog_coverage(t: Tables, year: int = 2025) -> DataFrame:
     return _coverage(monthly_book_counts(t, year), book_count(t))
 
 
-@report
-def month_calendar_of(t: Tables, year: int = 2025) -> DataFrame:
-    """The twelve months of ``year`` with their English names."""
-    return month_calendar(t.spark, [year])
-
-
 def report_frame(t: Tables, period_loans: DataFrame, years, k: int = 3) -> DataFrame:
     """The monthly report of every month of ``years`` from distinct loans with
     ``year`` and ``month`` columns; months without loans are filled in."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import year_month
+from shelfwise.functions.dates import seconds_between, year_month
 from shelfwise.functions.numeric import pct, ratio
 from shelfwise.operators.segments import gap_stats, running_peak, sessions
 from shelfwise.plans.common import distinct_loans
@@ -313,12 +313,11 @@ def late_loan_arrivals(t: Tables, lag_days: int = 1) -> DataFrame:
     """Per month of start: loans, those recorded more than ``lag_days`` after they began,
     the largest lag in whole days and the latest arrival."""
     loans = _dated(t.loans, "recorded_at")
-    lag_us = F.unix_micros(F.col("recorded_at").cast("timestamp")) - F.unix_micros(F.col("start_date").cast("timestamp"))
-    day_us = 86_400_000_000
+    lag = seconds_between(F.col("start_date"), F.col("recorded_at"))
     return loans.groupBy(year_month(F.col("start_date")).alias("year_month")).agg(
         F.count("*").alias("loans"),
-        F.count(F.when(lag_us > lag_days * day_us, 1)).alias("late_loans"),
-        F.max(F.try_divide(lag_us, F.lit(day_us)).cast("bigint")).cast("int").alias("max_lag_days"),
+        F.count(F.when(lag > lag_days * 86_400, 1)).alias("late_loans"),
+        F.max((lag / 86_400).cast("bigint")).cast("int").alias("max_lag_days"),
         F.max("recorded_at").alias("last_recorded_at"),
     )
 

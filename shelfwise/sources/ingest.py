@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import clean_text
+from shelfwise.functions.text import clean_text, trim_white
 from shelfwise.plans.common import distinct_loans
 from shelfwise.sources.storage import fresh_dir
 from shelfwise.sources.tables import Tables, report
@@ -113,7 +113,7 @@ def load_members(t: Tables, target: str | None = None) -> DataFrame:
     members = t.members.select(
         "member_id",
         clean_text(F.col("member_name")).alias("member_name"),
-        F.lower(F.trim("email")).alias("email"),
+        F.lower(trim_white(F.col("email"))).alias("email"),
         "category",
         "joined_on",
     )
@@ -127,22 +127,26 @@ FROM members
 """
 
 
+_STATE = "hwm timestamp_ntz, stage string"
+
+
 def _read_state(spark, path: str):
     from shelfwise.sources.writes import exists
 
     if not exists(spark, path):
         return None
-    return spark.read.schema("hwm timestamp_ntz, stage string").json(path).first()
+    return spark.read.schema(_STATE).parquet(path).first()
 
 
-def _write_state(spark, path: str, hwm, stage: str | None) -> None:
-    row = spark.createDataFrame([(hwm, stage)], "hwm timestamp_ntz, stage string")
-    row.coalesce(1).write.mode("overwrite").json(path)
+def _write_state(spark, path: str, hwm, stage: str | None = None) -> None:
+    spark.createDataFrame([(hwm, stage)], _STATE).coalesce(1).write.mode("overwrite").parquet(path)
 
 
-def _apply_stage(spark, stage: str, table: str) -> None:
+def _apply_stage(spark, stage: str, table: str, quarantine: str) -> None:
+    """Bring the rows staged by a run into both tables; doing so again changes nothing."""
+    spark.read.parquet(os.path.join(stage, "quarantine")).write.mode("overwrite").parquet(quarantine)
     (
-        spark.read.parquet(stage)
+        spark.read.parquet(os.path.join(stage, "loans"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("start_year")
@@ -171,8 +175,8 @@ def incremental_loans_load(t: Tables, target: str | None = None, upto=None) -> D
     state_path = os.path.join(target, "_state")
     state = _read_state(spark, state_path)
     if state is not None and state.stage:
-        _apply_stage(spark, state.stage, table)
-        _write_state(spark, state_path, state.hwm, None)
+        _apply_stage(spark, state.stage, table, quarantine_path)
+        _write_state(spark, state_path, state.hwm)
     hwm = state.hwm if state is not None else None
 
     new = t.loans
@@ -190,18 +194,14 @@ def incremental_loans_load(t: Tables, target: str | None = None, upto=None) -> D
         if exists(spark, table) and years:
             current = spark.read.parquet(table).where(F.col("start_year").isin(years)).select(*LOAN_COLUMNS)
             merged = current.unionByName(clean).dropDuplicates(["loan_id"])
-        stage = os.path.join(run, "loans")
-        merged.write.mode("overwrite").parquet(stage)
-        q_stage = os.path.join(run, "quarantine")
+        merged.write.parquet(os.path.join(run, "loans"))
         q_new = quarantine
         if exists(spark, quarantine_path):
             q_new = spark.read.parquet(quarantine_path).unionByName(quarantine).dropDuplicates(["loan_id"])
-        q_new.write.mode("overwrite").parquet(q_stage)
-        _write_state(spark, state_path, hwm, stage)
-        if years:
-            _apply_stage(spark, stage, table)
-        spark.read.parquet(q_stage).write.mode("overwrite").parquet(quarantine_path)
-        _write_state(spark, state_path, top, None)
+        q_new.write.parquet(os.path.join(run, "quarantine"))
+        _write_state(spark, state_path, hwm, run)
+        _apply_stage(spark, run, table, quarantine_path)
+        _write_state(spark, state_path, top)
     if not exists(spark, table):
         return spark.createDataFrame([], clean_loans(t.loans.limit(0))[0].schema)
     return spark.read.parquet(table).select(*LOAN_COLUMNS)

@@ -10,6 +10,12 @@ def test_components_follow_chains(spark):
     assert got == {1: 1, 2: 1, 3: 1, 4: 1, 5: 1, 10: 10, 11: 10}
 
 
+def test_long_chain_is_one_component(spark):
+    edges = spark.range(1, 260).selectExpr("id AS src", "id - 1 AS dst")
+    got = connected_components(edges).groupBy("component").count().collect()
+    assert [tuple(r) for r in got] == [(0, 260)]
+
+
 def test_member_duplicates_are_transitive(spark):
     import datetime as dt
 

@@ -74,3 +74,15 @@ def test_sessions(spark):
             prev = t
         want.append((k, start.to_pydatetime(), n))
     assert got == sorted(want)
+
+
+def test_row_number_keeps_other_columns(spark):
+    """Ranks stay gapless with a column beside key and order, and without shared exchanges."""
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        df = spark.range(200_000).selectExpr("id % 3 AS k", "hash(id) AS v", "id", "id * 2 AS other")
+        ranked = row_number_by(df, ["k"], [F.asc("v"), F.asc("id")])
+        got = ranked.groupBy("k").agg(F.count_distinct("rank").alias("n"), F.max("rank").alias("top"), F.count("*").alias("rows"))
+        assert all(r.n == r.top == r.rows for r in got.collect())
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
