@@ -134,7 +134,7 @@ def test_licenses(docs, spark, none):
 
 
 def test_quality_measures_and_verdict(spark, none):
-    usual = [random.Random(i).choices(prose(3, 50), k=60) for i in range(60)]
+    usual = [random.Random(i).choices(prose(3, 8), k=60) for i in range(60)]
     good, noisy = [" ".join(t) for t in usual[:40]], [" ".join(w + "##" for w in t) for t in usual[40:]]
     loop = " ".join(prose(9, 10) * 6) + "\nline one\n\nline one"
     docs = spark.createDataFrame(list(enumerate([*good, *noisy, loop, None])), "doc_id long, text string")
