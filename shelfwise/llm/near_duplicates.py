@@ -7,7 +7,9 @@ longest prefix; these neighbours are the candidates. A crowded region, where man
 documents share a prefix, is also searched at every greater depth: its members are
 compared with the region's most central documents, so copies of one original meet
 it although other copies stand between them. Candidates become links only when
-the full shingle sets confirm them.
+the full shingle sets confirm them. The forest is searched twice: first for the best
+candidate of each document in each order, then, once these have formed groups, for
+every candidate that could still join two groups.
 """
 
 from __future__ import annotations
@@ -32,7 +34,7 @@ TREES = 16
 HEAD = 3
 #: Following rows of a sorted order that a document is compared with, and central documents of a crowded region.
 NEIGHBOURS, CENTRES = 12, 8
-#: Candidates of each document that are confirmed first; the others only where these leave groups apart.
+#: Candidates of each document that the first search confirms; the second takes all that lie in other groups.
 BEST = 4
 
 _MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
@@ -98,7 +100,7 @@ def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             flat = pa.py_buffer(np.ascontiguousarray(key).tobytes())
             offsets = np.arange(len(sig) + 1, dtype=np.int32) * key.shape[1]
             rows = pa.BinaryArray.from_buffers(pa.binary(), len(sig), [None, pa.py_buffer(offsets.tobytes()), flat])
-            yield pa.RecordBatch.from_arrays([rows, batch.column(0)], ["key", "id"])
+            yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(2)], ["key", "id", "group"])
 
 
 def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -141,9 +143,19 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])
 
 
-def _meet(least: int):
+def _best(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The pair of highest agreement of each document, with the smallest other id among equals."""
+    a, b, agree = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([agree, agree])
+    order = np.lexsort([b, -agree, a])
+    first = order[np.unique(a[order], return_index=True)[1]]
+    return a[first], b[first], agree[first]
+
+
+def _meet(least: int, best: bool):
+    """Candidate pairs of different groups: the best one of each document, or all."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids = None, np.zeros(0, np.int64)
+        keys, ids, groups = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -151,9 +163,13 @@ def _meet(least: int):
             # The last rows of a batch meet the first ones of the next.
             keys = new if keys is None else np.vstack([keys[-NEIGHBOURS:], new])
             ids = np.concatenate([ids[-NEIGHBOURS:], batch.column(1).to_numpy()])
-            found = [np.concatenate(x) for x in zip(*_candidates(keys, least))]
-            a, b = ids[found[0]], ids[found[1]]
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), found[2]], axis=1), axis=0)
+            groups = np.concatenate([groups[-NEIGHBOURS:], batch.column(2).to_numpy()])
+            apart = ([x[groups[found[0]] != groups[found[1]]] for x in found] for found in _candidates(keys, least))
+            a, b, agree = (np.concatenate(x) for x in zip(*apart))
+            a, b = ids[a], ids[b]
+            if best:
+                a, b, agree = _best(a, b, agree)
+            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), agree], axis=1), axis=0)
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.astype(np.int64)], ["a", "b", "agree"])
 
     return run
@@ -185,7 +201,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     for that one document). Rows that repeat an id count as one document if their
     texts are equal. Other columns of ``docs`` are not used.
     """
-    spark = docs.sparkSession
     source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
     signed = keep(source.mapInArrow(_sign(words), "id long, n_shingles long, set_key binary, signature binary"), "signatures")
     # Equal sets need no search: the smallest id stands for all of them.
@@ -193,7 +208,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("rep"), F.first("signature").alias("signature")),
         "shingle-classes",
     )
-    groups = _link(spark, source, classes.select("rep", "signature"), words, percent)
+    groups = _link(source, classes.select("rep", "signature"), words, percent)
     named = classes.select("set_key", "rep").join(groups, F.col("rep") == F.col("node"), "left")
     named = named.select("set_key", F.coalesce("component", "rep").alias("component"))
     return (
@@ -203,36 +218,33 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _link(spark: SparkSession, source: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+def _search(classes: DataFrame, percent: int, best: bool) -> DataFrame:
+    """Candidate pairs among ``classes`` (rep, signature, group) that lie in different groups."""
     # Five standard deviations below the expected agreement of a pair just similar enough.
     share = percent / 100
     least = max(HEAD, int(VALUES * share - 5 * (VALUES * share * (1 - share)) ** 0.5))
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    forest = classes.select("rep", "signature").mapInArrow(_plant, "key binary, id long")
+    partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    forest = classes.select("rep", "signature", "group").mapInArrow(_plant, "key binary, id long, group long")
     # Ranges of the whole key: a crowded region may span several tasks.
     forest = forest.repartitionByRange(partitions, "key").sortWithinPartitions("key")
-    met = forest.mapInArrow(_meet(least), "a long, b long, agree long")
-    pairs = keep(met.groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
-
-    ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    # Texts and sets are too large for a broadcast, so none is planned for small inputs either.
-    sets = keep(source.join(ends.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>"), "shingle-sets")
-    sets = sets.dropDuplicates(["id"])
-    # Most pairs lie within groups that each document's best candidates already hold together.
-    ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
-    best = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], BEST)
-    best = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    sure = keep(_confirmed(best, sets, percent), "links")
-    groups = connected_components(sure, "a", "b")
+    met = forest.mapInArrow(_meet(least, best), "a long, b long, agree long")
+    return keep(met.groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
-    def named(end: str) -> DataFrame:
-        return groups.select(F.col("node").alias(end), F.col("component").alias(f"{end}_group"))
 
-    apart = pairs.join(named("a"), "a", "left").join(named("b"), "b", "left").where(
-        F.coalesce("a_group", "a") != F.coalesce("b_group", "b")
-    )
-    more = _confirmed(apart, sets, percent)
-    return connected_components(sure.unionByName(more), "a", "b")
+def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
+    def confirmed(pairs: DataFrame) -> DataFrame:
+        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+        # Texts and sets are too large for a broadcast, so none is planned for small inputs either.
+        sets = source.join(ends.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
+        return keep(_confirmed(pairs, keep(sets, "shingle-sets").dropDuplicates(["id"]), percent), "links")
+
+    pairs = _search(classes.withColumn("group", F.col("rep")), percent, best=True)
+    ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
+    nearest = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], BEST)
+    links = confirmed(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    groups = connected_components(links, "a", "b")
+    grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
+    return connected_components(links.unionByName(confirmed(_search(grouped, percent, best=False))), "a", "b")
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
