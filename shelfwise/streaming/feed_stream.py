@@ -1,30 +1,36 @@
 """Structured Streaming jobs over the loan event feed.
 
 The feed is read as a file stream with the declared schema and each micro-batch
-is handled in ``foreachBatch``. Every table a batch writes is partitioned by
-``batch_id`` and the batch overwrites only its own partition: a batch replayed
-after a restart replaces its earlier output, and rows written by later batches
-never exist yet at that point, so every event lands exactly once. Stream
+is handled in ``foreachBatch``. A batch first stores its rows as they came, then
+recomputes the parts of the result that they belong to from everything stored for
+those parts. Copies of an event may therefore arrive in any order and in any batch,
+and a batch replayed after a stop replaces what it wrote before. Parts are days of
+the event or ranges of loan ids, so a batch reads and rewrites only its own. Stream
 progress lives in a checkpoint folder under the job's target.
 
 Tables under a target folder:
 
-- ``events``: each event once (first arrival), with ``valid`` telling whether its
-  kind is checkout, return or renew; the rest is the quarantine.
-- ``loan_overlay``: for each loan touched by the feed, its state after all of
-  its events so far; the row of the latest batch wins.
-- ``checkout_deltas``: counted checkouts per branch and day added by each batch.
+- ``arrivals``: the rows of the feed by ``part`` and ``batch_id``, re-sent copies included.
+- ``events``: each event once, with ``valid`` telling whether its kind is checkout,
+  return or renew; the rest is the quarantine.
+- ``loans``: the loans after the feed; ``loans_export`` keeps those of the export.
+- ``return_quarantine``: returns of loans unknown when they arrived.
+- ``final_counts``: checkouts per branch of the days that are final; ``progress``
+  has the latest arrival up to each batch.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
 
 from shelfwise.plans.common import distinct_loans
-from shelfwise.plans.feed import KINDS, LOAN_STATE, apply_events, clean_kind, first_arrivals
+from shelfwise.plans.feed import KINDS, LOAN_STATE, apply_events, distinct_events
 from shelfwise.sources.schemas import LOAN_EVENTS
 from shelfwise.sources.storage import fresh_dir
 from shelfwise.sources.tables import Tables, report
@@ -32,6 +38,16 @@ from shelfwise.sources.writes import exists, is_file
 
 EVENT_COLUMNS = ["event_id", "loan_id", "member_id", "book_id", "kind", "event_time", "first_recorded_at", "branch"]
 LATE_DAYS = 3
+BEFORE_ALL = dt.date(1000, 1, 1)
+#: Width of a range of loan ids; choose it so that the loans of one range take a few hundred MB.
+IDS_PER_RANGE = 4_000_000_000
+
+EVENTS = """event_id long, loan_id long, member_id long, book_id long, kind string, event_time timestamp_ntz,
+    first_recorded_at timestamp_ntz, branch string, valid boolean, part date"""
+LOANS = """loan_id long, member_id long, book_id long, start_date timestamp_ntz, end_date timestamp_ntz,
+    renewals long, from_feed boolean, part long"""
+COUNTS = "branch string, checkouts long, day date"
+PROGRESS = "latest timestamp_ntz, batch_id long"
 
 
 def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -47,54 +63,47 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     return reader.parquet(path)
 
 
-def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def _write(df: DataFrame, path: str, *parts: str) -> None:
+    """Replace the partitions that ``df`` has rows for; a large one is written by several tasks."""
     (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        df.hint("rebalance", *[F.col(p) for p in parts])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy(*parts)
         .parquet(path)
     )
 
 
-def _stored(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    if not exists(spark, path):
-        return None
-    df = spark.read.parquet(path)
-    return df if before is None else df.where(F.col("batch_id") < before)
+def _read(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path) if exists(spark, path) else spark.createDataFrame([], schema)
 
 
-def store_new_events(batch: DataFrame, target: str, batch_id: int) -> DataFrame:
-    """Store the events of ``batch`` not seen before and return them (read back).
+def _arrivals(spark: SparkSession, target: str, kind: DataType) -> DataFrame:
+    schema = StructType([*LOAN_EVENTS.fields, StructField("part", kind), StructField("batch_id", LongType())])
+    return _read(spark, os.path.join(target, "arrivals"), schema)
 
-    Copies within the batch collapse to one row with the earliest arrival; ids
-    stored by earlier batches are dropped.
-    """
-    spark = batch.sparkSession
-    path = os.path.join(target, "events")
-    once = first_arrivals(batch).withColumn("kind", clean_kind())
-    earlier = _stored(spark, path, batch_id)
-    if earlier is not None:
-        once = once.join(earlier.select("event_id"), "event_id", "left_anti")
-    once = once.select(*EVENT_COLUMNS).withColumn("valid", F.coalesce(F.col("kind").isin(*KINDS), F.lit(False)))
-    _write_batch(once, path, batch_id)
-    return spark.read.parquet(path).where(F.col("batch_id") == batch_id).drop("batch_id")
+
+def _store(batch: DataFrame, target: str, batch_id: int, part: Column, kind: DataType) -> Column:
+    """Store the rows of ``batch`` and return the condition that selects the parts they belong to."""
+    rows = batch.withColumns({"part": part, "batch_id": F.lit(batch_id).cast("bigint")})
+    _write(rows, os.path.join(target, "arrivals"), "part", "batch_id")
+    stored = _arrivals(batch.sparkSession, target, kind).where(F.col("batch_id") == batch_id)
+    parts = [r.part for r in stored.select("part").distinct().collect()]
+    among = F.col("part").isin([p for p in parts if p is not None])
+    return among | F.col("part").isNull() if None in parts else among
 
 
-def _run(stream: DataFrame, handler, checkpoint: str) -> None:
+def _run(t: Tables, handler: Callable[[DataFrame, int], None], target: str) -> None:
     query = (
-        stream.writeStream.foreachBatch(handler)
-        .option("checkpointLocation", checkpoint)
+        event_stream(t.spark, t.table_path("loan_events"))
+        .writeStream.foreachBatch(handler)
+        .option("checkpointLocation", os.path.join(target, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
 
-def stored_events(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(target, "events")).where("valid").select(*EVENT_COLUMNS)
-
-
 @report
 def dedupe_loan_events(t: Tables, target: str | None = None) -> DataFrame:
     """Stream the feed into an events table with each event once and a clean kind.
@@ -104,78 +113,97 @@ def dedupe_loan_events(t: Tables, target: str | None = None) -> DataFrame:
     """
     spark = t.spark
     target = target or fresh_dir(spark, "loan_events")
+    path = os.path.join(target, "events")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        store_new_events(batch, target, batch_id)
+        touched = _store(batch, target, batch_id, F.to_date("event_time"), DateType())
+        once = distinct_events(_arrivals(spark, target, DateType()).where(touched)).select(*EVENT_COLUMNS)
+        valid = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
+        _write(once.withColumns({"valid": valid, "part": F.to_date("event_time")}), path, "part")
 
-    _run(event_stream(spark, t.table_path("loan_events")), handle, os.path.join(target, "_checkpoint"))
-    return stored_events(spark, target)
+    _run(t, handle, target)
+    return _read(spark, path, EVENTS).where("valid").select(*EVENT_COLUMNS)
 
 
-def current_loans(spark: SparkSession, export: DataFrame, target: str) -> DataFrame:
-    """The loans table: the distinct export with the feed's latest overlay rows on top."""
-    base = distinct_loans(export.select("loan_id", "member_id", "book_id", "start_date", "end_date")).withColumns(
-        {"renewals": F.lit(0).cast("bigint"), "from_feed": F.lit(False)}
-    )
-    overlay = _stored(spark, os.path.join(target, "loan_overlay"))
-    if overlay is None:
-        return base
-    latest = overlay.groupBy("loan_id").agg(F.max("batch_id").alias("batch_id"))
-    latest = overlay.join(latest, ["loan_id", "batch_id"], "left_semi")
-    known = latest.where("known").select(*LOAN_STATE)
-    return base.join(latest.select("loan_id"), "loan_id", "left_anti").unionByName(known)
+def quarantined_returns(spark: SparkSession, target: str) -> DataFrame:
+    """Return events under ``target`` whose loan is still unknown."""
+    returns = _read(spark, os.path.join(target, "return_quarantine"), EVENTS.replace("valid boolean, part date", "part long"))
+    loans = _read(spark, os.path.join(target, "loans"), LOANS)
+    return returns.join(loans.select("part", "loan_id"), ["part", "loan_id"], "left_anti").select(*EVENT_COLUMNS)
 
 
 @report
-def apply_loan_events(t: Tables, target: str | None = None) -> DataFrame:
+def apply_loan_events(t: Tables, target: str | None = None, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
     """Stream the feed into the loans table: open, close and renew loans exactly once.
 
-    Each batch recomputes only the loans its new events name, from the export and
-    all stored events of those loans, so the result does not depend on arrival
-    order, batch cuts or restarts. Returns of unknown loans are quarantined in
-    ``return_quarantine`` (latest state per loan).
+    The first run writes the export's distinct loans to ``target``. Each batch then
+    rewrites the ranges of loan ids that its events name, from the export and all
+    events stored for those ranges. Loan ids grow with time, so these are mostly the
+    latest ranges. A ``target`` keeps the ``ids_per_range`` it began with. Returns of
+    unknown loans go to a quarantine, see ``quarantined_returns``.
     """
     spark = t.spark
     target = target or fresh_dir(spark, "loans_applied")
-    export = t.loans
+    exported, loans, quarantine = (os.path.join(target, n) for n in ("loans_export", "loans", "return_quarantine"))
+    part = F.floor(F.col("loan_id") / ids_per_range).cast("bigint")
+
+    if not exists(spark, os.path.join(target, "_checkpoint")):  # the stream begins once both are complete
+        base = distinct_loans(t.loans.select("loan_id", "member_id", "book_id", "start_date", "end_date"))
+        state = base.withColumns({"renewals": F.lit(0).cast("bigint"), "from_feed": F.lit(False), "part": part})
+        _write(state, exported, "part")
+        _write(_read(spark, exported, LOANS), loans, "part")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = store_new_events(batch, target, batch_id)
-        touched = fresh.where("valid").select("loan_id").distinct()
-        events = stored_events(spark, target).join(touched, "loan_id", "left_semi")
-        their_export = export.join(touched, "loan_id", "left_semi")
-        applied, quarantine = apply_events(their_export, events)
-        rows = applied.withColumn("known", F.lit(True)).unionByName(
-            quarantine.select("loan_id").distinct().withColumns(
-                {c: F.lit(None).cast(applied.schema[c].dataType) for c in LOAN_STATE if c != "loan_id"}
-            ).withColumn("known", F.lit(False))
-        )
-        _write_batch(rows, os.path.join(target, "loan_overlay"), batch_id)
+        touched = _store(batch, target, batch_id, part, LongType())
+        events = distinct_events(_arrivals(spark, target, LongType()).where(touched))
+        applied, unknown = apply_events(_read(spark, exported, LOANS).where(touched), events)
+        _write(applied.withColumn("part", part), loans, "part")
+        _write(unknown.select(*EVENT_COLUMNS).withColumn("part", part), quarantine, "part")
+
+    _run(t, handle, target)
+    return _read(spark, loans, LOANS).select(*LOAN_STATE)
+
 
-    _run(event_stream(spark, t.table_path("loan_events")), handle, os.path.join(target, "_checkpoint"))
-    return current_loans(spark, export, target)
+def _deadline(late_days: int) -> Column:
+    return F.date_add(F.to_date("event_time"), late_days + 1).cast("timestamp_ntz")
 
 
-def counted_checkouts(events: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
-    """Valid checkouts that first arrived before the start of day ``late_days + 1``
-    after their event date."""
-    deadline = F.date_add(F.to_date("event_time"), late_days + 1).cast("timestamp_ntz")
-    return events.where((F.col("kind") == "checkout") & (F.col("first_recorded_at") < deadline))
+def counted_checkouts(arrivals: DataFrame, late_days: int = LATE_DAYS) -> DataFrame:
+    """Checkouts per branch and day, each event once, of those that first arrived before
+    the start of day ``late_days + 1`` after their event date."""
+    events = distinct_events(arrivals).where((F.col("kind") == "checkout") & (F.col("first_recorded_at") < _deadline(late_days)))
+    return events.groupBy("branch", F.to_date("event_time").alias("day")).agg(F.count("*").alias("checkouts"))
+
+
+def _last_final_day(spark: SparkSession, target: str, batch_id: int | None, late_days: int) -> dt.date:
+    """The last day that no event in time can still reach after ``batch_id``, or after all batches."""
+    progress = _read(spark, os.path.join(target, "progress"), PROGRESS)
+    if batch_id is not None:
+        progress = progress.where(F.col("batch_id") == batch_id)
+    latest = progress.agg(F.max("latest")).first()[0]
+    return latest.date() - dt.timedelta(days=late_days + 1) if latest else BEFORE_ALL
 
 
 def _count_checkouts(t: Tables, target: str, late_days: int) -> DataFrame:
     spark = t.spark
+    final, progress = os.path.join(target, "final_counts"), os.path.join(target, "progress")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        fresh = store_new_events(batch, target, batch_id).where("valid")
-        deltas = counted_checkouts(fresh, late_days).groupBy(
-            "branch", F.to_date("event_time").alias("day")
-        ).agg(F.count("*").alias("checkouts"))
-        _write_batch(deltas, os.path.join(target, "checkout_deltas"), batch_id)
-
-    _run(event_stream(spark, t.table_path("loan_events")), handle, os.path.join(target, "_checkpoint"))
-    deltas = spark.read.parquet(os.path.join(target, "checkout_deltas"))
-    return deltas.groupBy("branch", "day").agg(F.sum("checkouts").cast("bigint").alias("checkouts"))
+        _store(batch, target, batch_id, F.to_date("event_time"), DateType())
+        earlier = _read(spark, progress, PROGRESS).where(F.col("batch_id") == batch_id - 1).select("latest")
+        latest = batch.select(F.col("recorded_at").alias("latest")).unionByName(earlier).agg(F.max("latest").alias("latest"))
+        _write(latest.withColumn("batch_id", F.lit(batch_id).cast("bigint")), progress, "batch_id")
+        before, now = (_last_final_day(spark, target, b, late_days) for b in (batch_id - 1, batch_id))
+        # In a feed out of order, a day already final may still get events that were in time.
+        in_time = batch.where(F.col("recorded_at") < _deadline(late_days)).select(F.to_date("event_time").alias("day"))
+        again = [r.day for r in in_time.where(F.col("day") <= F.lit(before)).distinct().collect()]
+        due = (F.col("part") <= F.lit(now)) & ((F.col("part") > F.lit(before)) | F.col("part").isin(again))
+        _write(counted_checkouts(_arrivals(spark, target, DateType()).where(due), late_days), final, "day")
+
+    _run(t, handle, target)
+    still_open = F.col("part") > F.lit(_last_final_day(spark, target, None, late_days))
+    running = counted_checkouts(_arrivals(spark, target, DateType()).where(still_open), late_days)
+    return _read(spark, final, COUNTS).select("branch", "day", "checkouts").unionByName(running)
 
 
 @report
@@ -183,8 +211,9 @@ def checkout_counts_stream(t: Tables, target: str | None = None, late_days: int
     """Checkouts per branch and day from the stream, accepting events up to
     ``late_days`` late; later arrivals are dropped.
 
-    A day's count is final once the feed has delivered events recorded on or after
-    the start of day ``late_days + 1`` after it.
+    A day's count is final, and written to ``final_counts``, once the feed has delivered
+    events recorded on or after the start of day ``late_days + 1`` after it. The result
+    has the final days and the running counts of the others.
     """
     target = target or fresh_dir(t.spark, "checkout_counts")
     return _count_checkouts(t, target, late_days)

@@ -1,28 +1,46 @@
 """Streaming jobs give the batch result whatever the batch cuts, and restarts add nothing."""
 
+import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shelfwise.plans.feed import apply_events, distinct_events
 from shelfwise.sources import Tables
-from shelfwise.streaming.feed_stream import apply_loan_events, checkout_counts_stream, dedupe_loan_events
+from shelfwise.streaming import feed_stream
+from shelfwise.streaming.feed_stream import (
+    apply_loan_events,
+    checkout_counts_stream,
+    dedupe_loan_events,
+    quarantined_returns,
+)
 from tests.helpers import bag
 
 
-@pytest.fixture(scope="module")
-def split_feed(spark, sf001, tmp_path_factory):
-    """The sf0.01 tables with the event feed cut into five files in arrival order."""
-    root = str(tmp_path_factory.mktemp("feed"))
+def _cut_feed(spark, sf001, root, order):
+    """The sf0.01 tables with the event feed cut into five files by ``order``."""
     ev = spark.read.parquet(os.path.join(sf001, "loan_events.parquet"))
-    ordered = ev.withColumn("_part", F.ntile(5).over(__import__("pyspark.sql", fromlist=["Window"]).Window.orderBy("recorded_at", "event_id")))
-    ordered.repartition(5, "_part").drop("_part").write.parquet(os.path.join(root, "loan_events.parquet"))
+    cut = ev.withColumn("_part", F.ntile(5).over(Window.orderBy(*order)))
+    for i in range(1, 6):
+        cut.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(os.path.join(root, "loan_events.parquet"))
     for name in ["loans", "books", "members", "authors", "member_updates"]:
         os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
     return root
 
 
+@pytest.fixture(scope="module")
+def split_feed(spark, sf001, tmp_path_factory):
+    return _cut_feed(spark, sf001, str(tmp_path_factory.mktemp("feed")), ["recorded_at", "event_id"])
+
+
+@pytest.fixture(scope="module")
+def reversed_feed(spark, sf001, tmp_path_factory):
+    """Later copies of an event come before its first one."""
+    return _cut_feed(spark, sf001, str(tmp_path_factory.mktemp("reversed")), [F.desc("recorded_at"), "event_id"])
+
+
 def test_dedupe_is_independent_of_cuts_and_restarts(spark, sf001, split_feed, scratch):
     whole = dedupe_loan_events(spark, sf001, target=os.path.join(scratch, "a"))
     target = os.path.join(scratch, "b")
@@ -44,3 +62,48 @@ def test_checkout_counts_independent_of_cuts(spark, sf001, split_feed, scratch):
     a = checkout_counts_stream(spark, sf001, target=os.path.join(scratch, "c1"))
     b = checkout_counts_stream(spark, split_feed, target=os.path.join(scratch, "c2"))
     assert bag(a.collect()) == bag(b.collect())
+
+
+def test_copies_may_arrive_in_any_order(spark, sf001, reversed_feed, scratch):
+    for name, job in [("events", dedupe_loan_events), ("counts", checkout_counts_stream)]:
+        want = job(spark, sf001, target=os.path.join(scratch, name))
+        got = job(spark, reversed_feed, target=os.path.join(scratch, f"{name}-reversed"))
+        assert bag(got.collect()) == bag(want.collect())
+
+
+def test_days_are_written_once_when_final(spark, split_feed, scratch, monkeypatch):
+    written, write = [], feed_stream._write
+
+    def noted(df, path, *parts):
+        if path.endswith("final_counts"):
+            written.extend(r.day for r in df.select("day").distinct().collect())
+        write(df, path, *parts)
+
+    monkeypatch.setattr(feed_stream, "_write", noted)
+    counts = checkout_counts_stream(spark, split_feed, target=scratch)
+    latest = spark.read.parquet(os.path.join(split_feed, "loan_events.parquet")).agg(F.max("recorded_at")).first()[0]
+    last = latest.date() - dt.timedelta(days=4)
+    days = {r.day for r in counts.select("day").distinct().collect()}
+    assert sorted(written) == sorted(d for d in days if d <= last)
+
+
+def test_apply_survives_a_stop_at_any_write(spark, sf001, split_feed, scratch, monkeypatch):
+    t = Tables.load(spark, sf001)
+    want, unknown = apply_events(t.loans, distinct_events(t.loan_events))
+    want, unknown = bag(want.collect()), bag(unknown.select(*feed_stream.EVENT_COLUMNS).collect())
+    write, left = feed_stream._write, []
+
+    def stopping(df, path, *parts):
+        left[0] -= 1
+        if left[0] == 0:
+            raise RuntimeError("stopped")
+        write(df, path, *parts)
+
+    monkeypatch.setattr(feed_stream, "_write", stopping)
+    for calls in (2, 5, 4):  # in the first load, then in two batches
+        left[:] = [calls]
+        with pytest.raises(Exception, match="stopped"):
+            apply_loan_events(spark, split_feed, target=scratch)
+    left[:] = [1000]
+    assert bag(apply_loan_events(spark, split_feed, target=scratch).collect()) == want
+    assert unknown and bag(quarantined_returns(spark, scratch).collect()) == unknown
