@@ -1,7 +1,7 @@
 """Publishing the monthly report to a reporting table, and correcting it for late loans.
 
-The reporting table is Parquet partitioned by ``year``; each write replaces only
-the years (or, for corrections, the months of a year) it recomputes.
+The reporting table is Parquet partitioned by ``year`` and ``month``; each write
+replaces only the years (or, for corrections, the months of a year) it recomputes.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_timestamp, ts
-from shelfwise.plans.common import distinct_loans
+from shelfwise.plans.common import distinct_loans, loans_of_year
 from shelfwise.plans.monthly import report_frame
-from shelfwise.sources.storage import fresh_dir
+from shelfwise.sources.storage import fresh_dir, keep
 from shelfwise.sources.tables import Tables, report
-from shelfwise.sources.writes import exists, replace_partitions
+from shelfwise.sources.writes import replace_partitions
+
+PARTITIONS = ["year", "month"]
 
 
 def _dated_loans(loans: DataFrame) -> DataFrame:
@@ -40,19 +42,19 @@ def publish_monthly_reports(t: Tables, target: str | None = None, years=None, k:
     target = target or fresh_dir(spark, "monthly_reports")
     loans = _dated_loans(t.loans)
     if years is None:
-        span = loans.agg(F.min("year").alias("lo"), F.max("year").alias("hi")).first()
+        span = t.loans.agg(F.year(F.min("start_date")).alias("lo"), F.year(F.max("start_date")).alias("hi")).first()
         years = [] if span.lo is None else list(range(span.lo, span.hi + 1))
     else:
         years = list(years)
         loans = loans.where(F.col("year").isin(years))
     rows = report_frame(t, loans, years, k)
-    replace_partitions(rows, os.path.join(target, "monthly_report"), ["year"], os.path.join(target, "_staging"))
+    replace_partitions(rows, os.path.join(target, "monthly_report"), PARTITIONS, os.path.join(target, "_staging"))
     published = spark.read.parquet(os.path.join(target, "monthly_report"))
     return published.where(F.col("year").isin(years)).select(*rows.columns)
 
 
 def _report_of(t: Tables, loans: DataFrame, year: int, k: int) -> DataFrame:
-    return report_frame(t, _dated_loans(loans).where(F.col("year") == year), [year], k)
+    return keep(report_frame(t, loans_of_year(loans, year), [year], k), "monthly-report")
 
 
 @report
@@ -81,18 +83,11 @@ def monthly_report_corrections(
         "year", "month", "loans_before", "loans_after", "top_books_before", "top_books_after"
     )
 
-    if target is None:
-        target = fresh_dir(spark, "monthly_reports")
-        replace_partitions(before, os.path.join(target, "monthly_report"), ["year"], os.path.join(target, "_staging"))
-    table = os.path.join(target, "monthly_report")
-    staging = os.path.join(target, "_staging")
-    diff_path = os.path.join(staging, f"corrections-{year}-{os.urandom(6).hex()}")
-    diff.write.parquet(diff_path)
-    diff = spark.read.parquet(diff_path)
-    months = diff.select("year", "month")
-    if exists(spark, table):
-        current = spark.read.parquet(table).where(F.col("year") == year)
-        kept = current.join(F.broadcast(months), ["year", "month"], "left_anti")
-        fixed = after.join(F.broadcast(months), ["year", "month"], "left_semi")
-        replace_partitions(kept.unionByName(fixed), table, ["year"], staging)
+    new = target is None
+    target = target or fresh_dir(spark, "monthly_reports")
+    table, staging = os.path.join(target, "monthly_report"), os.path.join(target, "_staging")
+    if new:
+        replace_partitions(before, table, PARTITIONS, staging)
+    fixed = after.join(F.broadcast(diff.select(*PARTITIONS)), PARTITIONS, "left_semi")
+    replace_partitions(fixed, table, PARTITIONS, staging)
     return diff
