@@ -18,6 +18,18 @@ import pyarrow.compute as pc
 REMEMBERED = 800_000
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for; ``new`` lists the latest."""
+
+    def __init__(self):
+        self.new: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        number = self[piece] = len(self)
+        self.new.append(piece)
+        return number
+
+
 class PieceEncoder:
     """Encodes texts that ``cut`` takes apart with ``encode``, a function from pieces to
     (number of ids of each piece, all ids end to end)."""
@@ -27,12 +39,12 @@ class PieceEncoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = _Numbers()
         self.starts, self.sizes, self.ids = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, self.dtype)
 
-    def _learn(self, pieces: list[str]) -> None:
-        sizes, ids = self.encode(pieces)
-        self.number.update(zip(pieces, range(len(self.number), len(self.number) + len(pieces))))
+    def _learn(self) -> None:
+        sizes, ids = self.encode(self.number.new)
+        self.number.new = []
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
         self.sizes, self.ids = np.concatenate([self.sizes, sizes]), np.concatenate([self.ids, ids])
 
@@ -41,10 +53,10 @@ class PieceEncoder:
         if len(self.number) > REMEMBERED:
             self._forget()
         cut = [self.cut(t) if t else [] for t in texts]
-        new = set().union(*cut).difference(self.number)
-        self._learn(sorted(new))
         counts = np.fromiter(map(len, cut), np.int64, len(cut))
         pieces = np.fromiter(map(self.number.__getitem__, chain.from_iterable(cut)), np.int64, counts.sum())
+        if self.number.new:
+            self._learn()
         sizes, starts = self.sizes[pieces], self.starts[pieces]
         ends = np.concatenate([[0], np.cumsum(sizes)])
         per_text = np.diff(ends[np.concatenate([[0], np.cumsum(counts)])])

@@ -12,7 +12,8 @@ import os
 import re
 import struct
 from collections.abc import Iterator
-from itertools import chain
+from functools import lru_cache
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,9 @@ MAGIC = b"TOK1"
 
 _WIDE, _SPACE = re.compile(r" (?:\s|$)"), re.compile(r" (?=\S)")
 
+#: A space as byte-level vocabularies write it, and pieces that are encoded as one text.
+SPACE, JOINED = "Ġ", 64
+
 SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, data binary"
 
 
@@ -109,16 +113,36 @@ def _cut(text: str) -> list[str]:
     return pieces
 
 
+@lru_cache(1)
 def piece_encoder(tokenizer: str) -> PieceEncoder:
-    """Ids of the tokenizers library for a byte-level BPE without prefix space."""
+    """Ids of the tokenizers library for a byte-level BPE without prefix space.
+
+    A worker process keeps the encoder, and the pieces it knows, for its next tasks.
+    """
     library = Tokenizer.from_file(tokenizer)
+    vocabulary = library.get_vocab()
+    if any(SPACE in token and token[0] != SPACE for token in vocabulary):
+        raise ValueError(f"{tokenizer}: tokens may not span words")
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens[[i for token, i in vocabulary.items() if token.startswith(SPACE)]] = True
 
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        texts = [p[1:] if p[:1] == " " else " " + p for p in pieces]
+    def ids_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         ids = [e.ids for e in library.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids))
         return sizes, np.fromiter(chain.from_iterable(ids), np.uint32, sizes.sum())
 
+    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        spaced = np.fromiter((" " in p for p in pieces), bool, len(pieces))
+        # Without a space inside, only a piece's first token begins with one: many
+        # pieces are encoded as one text, which takes half the time.
+        plain, others = list(compress(pieces, ~spaced)), list(compress(pieces, spaced))
+        ids = ids_of([" " + " ".join(plain[i : i + JOINED]) for i in range(0, len(plain), JOINED)])[1]
+        sizes = np.zeros(len(pieces), np.int64)
+        sizes[~spaced] = np.diff(np.flatnonzero(opens[ids]), append=len(ids))
+        sizes[spaced], more = ids_of([p[1:] if p[0] == " " else " " + p for p in others])
+        owner = np.concatenate([np.repeat(np.flatnonzero(kind), sizes[kind]) for kind in (~spaced, spaced)])
+        return sizes, np.concatenate([ids, more])[np.argsort(owner, kind="stable")]
+
     return PieceEncoder(encode, _cut, np.uint32)
 
 
@@ -127,7 +151,7 @@ def _writer(tokenizer: str, end_id: int):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         encoder, part, shard = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for a, texts in slices(batch.column(1), 8 << 20):
+            for a, texts in slices(batch.column(1)):
                 ids, offsets = encoder(texts, end_id)
                 columns = [[part], [shard], [len(ids)], [batch.column(0)[a : a + len(texts)].to_pylist()], [pack(ids, offsets)]]
                 kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
