@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.plans.common import distinct_loans
 from shelfwise.sources.storage import fresh_dir
 from shelfwise.sources.tables import Tables, report
-from shelfwise.sources.writes import replace_table
+from shelfwise.sources.writes import exists, replace_partitions, replace_table
 
 RECORD = ["member_name", "email", "category"]
 
@@ -24,20 +24,33 @@ def distinct_changes(updates: DataFrame) -> DataFrame:
     return updates.dropDuplicates(["change_id"]).withColumn("op", F.lower(F.trim("op")))
 
 
-def merged_members(members: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each member's record after the change log; deleted members are absent.
+def last_changes(updates: DataFrame) -> DataFrame:
+    """The last change of each member and the time of the earliest insert.
 
-    The last change of each member is found with a partial aggregate (max of a
-    struct ordered by time, then id), so no member's history is sorted as a whole.
+    Both are partial aggregates (the last change is the max of a struct ordered by time,
+    then id), so no member's history is sorted as a whole. A change without a member id
+    applies to nobody.
     """
-    changes = distinct_changes(updates)
     order = F.struct("changed_at", "change_id", "op", *RECORD)
-    last = changes.groupBy("member_id").agg(
+    return distinct_changes(updates.where(F.col("member_id").isNotNull())).groupBy("member_id").agg(
         F.max(order).alias("last"),
         F.min(F.when(F.col("op") == "insert", F.col("changed_at"))).alias("first_insert"),
     )
+
+
+def members_with_changes(members: DataFrame, updates: DataFrame) -> DataFrame:
+    """Stored records beside the last change of each member, deletes among them."""
     base = members.select("member_id", *RECORD, "joined_on").withColumn("stored", F.lit(True))
-    both = base.join(last, "member_id", "full")
+    return base.join(last_changes(updates), "member_id", "full")
+
+
+def merged_members(members: DataFrame, updates: DataFrame) -> DataFrame:
+    """Each member's record after the change log; deleted members are absent."""
+    return current_records(members_with_changes(members, updates))
+
+
+def current_records(both: DataFrame) -> DataFrame:
+    """The records that hold after the last changes of ``members_with_changes``."""
     changed = F.col("last").isNotNull()
     out = both.where(~changed | (F.col("last.op") != "delete")).select(
         "member_id",
@@ -51,14 +64,32 @@ def merged_members(members: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 @report
-def merge_member_updates(t: Tables, target: str | None = None) -> DataFrame:
-    """Apply the change log to members and write the current members table under ``target``.
+def merge_member_updates(t: Tables, target: str | None = None, parts: int = 16) -> DataFrame:
+    """Merge the change log into the members table under ``target`` and return the current records.
 
-    The result depends only on the members table and the set of changes, so a
-    rerun with the same changes rewrites the same table.
+    The first run starts the table from ``members``, in ``parts`` partitions by member;
+    size them to a few hundred MB. Later runs merge into it and rewrite only partitions
+    with a changed member. Each row keeps its member's last change, deletes included, so
+    changes may arrive in any order and more than once: known ones rewrite nothing.
     """
     target = target or fresh_dir(t.spark, "merge_member_updates")
-    return replace_table(merged_members(t.members, t.member_updates), os.path.join(target, "members"))
+    path = os.path.join(target, "members")
+    part = F.pmod(F.xxhash64("member_id"), F.lit(parts)).cast("int")
+    if not exists(t.spark, path):
+        rows = members_with_changes(t.members, t.member_updates).withColumn("part", part)
+        return current_records(replace_table(rows.repartition("part"), path, ["part"]))
+    table = t.spark.read.parquet(path)
+    arrived = last_changes(t.member_updates).select(
+        "member_id", F.col("last").alias("_last"), F.col("first_insert").alias("_first_insert")
+    )
+    last, first = F.greatest("last", "_last"), F.least("first_insert", "_first_insert")
+    both = table.drop("part").join(arrived, "member_id", "full").withColumn("part", part)
+    changed = both.where(~last.eqNullSafe(F.col("last")) | ~first.eqNullSafe(F.col("first_insert")))
+    touched = [r.part for r in changed.select("part").distinct().collect()]  # at most ``parts``
+    if touched:
+        merged = both.withColumns({"last": last, "first_insert": first}).select(table.columns)
+        replace_partitions(merged.where(F.col("part").isin(touched)).repartition("part"), path, ["part"], fresh_dir(t.spark, "member-merge"))
+    return current_records(t.spark.read.schema(table.schema).parquet(path))
 
 
 MERGE_MEMBER_UPDATES_SQL = """

@@ -132,18 +132,27 @@ def data_quality_report(t: Tables, target: str | None = None) -> DataFrame:
     return replace_table(report_rows.coalesce(1), os.path.join(target, "data_quality_report"))
 
 
+#: Tasks that share the loans of one member or book when loans are looked up by it.
+SPREAD = 8
+
+
+def _without(loans: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add ``flag``: whether a loan's ``key`` is missing from ``known``.
+
+    One account may hold a large share of all loans, so loans are dealt by key and a
+    share of their id, and each known key stands once for every share.
+    """
+    shares = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
+    keys = known.select(key, shares.alias("_share"), F.lit(True).alias("_found"))
+    dealt = loans.withColumn("_share", F.pmod(F.xxhash64("loan_id"), F.lit(SPREAD)).cast("int"))
+    return dealt.join(keys, [key, "_share"], "left").withColumn(flag, F.col("_found").isNull()).drop("_share", "_found")
+
+
 @report
 def orphan_loans(t: Tables) -> DataFrame:
     """Distinct loans whose member or book is null or unknown, flagged by which."""
     loans = distinct_loans(t.loans.select("loan_id", "member_id", "book_id", "start_date"))
-    members = t.members.select("member_id").withColumn("_member_found", F.lit(True))
-    books = t.books.select("book_id").withColumn("_book_found", F.lit(True))
-    flagged = (
-        loans.join(members, "member_id", "left")
-        .join(books, "book_id", "left")
-        .withColumn("member_missing", F.col("_member_found").isNull())
-        .withColumn("book_missing", F.col("_book_found").isNull())
-    )
+    flagged = _without(_without(loans, t.members, "member_id", "member_missing"), t.books, "book_id", "book_missing")
     return flagged.where(F.col("member_missing") | F.col("book_missing")).select(
         "loan_id", "member_id", "book_id", "start_date", "member_missing", "book_missing"
     )

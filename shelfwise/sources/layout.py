@@ -9,6 +9,7 @@ for member reports or ``book_id`` for catalog reports.
 from __future__ import annotations
 
 import uuid
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +42,18 @@ def write_loans_layout(
     )
 
 
-def read_layout(spark: SparkSession, table: str) -> DataFrame:
-    return spark.table(table)
+def read_layout(spark: SparkSession, table: str, since: date | None = None, before: date | None = None) -> DataFrame:
+    """Loans of the table, begun on the day ``since`` or later and before the day ``before``.
+
+    Only the folders of years that the range touches are read.
+    """
+    loans = spark.table(table)
+    if since is not None:
+        loans = loans.where((F.col("start_date") >= F.lit(since)) & (F.col("start_year") >= since.year))
+    if before is not None:
+        last = before - timedelta(days=1)
+        loans = loans.where((F.col("start_date") < F.lit(before)) & (F.col("start_year") <= last.year))
+    return loans
 
 
 @report

@@ -1,10 +1,13 @@
 """Plan shape: filters reach the scan, no Python in report plans, bucketing removes the shuffle."""
 
 import os
+from datetime import date
+
+from pyspark.sql import functions as F
 
 from shelfwise.plans import catalog, monthly
 from shelfwise.sources import Tables
-from shelfwise.sources.layout import loans_layout_roundtrip
+from shelfwise.sources.layout import loans_layout_roundtrip, read_layout, write_loans_layout
 
 
 def plan(df):
@@ -22,6 +25,18 @@ def test_reports_run_without_python(spark, sf001):
         assert "ArrowEvalPython" not in text and "BatchEvalPython" not in text
 
 
+def test_date_range_reads_only_its_years(spark, sf001, scratch):
+    loans = Tables.load(spark, sf001).loans
+    write_loans_layout(loans, "loans_for_ranges", os.path.join(scratch, "ranges"))
+    since, before = date(2024, 11, 15), date(2025, 1, 1)
+    got = read_layout(spark, "loans_for_ranges", since, before)
+    assert {os.path.basename(os.path.dirname(f)) for f in got.inputFiles()} >= {"start_year=2024"}
+    filters = plan(got).split("PartitionFilters: [")[1].split("]")[0]
+    assert "start_year" in filters and ">= 2024" in filters and "<= 2024" in filters
+    days = F.to_date("start_date")
+    assert got.count() == loans.where((days >= since) & (days < before)).select("loan_id").distinct().count() > 0
+
+
 def test_layout_count_needs_no_exchange(spark, sf001, scratch):
     df = loans_layout_roundtrip(Tables.load(spark, sf001), path=os.path.join(scratch, "layout"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
