@@ -1,8 +1,9 @@
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.sources import Tables
+from shelfwise.sources import Tables, ingest
 from shelfwise.sources.ingest import incremental_loans_load, load_loans
 from tests.helpers import bag
 
@@ -19,6 +20,33 @@ def test_increments_add_up_to_the_full_load(spark, sf001, scratch):
     assert bag(again.collect()) == bag(full.collect())
 
 
+@pytest.mark.parametrize("step", [0, 1, 2])
+def test_a_stopped_load_is_finished_by_the_next(spark, sf001, scratch, monkeypatch, step):
+    """Stops before the stage is recorded, before it is applied and before the new mark is stored."""
+    t = Tables.load(spark, sf001)
+    target, calls = os.path.join(scratch, "inc"), []
+
+    def stopping(write):
+        def run(*args):
+            if len(calls) == step:
+                raise InterruptedError
+            calls.append(write)
+            return write(*args)
+
+        return run
+
+    incremental_loans_load(t, target=target, upto="2024-01-01 00:00:00")
+    with monkeypatch.context() as patch:
+        for name in ("_write_state", "_apply_stage"):
+            patch.setattr(ingest, name, stopping(getattr(ingest, name)))
+        with pytest.raises(InterruptedError):
+            incremental_loans_load(t, target=target)
+    got = incremental_loans_load(t, target=target)
+    assert bag(got.collect()) == bag(load_loans(t, target=os.path.join(scratch, "full")).collect())
+    left, right = (spark.read.parquet(os.path.join(scratch, d, "loans_quarantine")).select("loan_id", "problem") for d in ("inc", "full"))
+    assert bag(left.collect()) == bag(right.collect())
+
+
 def test_load_loans_rerun_is_idempotent(spark, sf001, scratch):
     t = Tables.load(spark, sf001)
     target = os.path.join(scratch, "x")
