@@ -1,166 +1,188 @@
-"""Language-model scores from the corpus itself: stupid backoff over word pairs.
+"""Language-model scores from the corpus itself: stupid backoff over runs of words.
 
-A word scores the share of its predecessor's occurrences that it follows, as counted in
-all other documents; a pair found in no other document backs off to the word's own
-frequency. Exploded word pairs are partitioned by pair, counted there, and joined to
-their counts in place; scores are then summed per document.
+A word scores the share of its predecessors' occurrences that it follows, as counted in
+all other documents; a run of words found in no other document backs off to the run
+without its first word, and at last to the word's own frequency. Documents are dealt into
+chunks. Each chunk counts its distinct runs and asks for their totals over all chunks, so
+a run costs one entry for each chunk that holds it, however common it is.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.words import PUNCTUATION, WordHasher
+from shelfwise.llm.words import PUNCTUATION, WordHasher, mix
 from shelfwise.sources.storage import keep
 
 BACKOFF = 0.4
-#: Words with a smaller share of the corpus count as one unknown word, so there are no more words than this.
-VOCABULARY = 1 << 17
-#: Pairs of two of the most common words may be a large part of all pairs: they are summed
-#: before any exchange, in a table of this many rows and columns.
-COMMON = 256
-_SHIFT = 20
+#: Bytes of text in a chunk; a longer text is a chunk of its own.
+CHUNK = 8 << 20
+#: Totals are summed in ranges of hashes: at least so many, and one for each so many bytes of text.
+RANGES, RANGE_BYTES = 1024, 16 << 20
+_STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _counted(values: np.ndarray, weights: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct values, sorted, and how often (or with what total weight) each occurs."""
-    order = np.argsort(values, kind="stable") if weights is not None else None
-    values = np.sort(values) if order is None else values[order]
-    first = np.flatnonzero(np.append(True, values[1:] != values[:-1])[: len(values)])
-    if order is not None and len(first):
-        return values[first], np.add.reduceat(weights[order], first)
-    return values[first], np.diff(first, append=len(values))
+def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each chunk, with the ids and texts of its documents."""
+    chunk = TaskContext.get().partitionId() << 32
+    ids, texts, size = [], [], 0
 
+    def row() -> pa.RecordBatch:
+        lists = [pa.ListArray.from_arrays([0, sum(map(len, parts))], pa.concat_arrays(parts)) for parts in (ids, texts)]
+        return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([size]), *lists], ["chunk", "size", "ids", "texts"])
 
-def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    return (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000))
-
-
-def _rows(**columns: np.ndarray) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns.values()], list(columns))
-
-
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher = WordHasher(PUNCTUATION)
     for batch in batches:
-        counts = [_counted(hasher(part.column(0))[0]) for part in _parts(batch)]
-        if counts:
-            word, n = _counted(*(np.concatenate(x) for x in zip(*counts)))
-            yield _rows(word=word.view(np.int64), n=n.astype(np.int64))
+        ends, a = np.cumsum(batch.column(2).to_numpy()), 0
+        while a < batch.num_rows:
+            before = int(ends[a - 1]) if a else 0
+            b = max(a + 1, int(np.searchsorted(ends, before + CHUNK - size, side="right")))
+            ids.append(batch.column(0)[a:b])
+            texts.append(batch.column(1)[a:b])
+            size += int(ends[b - 1]) - before
+            a = b
+            if a < batch.num_rows or size >= CHUNK:
+                yield row()
+                chunk, ids, texts, size = chunk + 1, [], [], 0
+    if ids:
+        yield row()
+
+
+def _runs(texts: pa.Array, hasher: WordHasher, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
+    """For each length up to ``order``, the hashes of all runs of words and the places of their
+    last words; and the text of each word."""
+    words, offsets = hasher(texts)
+    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
+    place = np.arange(len(words)) - offsets[text]
+    run, hashes, ends = words, [words], [np.arange(len(words))]
+    for length in range(2, order + 1):
+        run = np.append(run[:1], mix(run[:-1] * _STEP + words[1:]))
+        ends.append(np.flatnonzero(place >= length - 1))
+        hashes.append(run[ends[-1]])
+    return hashes, ends, text
 
 
-class Vocabulary:
-    """Known words by number, the most common first; number 0 is every other word."""
+def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
+    """Where the rows of sorted columns differ from the row before."""
+    new = np.zeros(len(sorted_columns[0]), bool)
+    new[:1] = True
+    for column in sorted_columns:
+        new[1:] |= column[1:] != column[:-1]
+    return np.flatnonzero(new)
 
-    def __init__(self, words: np.ndarray, counts: np.ndarray, total: int):
-        by_count = np.lexsort([words, -counts])
-        words = words[by_count].view(np.uint64)
-        self.log_counts = np.log(np.maximum(1, np.append(total - counts.sum(), counts[by_count])))
-        self.log_total = float(np.log(max(total, 1)))
-        self.number_of = np.argsort(words) + 1
-        self.words = np.sort(words)
 
-    def number(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[at] == hashes, self.number_of[at], 0)
+def _pack(counts: np.ndarray) -> bytes:
+    """Lowest bytes first, then all second ones, and so on: small counts compress well."""
+    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
 
-    def unseen(self, word: np.ndarray) -> np.ndarray:
-        return np.log(BACKOFF) + self.log_counts[word] - self.log_total
 
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel()
 
-def _numbered(texts: pa.Array, hasher: WordHasher, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Word numbers of all texts, each word's text, and where a word has one before it in its text."""
-    hashes, offsets = hasher(texts)
-    text = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    return vocabulary.number(hashes), text, np.flatnonzero(text[1:] == text[:-1]) + 1
 
+def _count(order: int, ranges: int):
+    """The distinct runs of each chunk and their counts, one row for each range of hashes."""
+    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
 
-def _count_common(shared: Callable) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, total = WordHasher(PUNCTUATION), np.zeros(COMMON * COMMON, np.int64)
+        hasher = WordHasher(PUNCTUATION)
         for batch in batches:
-            for part in _parts(batch):
-                word, _, later = _numbered(part.column(0), hasher, shared())
-                a, b = word[later - 1], word[later]
-                both = (a < COMMON) & (b < COMMON)
-                total += np.bincount(a[both] * COMMON + b[both], minlength=len(total))
-        yield _rows(pair=np.flatnonzero(total), n=total[total > 0])
+            for chunk, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
+                runs = np.sort(np.concatenate(_runs(texts.values, hasher, order)[0]))
+                first = _starts(runs)
+                n, runs = np.diff(first, append=len(runs)), runs[first]
+                cuts = [0, *np.searchsorted(runs, bounds).tolist(), len(runs)]
+                held = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([i for i, _, _ in held], pa.int32()), pa.array([chunk] * len(held), pa.int64()),
+                        pa.array([runs[a:b].tobytes() for _, a, b in held], pa.binary()),
+                        pa.array([_pack(n[a:b]) for _, a, b in held], pa.binary()),
+                    ],
+                    ["range", "chunk", "runs", "n"],
+                )
 
     return run
 
 
-def _explode(shared: Callable) -> Callable:
-    """One row for each distinct pair of a text but common ones, and one with a negative
-    pair for each text: its number of words and its score from common pairs and the first word."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher, (vocabulary, common) = WordHasher(PUNCTUATION), shared()
-        for batch in batches:
-            for part in _parts(batch):
-                ids = part.column(0).to_numpy()
-                word, text, later = _numbered(part.column(1), hasher, vocabulary)
-                a, b, own = word[later - 1], word[later], text[later]
-                key, n = _counted(own << 2 * _SHIFT | a << _SHIFT | b)
-                own, a, b = key >> 2 * _SHIFT, key >> _SHIFT & (1 << _SHIFT) - 1, key & (1 << _SHIFT) - 1
-                both = (a < COMMON) & (b < COMMON)
-                others = common[a[both], b[both]] - n[both]
-                score = np.where(others > 0, np.log(np.maximum(others, 1)) - vocabulary.log_counts[a[both]], vocabulary.unseen(b[both]))
-                base = np.bincount(own[both], score * n[both], len(ids))
-                first = np.setdiff1d(np.arange(len(word)), later, assume_unique=True)
-                base[text[first]] += vocabulary.log_counts[word[first]] - vocabulary.log_total
-                rare = ~both
-                yield _rows(
-                    id=np.concatenate([ids, ids[own[rare]]]),
-                    pair=np.concatenate([-1 - (ids & (1 << 62) - 1), key[rare] & (1 << 2 * _SHIFT) - 1]),
-                    n=np.concatenate([np.bincount(text, minlength=len(ids)), n[rare]]).astype(np.int32),
-                    base=np.concatenate([base, np.zeros(rare.sum())]),
-                )
+def _total(asked: pa.Table) -> pa.Table:
+    """The counts of one range of hashes, each replaced by its sum over all chunks."""
+    runs = [np.frombuffer(r, np.uint64) for r in asked.column("runs").to_pylist()]
+    n = np.concatenate([_unpack(c) for c in asked.column("n").to_pylist()])
+    every = np.concatenate(runs)
+    order = np.argsort(every)
+    first = _starts(every[order])
+    total = np.empty(len(every), np.int64)
+    total[order] = np.repeat(np.add.reduceat(n[order], first), np.diff(first, append=len(every)))
+    answers = [_pack(part) for part in np.split(total, np.cumsum([len(r) for r in runs])[:-1])]
+    return pa.table({"chunk": asked.column("chunk"), "range": asked.column("range"), "n": pa.array(answers, pa.binary())})
+
+
+def _score(order: int):
+    """Words of each document, those scored by their own frequency, and the sum of all scores
+    but for the corpus size that these are to be divided by."""
+
+    def run(chunk: pa.Table, totals: pa.Table) -> pa.Table:
+        ids, texts = (pa.concat_arrays(chunk.column(c).chunks).flatten() for c in ("ids", "texts"))
+        hashes, ends, text = _runs(texts, WordHasher(PUNCTUATION), order)
+        every, owner = np.concatenate(hashes), np.concatenate([text[e] for e in ends])
+        score, alone = np.zeros(len(text)), np.ones(len(text), bool)
+        if len(every):
+            by_run = np.argsort(every, kind="stable")  # runs of equal hash stay in the order of their texts
+            first, own = _starts(every[by_run]), _starts(every[by_run], owner[by_run])
+            answers = totals.sort_by("range").column("n").to_pylist()
+            total, others = np.empty(len(every), np.int64), np.empty(len(every), np.int64)
+            total[by_run] = np.repeat(np.concatenate([_unpack(a) for a in answers]), np.diff(first, append=len(every)))
+            n_own = np.diff(own, append=len(every))
+            others[by_run] = total[by_run] - np.repeat(n_own, n_own)
+            cuts = np.cumsum([len(h) for h in hashes])[:-1]
+            total, others = np.split(total, cuts), np.split(others, cuts)
+            score = before = np.log(total[0])
+            for at, n, rest in zip(ends[1:], total[1:], others[1:]):
+                found = rest > 0
+                score = score.copy()
+                score[at] = np.where(found, np.log(np.maximum(rest, 1)) - before[at - 1], score[at] + np.log(BACKOFF))
+                alone[at[found]] = False
+                before = np.zeros(len(text))
+                before[at] = np.log(n)
+        return pa.table({
+            "id": ids, "n_words": np.bincount(text, minlength=len(ids)).astype(np.int64),
+            "n_alone": np.bincount(text[alone], minlength=len(ids)).astype(np.int64),
+            "score": np.bincount(text, score, len(ids)).astype(np.float64),
+        })
 
     return run
 
 
-def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", vocabulary: int = VOCABULARY) -> DataFrame:
+def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Stupid-backoff score of every document: id, n_words, log_score (natural logarithm,
     summed over the words) and mean_log_score (null without words).
 
     Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.
-    Counts cover all documents; a document's own pairs do not count for itself. Null and
-    empty texts have no words and the sum 0. Rows with a null id are left out, and rows
-    that repeat an id are scored as one document.
+    Counts cover all words of all documents; a document's own pairs do not count for
+    itself. Null and empty texts have no words and the sum 0. Rows with a null id are left
+    out, and the scores of rows that repeat an id are summed.
     """
-    spark = docs.sparkSession
-    source = docs.where(F.col(doc_id).isNotNull()).select(F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"))
-    words = keep(source.select("text").mapInArrow(_count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    # Each known word holds at least 1/vocabulary of the corpus: that bounds their number.
-    known = words.where(F.col("n") * vocabulary >= total).toArrow()
-    model = Vocabulary(known.column("word").to_numpy(), known.column("n").to_numpy(), total)
-    shared = spark.sparkContext.broadcast(model)
-    pairs = source.select("text").mapInArrow(_count_common(lambda: shared.value), "pair long, n long")
-    frequent = pairs.groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    common = np.zeros(COMMON * COMMON, np.int64)
-    common[frequent.column("pair").to_numpy()] = frequent.column("n").to_numpy()
-    both = spark.sparkContext.broadcast((model, common.reshape(COMMON, COMMON)))
-
-    rows = source.mapInArrow(_explode(lambda: both.value), "id long, pair long, n int, base double")
-    others = F.sum("n").over(Window.partitionBy("pair")) - F.col("n")
-    logs = spark.createDataFrame(pa.table({"number": np.arange(len(model.log_counts)), "log_n": model.log_counts}))
-    counted = rows.select("id", "pair", "n", "base", others.alias("others"))
-    for name, number in (("before", F.shiftright("pair", _SHIFT)), ("word", F.col("pair").bitwiseAND(F.lit((1 << _SHIFT) - 1)))):
-        one = F.broadcast(logs.select(F.col("number").alias(f"{name}_number"), F.col("log_n").alias(name)))
-        counted = counted.join(one, number == F.col(f"{name}_number"), "left")
-    seen = F.log("others") - F.col("before")
-    unseen = F.log(F.lit(BACKOFF)) + F.col("word") - F.lit(model.log_total)
-    score = F.when(F.col("pair") < 0, F.col("base")).otherwise(F.col("n") * F.when(F.col("others") > 0, seen).otherwise(unseen))
-    sums = counted.groupBy("id").agg(
-        F.sum(F.when(F.col("pair") < 0, F.col("n")).otherwise(0)).alias("n_words"), F.sum(score).alias("log_score")
+    order = 2
+    source = docs.where(F.col(doc_id).isNotNull()).select(
+        F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")
+    )
+    chunks = keep(source.mapInArrow(_deal, "chunk long, size long, ids array<long>, texts array<string>"), "chunks")
+    ranges = max(RANGES, (chunks.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES)
+    asked = chunks.select("chunk", "texts").mapInArrow(_count(order, ranges), "range int, chunk long, runs binary, n binary")
+    totals = asked.groupBy("range").applyInArrow(_total, "chunk long, range int, n binary")
+    scored = chunks.select("chunk", "ids", "texts").groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+        _score(order), "id long, n_words long, n_alone long, score double"
+    )
+    scored = keep(scored, "scores")
+    log_total = float(np.log(max(scored.agg(F.sum("n_words")).first()[0] or 0, 1)))
+    sums = scored.groupBy("id").agg(
+        F.sum("n_words").alias("n_words"), (F.sum("score") - F.sum("n_alone") * F.lit(log_total)).alias("log_score")
     )
     return sums.select(
         F.col("id").alias(doc_id), "n_words", "log_score",
@@ -169,5 +191,5 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
 
 def scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by the word pairs of all others."""
+    """Score every document by the words and pairs of all others."""
     return score_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -156,20 +156,30 @@ def test_languages_are_told_apart(spark, data_root, none):
     assert identify_languages(docs.limit(3), [], learn_languages(docs.limit(0))).where("lang_pred = 'und'").count() == 3
 
 
-def test_scores_equal_the_formula(spark, none):
-    texts = [" ".join(random.Random(i).choices("a b c d e".split(), k=i)) for i in range(12)] + [None]
+def check_scores(spark, texts):
     got = by_id(score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
     words = [(t or "").split() for t in texts]
     n, pairs = Counter(w for t in words for w in t), Counter(p for t in words for p in zip(t, t[1:]))
+    total = n.total()
     for i, t in enumerate(words):
-        own, want = Counter(zip(t, t[1:])), math.log(n[t[0]] / n.total()) if t else 0.0
+        own, want = Counter(zip(t, t[1:])), math.log(n[t[0]] / total) if t else 0.0
         for (a, b), k in own.items():
             others = pairs[a, b] - k
-            want += k * math.log(others / n[a] if others else 0.4 * n[b] / n.total())
-        assert got[i].n_words == len(t) and math.isclose(got[i].log_score, want, abs_tol=1e-9)
+            want += k * math.log(others / n[a] if others else 0.4 * n[b] / total)
+        assert got[i].n_words == len(t) and math.isclose(got[i].log_score, want, rel_tol=1e-12, abs_tol=1e-9)
+
+
+def test_scores_equal_the_formula(spark, none):
+    check_scores(spark, [" ".join(random.Random(i).choices("a b c d e".split(), k=i)) for i in range(12)] + [None])
     assert score_documents(none).count() == 0
 
 
+def test_scores_tell_many_rare_words_apart(spark):
+    """Each word is a tiny share of the corpus, and some stand in one text only."""
+    r = random.Random(6)
+    check_scores(spark, [" ".join(f"w{r.randrange(90_000)}" for _ in range(4000)) for _ in range(50)] + ["seen nowhere else"])
+
+
 def test_url_rules(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("allow", "b.net", "/x"), ("block", "b.net", "/x")]
     cases = {
