@@ -86,7 +86,7 @@ def _unpack(packed: bytes) -> np.ndarray:
 
 
 def _count(order: int, ranges: int):
-    """The distinct runs of each chunk and their counts, one row for each range of hashes."""
+    """The distinct runs of each chunk, as steps between sorted hashes, and their counts: one row for each range of hashes."""
     bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,7 +101,7 @@ def _count(order: int, ranges: int):
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array([i for i, _, _ in held], pa.int32()), pa.array([chunk] * len(held), pa.int64()),
-                        pa.array([runs[a:b].tobytes() for _, a, b in held], pa.binary()),
+                        pa.array([_pack(np.diff(runs[a:b], prepend=np.uint64(0))) for _, a, b in held], pa.binary()),
                         pa.array([_pack(n[a:b]) for _, a, b in held], pa.binary()),
                     ],
                     ["range", "chunk", "runs", "n"],
@@ -112,7 +112,7 @@ def _count(order: int, ranges: int):
 
 def _total(asked: pa.Table) -> pa.Table:
     """The counts of one range of hashes, each replaced by its sum over all chunks."""
-    runs = [np.frombuffer(r, np.uint64) for r in asked.column("runs").to_pylist()]
+    runs = [np.cumsum(_unpack(r).view(np.uint64)) for r in asked.column("runs").to_pylist()]
     n = np.concatenate([_unpack(c) for c in asked.column("n").to_pylist()])
     every = np.concatenate(runs)
     order = np.argsort(every)
@@ -159,16 +159,15 @@ def _score(order: int):
     return run
 
 
-def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", order: int = 3) -> DataFrame:
     """Stupid-backoff score of every document: id, n_words, log_score (natural logarithm,
     summed over the words) and mean_log_score (null without words).
 
-    Words are runs of digits, letters and non-ASCII characters, with A-Z lower-cased.
-    Counts cover all words of all documents; a document's own pairs do not count for
-    itself. Null and empty texts have no words and the sum 0. Rows with a null id are left
+    A word is scored after up to ``order`` - 1 words before it. Words are runs of digits,
+    letters and non-ASCII characters, with A-Z lower-cased. Counts cover all words of all
+    documents; a document's own runs of two and more words do not count for itself. Null and empty texts have no words and the sum 0. Rows with a null id are left
     out, and the scores of rows that repeat an id are summed.
     """
-    order = 2
     source = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")
     )
@@ -191,5 +190,5 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
 
 
 def scores_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document by the words and pairs of all others."""
+    """Score every document by the runs of up to three words of all others."""
     return score_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

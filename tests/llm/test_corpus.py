@@ -156,28 +156,37 @@ def test_languages_are_told_apart(spark, data_root, none):
     assert identify_languages(docs.limit(3), [], learn_languages(docs.limit(0))).where("lang_pred = 'und'").count() == 3
 
 
-def check_scores(spark, texts):
-    got = by_id(score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+def check_scores(spark, texts, order):
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = by_id(score_documents(docs, order=order))
     words = [(t or "").split() for t in texts]
-    n, pairs = Counter(w for t in words for w in t), Counter(p for t in words for p in zip(t, t[1:]))
-    total = n.total()
+
+    def runs(t):
+        return Counter(tuple(t[i : i + k]) for k in range(1, order + 1) for i in range(len(t) - k + 1))
+
+    n, total = Counter(), sum(map(len, words))
+    for t in words:
+        n.update(runs(t))
     for i, t in enumerate(words):
-        own, want = Counter(zip(t, t[1:])), math.log(n[t[0]] / total) if t else 0.0
-        for (a, b), k in own.items():
-            others = pairs[a, b] - k
-            want += k * math.log(others / n[a] if others else 0.4 * n[b] / total)
+        own, want = runs(t), 0.0
+        for end in range(1, len(t) + 1):
+            run, share = tuple(t[max(0, end - order) : end]), 1.0
+            while len(run) > 1 and n[run] == own[run]:
+                run, share = run[1:], 0.4 * share
+            want += math.log(share * ((n[run] - own[run]) / n[run[:-1]] if len(run) > 1 else n[run] / total))
         assert got[i].n_words == len(t) and math.isclose(got[i].log_score, want, rel_tol=1e-12, abs_tol=1e-9)
 
 
-def test_scores_equal_the_formula(spark, none):
-    check_scores(spark, [" ".join(random.Random(i).choices("a b c d e".split(), k=i)) for i in range(12)] + [None])
-    assert score_documents(none).count() == 0
+@pytest.mark.parametrize("order", [1, 2, 3, 5])
+def test_scores_equal_the_formula(spark, none, order):
+    check_scores(spark, [" ".join(random.Random(i).choices("a b c d e".split(), k=i)) for i in range(12)] + [None], order)
+    assert score_documents(none, order=order).count() == 0
 
 
 def test_scores_tell_many_rare_words_apart(spark):
     """Each word is a tiny share of the corpus, and some stand in one text only."""
     r = random.Random(6)
-    check_scores(spark, [" ".join(f"w{r.randrange(90_000)}" for _ in range(4000)) for _ in range(50)] + ["seen nowhere else"])
+    check_scores(spark, [" ".join(f"w{r.randrange(90_000)}" for _ in range(4000)) for _ in range(50)] + ["seen nowhere else"], 2)
 
 
 def test_url_rules(spark):
