@@ -7,18 +7,22 @@ longest prefix; these neighbours are the candidates. A crowded region, where man
 documents share a prefix, is also searched at every greater depth: its members are
 compared with the region's most central documents, so copies of one original meet
 it although other copies stand between them. Candidates become links only when
-the full shingle sets confirm them. The forest is searched twice: first for the best
-candidate of each document in each order, then, once these have formed groups, for
-every candidate that could still join two groups.
+the full shingle sets confirm them. The forest is searched first for the best candidate
+of each document in each order. Once these have formed groups, each document meets its
+nearest neighbours in other groups, however many of its own group stand between them.
+That is repeated with more neighbours until a search links no more groups.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +36,10 @@ VALUES = 64
 TREES = 16
 #: Signature values in which a document must agree with a candidate at the head of an order.
 HEAD = 3
-#: Following rows of a sorted order that a document is compared with, and central documents of a crowded region.
+#: Rows of other groups on each side in a sorted order that a document is first compared with (each later
+#: search takes twice as many), and central documents of a crowded region.
 NEIGHBOURS, CENTRES = 12, 8
-#: Candidates of each document that the first search confirms; the second takes all that lie in other groups.
+#: Candidates of each document that the first search confirms; later ones take all that lie in other groups.
 BEST = 4
 
 _MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
@@ -115,26 +120,52 @@ def _central(rows: np.ndarray) -> np.ndarray:
     return np.argsort(-(tail == usual).sum(axis=1), kind="stable")[:CENTRES]
 
 
-def _candidates(keys: np.ndarray, least: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def _others(region: np.ndarray, group: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Each row with the next row of another group in its region, then with the second next, up to ``reach``."""
+    changes = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
+    row = at = np.arange(len(group))
+    after = changes[np.searchsorted(changes[:-1], row, side="right")]  # the first row behind each that is of another group
+    for _ in range(reach):
+        row, at = row[at + 1 < len(group)], at[at + 1 < len(group)] + 1
+        at = np.where(group[at] == group[row], after[at], at)
+        row, at = row[at < len(group)], at[at < len(group)]
+        same = region[row] == region[at]
+        row, at = row[same], at[same]
+        yield row, at
+
+
+def _edge(group: np.ndarray, reach: int) -> np.ndarray:
+    """The first rows, at most ``reach`` of a group and twice as many in all: they hold the first
+    ``reach`` rows outside any one group."""
+    order = np.argsort(group, kind="stable")
+    starts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0)[: len(group)])
+    nth = np.empty(len(group), np.int64)
+    nth[order] = np.arange(len(group)) - np.repeat(starts, np.diff(starts, append=len(group)))
+    return np.flatnonzero(nth < reach)[: 2 * reach]
+
+
+def _candidates(keys: np.ndarray, group: np.ndarray, least: int, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """Pairs of rows of a sorted order that may be similar, with their agreement."""
     width = 1 + 2 * HEAD
     same_head = np.zeros(len(keys), bool)  # with the row before
     same_head[1:] = (keys[1:, :width] == keys[:-1, :width]).all(axis=1)
     region = np.cumsum(~same_head)
-    for step in range(1, NEIGHBOURS + 1):
-        a = np.flatnonzero(region[step:] == region[:-step])
-        agree = _agreement(keys[a], keys[a + step])
-        yield a[agree >= least], a[agree >= least] + step, agree[agree >= least]
+    last = len(keys) - 1
+    ahead = _others(region, group, reach)
+    behind = ((last - a, last - b) for a, b in _others(region[::-1], group[::-1], reach))
+    for a, b in chain(ahead, behind):
+        agree = _agreement(keys[a], keys[b])
+        yield a[agree >= least], b[agree >= least], agree[agree >= least]
     crowded = [(a, b, width) for a, b in _runs(region) if b - a > NEIGHBOURS + 1]
     while crowded:
         a, b, depth = crowded.pop()
         for c in _central(keys[a:b]) + a:
             agree = _agreement(keys[a:b], keys[c : c + 1])
-            found = np.flatnonzero((agree >= least) & (np.arange(a, b) != c))
+            found = np.flatnonzero((agree >= least) & (group[a:b] != group[c]))
             yield found + a, np.full(len(found), c), agree[found]
         while depth < keys.shape[1] and (keys[a, depth] == keys[b - 1, depth]):
             depth += 1  # sorted: equal ends mean an equal column
-        if depth < min(keys.shape[1], width + 8):
+        if depth < keys.shape[1]:
             crowded += [(a + x, a + y, depth + 1) for x, y in _runs(keys[a:b, depth]) if y - x > NEIGHBOURS + 1]
 
 
@@ -151,30 +182,125 @@ def _best(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> tuple[np.ndarray,
     return a[first], b[first], agree[first]
 
 
-def _meet(least: int, best: bool):
-    """Candidate pairs of different groups: the best one of each document, or all."""
+def _pairs(a: np.ndarray, b: np.ndarray, agree: np.ndarray, best: bool) -> np.ndarray:
+    if best:
+        a, b, agree = _best(a, b, agree)
+    return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), agree], axis=1).astype(np.int64), axis=0)
+
+
+def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The keys, ids and groups of some rows."""
+    keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+    return keys, batch.column("id").to_numpy(), batch.column("group").to_numpy()
+
+
+def _meet(least: int, best: bool, reach: int):
+    """Candidate pairs of different groups: the best one of each document, or all.
+
+    A region that goes on in another task is completed later: rows that have met too few others
+    on that side are returned with side 1 (towards the end) or -1, and the rows at this task's own
+    first and last edge, for those of other tasks to meet, with side -2 and 2.
+    """
+    width = 1 + 2 * HEAD
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
+        """The rows in blocks of whole regions, and whether a block is the last."""
+        held: list[tuple] = []
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            new = _read(batch)
+            same = (new[0][:, :width] == new[0][-1, :width]).all(axis=1)
+            cut = int(np.argmax(same))  # where the batch's last region starts
+            if held and cut == 0 and (held[-1][0][-1, :width] == new[0][0, :width]).all():
+                held.append(new)
+                continue
+            held.append(tuple(x[:cut] for x in new))
+            block = [np.concatenate(x) for x in zip(*held)]
+            if len(block[0]):
+                yield block, False
+            held = [tuple(x[cut:] for x in new)]
+        if held:
+            yield [np.concatenate(x) for x in zip(*held)], True
+
+    def rows(pairs: np.ndarray) -> pa.RecordBatch:
+        n = len(pairs)
+        columns = [*(pa.array(c) for c in pairs.T), pa.array(np.zeros(n, np.int32)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, ["a", "b", "agree", "side", "task", "key"])
+
+    def border(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, side: int) -> Iterator[pa.RecordBatch]:
+        """Rows of the region at one end, nearest to that end first."""
+        if side > 0:
+            keys, ids, groups = keys[::-1], ids[::-1], groups[::-1]
+        inside = (keys[:, :width] == keys[0, :width]).all(axis=1)
+        keys, ids, groups = keys[inside], ids[inside], groups[inside]
+        met = np.zeros(len(ids), np.int64)
+        for row, _ in _others(np.zeros(len(ids), np.int8), groups[::-1], reach):
+            met[len(ids) - 1 - row] += 1
+        for which, kind in ((np.flatnonzero(met < reach), side), (_edge(groups, reach), 2 * side)):
+            n, task = len(which), TaskContext.get().partitionId()
+            columns = [ids[which], groups[which], which, np.full(n, kind, np.int32), np.full(n, task, np.int32)]
+            key = pa.array([k.tobytes() for k in keys[which]], pa.binary())
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), key], ["a", "b", "agree", "side", "task", "key"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first = True
+        for (keys, ids, groups), last in blocks(batches):
+            a, b, agree = (np.concatenate(x) for x in zip(*_candidates(keys, groups, least, reach)))
+            yield rows(_pairs(ids[a], ids[b], agree, best))
+            if first:
+                yield from border(keys, ids, groups, -1)
+            if last:
+                yield from border(keys, ids, groups, 1)
+            first = False
+
+    return run
+
+
+def _cross(edges: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]], least: int, best: bool):
+    """Candidate pairs of open rows (id, group, side, task, key) with the ``edges`` beyond their task."""
+    width = 1 + 2 * HEAD
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, groups = None, np.zeros(0, np.int64), np.zeros(0, np.int64)
         for batch in batches:
             if not batch.num_rows:
                 continue
-            new = np.frombuffer(b"".join(batch.column(0).to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-            # The last rows of a batch meet the first ones of the next.
-            keys = new if keys is None else np.vstack([keys[-NEIGHBOURS:], new])
-            ids = np.concatenate([ids[-NEIGHBOURS:], batch.column(1).to_numpy()])
-            groups = np.concatenate([groups[-NEIGHBOURS:], batch.column(2).to_numpy()])
-            apart = ([x[groups[found[0]] != groups[found[1]]] for x in found] for found in _candidates(keys, least))
-            a, b, agree = (np.concatenate(x) for x in zip(*apart))
-            a, b = ids[a], ids[b]
-            if best:
-                a, b, agree = _best(a, b, agree)
-            pairs = np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), agree], axis=1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T.astype(np.int64)], ["a", "b", "agree"])
+            keys, ids, groups = _read(batch)
+            side, task = batch.column("side").to_numpy(), batch.column("task").to_numpy()
+            found = [np.zeros((3, 0), np.int64)]
+            for s, t in set(zip(side.tolist(), task.tolist())):
+                own = np.flatnonzero((side == s) & (task == t))
+                for key, other, group in zip(*edges.get((s, t), ((), (), ()))):
+                    near = own[(groups[own] != group) & (keys[own, :width] == key[:width]).all(axis=1)]
+                    agree = _agreement(keys[near], key[None])
+                    near, agree = near[agree >= least], agree[agree >= least]
+                    found.append(np.stack([ids[near], np.full(len(near), other), agree]))
+            pairs = _pairs(*np.concatenate(found, axis=1), best)
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], ["a", "b", "agree"])
 
     return run
 
 
+def _beyond(edges: pa.Table, reach: int) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For each side and task, the edge rows that follow on that side, through as many tasks as needed."""
+    out = {}
+    for side in (1, -1):
+        # What follows a task's end are the first edges of later tasks, and the other way round.
+        part = edges.filter(pc.equal(edges["side"], -2 * side)).sort_by([("task", "ascending" if side > 0 else "descending"), ("agree", "ascending")])
+        if not part.num_rows:
+            continue
+        keys, ids, groups = _read(part.combine_chunks().to_batches()[0])
+        task = part["task"].to_numpy()
+        starts = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
+        rest = tuple(x[:0] for x in (keys, ids, groups))
+        for a, b in reversed(list(zip(starts, [*starts[1:], len(task)]))):
+            out[side, int(task[a])] = rest
+            rest = tuple(np.concatenate([x[a:b], y]) for x, y in zip((keys, ids, groups), rest))
+            edge = _edge(rest[2], reach)
+            rest = tuple(x[edge] for x in rest)
+    return out
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full shingle sets are similar enough."""
     left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
@@ -218,7 +344,7 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _search(classes: DataFrame, percent: int, best: bool) -> DataFrame:
+def _search(classes: DataFrame, percent: int, best: bool, reach: int = NEIGHBOURS) -> DataFrame:
     """Candidate pairs among ``classes`` (rep, signature, group) that lie in different groups."""
     # Five standard deviations below the expected agreement of a pair just similar enough.
     share = percent / 100
@@ -227,8 +353,12 @@ def _search(classes: DataFrame, percent: int, best: bool) -> DataFrame:
     forest = classes.select("rep", "signature", "group").mapInArrow(_plant, "key binary, id long, group long")
     # Ranges of the whole key: a crowded region may span several tasks.
     forest = forest.repartitionByRange(partitions, "key").sortWithinPartitions("key")
-    met = forest.mapInArrow(_meet(least, best), "a long, b long, agree long")
-    return keep(met.groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
+    met = keep(forest.mapInArrow(_meet(least, best, reach), "a long, b long, agree long, side int, task int, key binary"), "met")
+    border = met.select(F.col("a").alias("id"), F.col("b").alias("group"), "agree", "side", "task", "key")
+    edges = classes.sparkSession.sparkContext.broadcast(_beyond(border.where("abs(side) = 2").toArrow(), reach))
+    crossing = border.where("abs(side) = 1").mapInArrow(lambda rows: _cross(edges.value, least, best)(rows), "a long, b long, agree long")
+    pairs = met.where("side = 0").select("a", "b", "agree").unionByName(crossing)
+    return keep(pairs.groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
 
 
 def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -241,10 +371,16 @@ def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> Da
     pairs = _search(classes.withColumn("group", F.col("rep")), percent, best=True)
     ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
     nearest = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], BEST)
-    links = confirmed(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    groups = connected_components(links, "a", "b")
-    grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
-    return connected_components(links.unionByName(confirmed(_search(grouped, percent, best=False))), "a", "b")
+    tried = keep(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried")
+    links, reach = confirmed(tried), NEIGHBOURS
+    while True:
+        groups = connected_components(links, "a", "b")
+        grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
+        pairs = keep(_search(grouped, percent, False, reach).join(tried, ["a", "b"], "left_anti").select("a", "b"), "untried")
+        new = confirmed(pairs)
+        if new.isEmpty():
+            return groups
+        links, tried, reach = links.unionByName(new), tried.unionByName(pairs), 2 * reach
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

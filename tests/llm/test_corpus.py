@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.language_id import identify_languages, learn_languages
 from shelfwise.llm.licenses import find_licenses
-from shelfwise.llm.near_duplicates import near_duplicates
+from shelfwise.llm.near_duplicates import VALUES, _search, near_duplicates
 from shelfwise.llm.ngram_scores import score_documents
 from shelfwise.llm.quality import judge_quality, learn_quality
 from shelfwise.llm.sentence_pieces import decode, encode
@@ -82,6 +82,19 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates(none).count() == 0
 
 
+@pytest.mark.parametrize("lone", [1, 250])
+def test_a_document_meets_others_through_its_own_group(spark, lone):
+    """One document is like a single member of a large group that lies far off in every order."""
+    r = np.random.default_rng(lone)
+    signatures = r.integers(0, 1 << 16, (500, VALUES), np.uint16)
+    signatures[:, :3] = 7  # one crowded region, over several tasks
+    signatures[:, 3] = np.arange(500) % 250
+    signatures[499, 10:60] = signatures[lone, 10:60]
+    rows = [(i, s.tobytes(), int(i == 499)) for i, s in enumerate(signatures)]
+    classes = spark.createDataFrame(rows, "rep long, signature binary, group long")
+    assert (lone, 499) in {(p.a, p.b) for p in _search(classes.where("rep % 250 <> 249 OR rep = 499"), 80, best=False).collect()}
+
+
 def test_benchmark_passages_are_found_word_for_word(spark, none):
     item = prose(5, 25)
     text = ["before", *item[2:15], "break", *item[14:], "Tiny", "item"]
