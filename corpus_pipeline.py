@@ -32,9 +32,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_copy"))
-    return docs.join(dropped, F.col("doc_id") == F.col("_copy"), "left_anti")
+    """Keep one row of each group of near duplicates: that with the smallest id, and one of those that share it."""
+    # Ids may repeat or be null, so each row gets a key of its own; it is stored, as it would differ when computed again.
+    keyed = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates(keyed, "_row").select("_row", "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
+    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
+    return keyed.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.language_id import identify_languages, learn_languages
 from shelfwise.llm.licenses import find_licenses
@@ -82,6 +83,14 @@ def test_near_duplicates_match_all_pairs(docs, texts, none):
     assert near_duplicates(none).count() == 0
 
 
+def test_one_row_of_each_text_stays_whatever_its_id(spark):
+    a, b, c, d = (" ".join(prose(i, 40)) for i in range(20, 24))
+    rows = [(5, a), (5, a), (None, b), (None, b), (7, a), (7, c), (3, d), (9, d), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter(map(tuple, corpus_pipeline.one_of_each(spark, docs, "").collect()))
+    assert got == Counter([(5, a), (None, b), (7, c), (3, d), (8, None), (8, None)])
+
+
 @pytest.mark.parametrize("lone", [1, 250])
 def test_a_document_meets_others_through_its_own_group(spark, lone):
     """One document is like a single member of a large group that lies far off in every order."""
