@@ -98,7 +98,8 @@ def test_a_document_meets_others_through_its_own_group(spark, lone):
     signatures = r.integers(0, 1 << 16, (500, VALUES), np.uint16)
     signatures[:, :3] = 7  # one crowded region, over several tasks
     signatures[:, 3] = np.arange(500) % 250
-    signatures[499, 10:60] = signatures[lone, 10:60]
+    alike = [v for v in range(4, VALUES) if v % 4]  # no other order starts with three of these
+    signatures[499, alike] = signatures[lone, alike]
     rows = [(i, s.tobytes(), int(i == 499)) for i, s in enumerate(signatures)]
     classes = spark.createDataFrame(rows, "rep long, signature binary, group long")
     assert (lone, 499) in {(p.a, p.b) for p in _search(classes.where("rep % 250 <> 249 OR rep = 499"), 80, best=False).collect()}
