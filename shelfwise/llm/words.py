@@ -47,10 +47,11 @@ def flat_text(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class WordHasher:
     """Hashes the words of texts; equal words have equal hashes in every process."""
 
-    def __init__(self, separators: bytes):
+    def __init__(self, separators: bytes, fold_case: bool = True):
         value = mix(np.arange(1, 257, dtype=np.uint64))
         upper = np.arange(ord("A"), ord("Z") + 1)
-        value[upper] = value[upper + 32]
+        if fold_case:
+            value[upper] = value[upper + 32]
         self.is_word = np.ones(256, bool)
         self.is_word[list(separators)] = False
         self.is_word[upper] = True
