@@ -141,3 +141,31 @@ def sessions(df: DataFrame, key: str, time: str, gap_seconds: int, partitions: i
         F.when(F.col("_linked") & (F.col("_local_id") == 1), F.col("_carried")).otherwise(F.col("_local_start")),
     )
     return out.drop(SEG, "_opens", "_local_id", "_local_start", "_linked", "_carried")
+
+
+def latest_before(rows: DataFrame, changes: DataFrame, key: str, time: str, value: str, order: Sequence[str] = (),
+                  partitions: int | None = None) -> DataFrame:
+    """Add to each row the ``value`` of its key's latest change at or before the row's ``time``.
+
+    ``changes`` has ``key``, ``time``, ``value`` (never null; a struct may hold nulls) and the
+    ``order`` columns that settle changes of the same time. A change without a time comes before
+    all others. Rows without a key, or before their key's first change, get null.
+    """
+    at = F.struct(F.col(time).isNotNull().alias("timed"), F.col(time).alias("time"), *order)
+    known = changes.where(F.col(key).isNotNull()).select(key, at.alias("_at"), F.col(value).alias("_value"))
+    last = F.struct(F.lit(True), F.col(time), *[F.lit(None).cast(changes.schema[c].dataType).alias(c) for c in order])
+    # A row's own place is after all changes of its time, whatever their order.
+    asked = rows.where(F.col(key).isNotNull()).select(key, last.cast(known.schema["_at"].dataType).alias("_at"), F.struct(*rows.columns).alias("_row"))
+    both = asked.unionByName(known, allowMissingColumns=True).withColumn("_is_row", F.col("_row").isNotNull())
+    by = [F.col("_at.timed"), F.col("_at.time"), F.col("_is_row"), *[F.col(f"_at.{c}") for c in order]]
+    seg = range_segments(both, [key], by, partitions)
+    upto = _in_segment([key], by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = seg.withColumn("_value", F.last("_value", ignorenulls=True).over(upto))
+    ends = seg.where("NOT _is_row").groupBy(key, SEG).agg(F.max_by("_value", "_at").alias("_end"))
+    # Segments without a change hand on what came before them.
+    all_segments = seg.select(key, SEG).distinct().join(ends, [key, SEG], "left")
+    earlier = _across_segments([key]).rowsBetween(Window.unboundedPreceding, -1)
+    carried = all_segments.select(key, SEG, F.last("_end", ignorenulls=True).over(earlier).alias("_carried"))
+    found = local.where("_is_row").join(carried, [key, SEG], "left").select("_row.*", F.coalesce("_value", "_carried").alias(value))
+    none = rows.where(F.col(key).isNull()).withColumn(value, F.lit(None).cast(changes.schema[value].dataType))
+    return found.unionByName(none)

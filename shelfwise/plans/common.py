@@ -31,3 +31,12 @@ def loans_of_year(loans: DataFrame, year: int) -> DataFrame:
         .withColumn("year", F.year("start_date"))
         .withColumn("month", F.month("start_date"))
     )
+
+
+def with_category(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Add the ``category`` of each row's ``member_id``; 'unknown' for a null or unlisted one.
+
+    Meant for rows already aggregated per member.
+    """
+    found = rows.join(members.select("member_id", "category"), "member_id", "left")
+    return found.withColumn("category", F.coalesce("category", F.lit("unknown")))

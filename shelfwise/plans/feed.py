@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import as_timestamp, day, seconds_between, ts, year_month
 from shelfwise.functions.numeric import pct
+from shelfwise.operators.skew import look_up
+from shelfwise.plans.changes import MERGE_MEMBER_UPDATES_SQL, merged_members
 from shelfwise.plans.common import distinct_loans
 from shelfwise.sources.tables import Tables, report
 
@@ -123,6 +125,39 @@ FROM a WHERE start_date IS NOT NULL AND start_date <= TIMESTAMP '2026-04-01 00:0
 """
 
 
+@report
+def overdue_loans_as_of(t: Tables, at: dt.datetime | str = "2026-04-01 00:00:00", loan_days: int = 14) -> DataFrame:
+    """Loans still out past their loan period at ``at``, with whom to remind.
+
+    Each renewal up to then adds one loan period. Name and e-mail are the member's current
+    ones after the change log; both are null for an unknown, deleted or missing member.
+    """
+    at_ts = as_timestamp(at)
+    renewals = distinct_events(t.loan_events).where((F.col("kind") == "renew") & (F.col("event_time") <= ts(at_ts)))
+    renewals = renewals.groupBy("loan_id").agg(F.count("*").alias("renewals"))
+    out = open_loans_as_of(t, at).join(renewals, "loan_id", "left").withColumn("renewals", F.coalesce("renewals", F.lit(0).cast("bigint")))
+    periods = (loan_days * (1 + F.col("renewals"))).cast("int")
+    late = out.withColumn("due_on", F.date_add(F.to_date("start_date"), periods)).where(F.col("due_on") < day(at_ts.date()))
+    readers = merged_members(t.members, t.member_updates).select("member_id", "member_name", "email")
+    return look_up(late, readers, "member_id", "loan_id").select(
+        "loan_id", "member_id", "book_id", "start_date", "renewals", "due_on",
+        F.datediff(day(at_ts.date()), "due_on").alias("days_overdue"), "member_name", "email",
+    )
+
+
+OVERDUE_LOANS_AS_OF_SQL = f"""
+WITH o AS ({OPEN_LOANS_AS_OF_SQL}), m AS ({MERGE_MEMBER_UPDATES_SQL}),
+n AS (SELECT loan_id, count(DISTINCT event_id) AS renewals FROM loan_events
+      WHERE lower(trim(kind)) = 'renew' AND event_time <= TIMESTAMP '2026-04-01 00:00:00' GROUP BY loan_id),
+d AS (SELECT o.*, coalesce(n.renewals, 0) AS renewals,
+             CAST(o.start_date AS DATE) + CAST(14 * (1 + coalesce(n.renewals, 0)) AS INTEGER) AS due_on
+      FROM o LEFT JOIN n ON n.loan_id = o.loan_id)
+SELECT d.loan_id, d.member_id, d.book_id, d.start_date, d.renewals, d.due_on,
+       CAST(date_diff('day', d.due_on, DATE '2026-04-01') AS INTEGER) AS days_overdue, m.member_name, m.email
+FROM d LEFT JOIN m ON m.member_id = d.member_id WHERE d.due_on < DATE '2026-04-01'
+"""
+
+
 @report
 def availability_mismatch(t: Tables) -> DataFrame:
     """Books whose shelf flag disagrees with their open loans after the feed."""
@@ -216,3 +251,42 @@ SELECT CAST(event_time AS DATE) AS day, count(*) AS events, count(*) FILTER (WHE
        count(*) FILTER (WHERE delay > 259200) AS late_3d, max(delay) AS max_delay_seconds
 FROM d GROUP BY 1
 """
+
+
+@report
+def branch_load_by_hour(t: Tables) -> DataFrame:
+    """Distinct events of every kind per branch, weekday (1 is Sunday) and hour, to staff each desk."""
+    ev = first_arrivals(t.loan_events)
+    return ev.groupBy("branch", F.dayofweek("event_time").alias("weekday"), F.hour("event_time").alias("hour")).agg(
+        F.count("*").alias("events")
+    )
+
+
+BRANCH_LOAD_BY_HOUR_SQL = """
+SELECT branch, CAST(dayofweek(event_time) + 1 AS INTEGER) AS weekday, CAST(hour(event_time) AS INTEGER) AS hour, count(*) AS events
+FROM (SELECT DISTINCT ON (event_id) * FROM loan_events ORDER BY event_id, recorded_at) GROUP BY 1, 2, 3
+"""
+
+
+@report
+def branch_return_flows(t: Tables) -> DataFrame:
+    """Loans by the branch that lent them and the branch that took them back.
+
+    A loan's branches are those of its earliest checkout and earliest return; a loan
+    without either is left out.
+    """
+    def first(kind: str):
+        return F.min(F.when(F.col("kind") == kind, F.struct("event_time", "event_id", "branch")))
+
+    per_loan = distinct_events(t.loan_events).groupBy("loan_id").agg(first("checkout").alias("lent"), first("return").alias("back"))
+    both = per_loan.where(F.col("lent").isNotNull() & F.col("back").isNotNull())
+    return both.groupBy(F.col("lent.branch").alias("from_branch"), F.col("back.branch").alias("to_branch")).agg(F.count("*").alias("loans"))
+
+
+BRANCH_RETURN_FLOWS_SQL = """
+WITH e AS (SELECT DISTINCT ON (event_id) event_id, loan_id, lower(trim(kind)) AS kind, event_time, branch
+           FROM loan_events ORDER BY event_id, recorded_at),
+f AS (SELECT DISTINCT ON (loan_id, kind) * FROM e WHERE kind IN ('checkout', 'return') ORDER BY loan_id, kind, event_time, event_id)
+SELECT c.branch AS from_branch, r.branch AS to_branch, count(*) AS loans
+FROM f c JOIN f r ON r.loan_id = c.loan_id WHERE c.kind = 'checkout' AND r.kind = 'return' GROUP BY 1, 2
+"""

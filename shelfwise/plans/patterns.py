@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from shelfwise.functions.dates import seconds_between, year_month
 from shelfwise.functions.numeric import pct, ratio
 from shelfwise.operators.segments import gap_stats, running_peak, sessions
-from shelfwise.plans.common import distinct_loans
+from shelfwise.operators.trend import period_change
+from shelfwise.plans.common import distinct_loans, with_category
 from shelfwise.plans.trends import loan_days
 from shelfwise.sources.tables import Tables, report
 
@@ -282,29 +283,47 @@ FROM x JOIN z ON z.c = x.c
 
 @report
 def loans_rollup_category_month(t: Tables) -> DataFrame:
-    """Loans and borrowers by member category and year, with subtotals per category,
-    per year and a grand total.
+    """Loans and borrowers by member category and month, with subtotals per category and
+    year, per category, per month, per year and a grand total.
 
-    Loans are first counted per (member, year), so the rollup sees one row per
-    borrower and year.
+    Loans are first counted per (member, month), so the rollup sees one row per
+    borrower and month.
     """
     loans = _dated(t.loans, "member_id")
-    per = loans.groupBy("member_id", F.year("start_date").alias("year")).agg(F.count("*").alias("n"))
-    cats = t.members.select("member_id", "category")
-    tagged = per.join(cats, "member_id", "left").withColumn(
-        "category", F.coalesce(F.when(F.col("member_id").isNotNull(), F.col("category")), F.lit("unknown"))
-    )
-    return tagged.cube("category", "year").agg(
+    month = [F.year("start_date").alias("year"), F.month("start_date").alias("month")]
+    per = loans.groupBy("member_id", *month).agg(F.count("*").alias("n"))
+    tagged = with_category(per, t.members)
+    sets = [["category", "year", "month"], ["category", "year"], ["category"], ["year", "month"], ["year"], []]
+    return tagged.groupingSets([[F.col(c) for c in s] for s in sets], "category", "year", "month").agg(
         F.sum("n").cast("bigint").alias("loans"), F.count_distinct("member_id").alias("members")
     )
 
 
 LOANS_ROLLUP_CATEGORY_MONTH_SQL = """
 WITH l AS (SELECT DISTINCT loan_id, member_id, start_date FROM loans WHERE start_date IS NOT NULL),
-x AS (SELECT coalesce(m.category, 'unknown') AS category, CAST(year(l.start_date) AS INTEGER) AS year, l.member_id
+x AS (SELECT coalesce(m.category, 'unknown') AS category, CAST(year(l.start_date) AS INTEGER) AS year,
+             CAST(month(l.start_date) AS INTEGER) AS month, l.member_id
       FROM l LEFT JOIN members m ON m.member_id = l.member_id)
-SELECT category, year, count(*) AS loans, count(DISTINCT member_id) AS members
-FROM x GROUP BY CUBE (category, year)
+SELECT category, year, month, count(*) AS loans, count(DISTINCT member_id) AS members FROM x
+GROUP BY GROUPING SETS ((category, year, month), (category, year), (category), (year, month), (year), ())
+"""
+
+
+@report
+def member_category_trend(t: Tables) -> DataFrame:
+    """Loans per member category and month, with the category's previous month that had loans
+    and the percentage change, to follow how each audience's borrowing moves."""
+    per = _dated(t.loans, "member_id").groupBy("member_id", year_month(F.col("start_date")).alias("year_month")).agg(F.count("*").alias("n"))
+    monthly = with_category(per, t.members).groupBy("category", "year_month").agg(F.sum("n").cast("bigint").alias("loans"))
+    return period_change(monthly, "year_month", "loans", "previous_loans", "change_pct", by=["category"])
+
+
+MEMBER_CATEGORY_TREND_SQL = """
+WITH l AS (SELECT DISTINCT loan_id, member_id, start_date FROM loans WHERE start_date IS NOT NULL),
+x AS (SELECT coalesce(m.category, 'unknown') AS category, strftime(l.start_date, '%Y-%m') AS year_month, count(*) AS loans
+      FROM l LEFT JOIN members m ON m.member_id = l.member_id GROUP BY 1, 2),
+p AS (SELECT *, lag(loans) OVER (PARTITION BY category ORDER BY year_month) AS previous_loans FROM x)
+SELECT *, CAST(round(CAST((loans - previous_loans) * 100 AS DECIMAL(18, 6)) / previous_loans, 2) AS DOUBLE) AS change_pct FROM p
 """
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import look_up
 from shelfwise.plans.common import distinct_loans
 from shelfwise.sources.storage import fresh_dir
 from shelfwise.sources.tables import Tables, report
@@ -132,20 +133,10 @@ def data_quality_report(t: Tables, target: str | None = None) -> DataFrame:
     return replace_table(report_rows.coalesce(1), os.path.join(target, "data_quality_report"))
 
 
-#: Tasks that share the loans of one member or book when loans are looked up by it.
-SPREAD = 8
-
-
 def _without(loans: DataFrame, known: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: whether a loan's ``key`` is missing from ``known``.
-
-    One account may hold a large share of all loans, so loans are dealt by key and a
-    share of their id, and each known key stands once for every share.
-    """
-    shares = F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))
-    keys = known.select(key, shares.alias("_share"), F.lit(True).alias("_found"))
-    dealt = loans.withColumn("_share", F.pmod(F.xxhash64("loan_id"), F.lit(SPREAD)).cast("int"))
-    return dealt.join(keys, [key, "_share"], "left").withColumn(flag, F.col("_found").isNull()).drop("_share", "_found")
+    """Add ``flag``: whether a loan's ``key`` is missing from ``known``."""
+    found = look_up(loans, known.select(key, F.lit(True).alias("_found")), key, "loan_id")
+    return found.withColumn(flag, F.col("_found").isNull()).drop("_found")
 
 
 @report

@@ -68,31 +68,31 @@ def clean_authors(authors: DataFrame) -> DataFrame:
     return authors.select("author_id", clean_text(F.col("author_name")).alias("author_name"))
 
 
-@report
-def load_catalog(t: Tables, target: str | None = None) -> DataFrame:
-    """Write clean authors and books under ``target``, plus the books whose author is unknown.
-
-    Returns the clean books: trimmed NFC text, the author's name resolved, and
-    ``published_year`` 0 read as unknown.
-    """
-    target = target or fresh_dir(t.spark, "load_catalog")
-    authors = clean_authors(t.authors)
-    books = t.books.select(
+def clean_books(books: DataFrame, authors: DataFrame) -> DataFrame:
+    """Books with clean text, their author's name and ``published_year`` 0 read as unknown."""
+    listed = clean_authors(authors).withColumn("author_known", F.lit(True))
+    clean = books.select(
         "book_id",
         clean_text(F.col("title")).alias("title"),
         "author_id",
         "available",
         F.when(F.col("published_year") != 0, F.col("published_year")).alias("published_year"),
     )
-    listed = authors.withColumn("author_known", F.lit(True))
-    resolved = books.join(listed, "author_id", "left").withColumn(
-        "author_known", F.coalesce("author_known", F.lit(False))
+    return clean.join(listed, "author_id", "left").select(
+        "book_id", "title", "author_id", "author_name", F.coalesce("author_known", F.lit(False)).alias("author_known"),
+        "available", "published_year",
     )
-    resolved = resolved.select(
-        "book_id", "title", "author_id", "author_name", "author_known", "available", "published_year"
-    )
-    replace_table(authors, os.path.join(target, "authors"))
-    out = replace_table(resolved, os.path.join(target, "books"))
+
+
+@report
+def load_catalog(t: Tables, target: str | None = None) -> DataFrame:
+    """Write clean authors and books under ``target``, plus the books whose author is unknown.
+
+    Returns the clean books.
+    """
+    target = target or fresh_dir(t.spark, "load_catalog")
+    replace_table(clean_authors(t.authors), os.path.join(target, "authors"))
+    out = replace_table(clean_books(t.books, t.authors), os.path.join(target, "books"))
     unknown = out.where(F.col("author_id").isNotNull() & ~F.col("author_known"))
     replace_table(unknown.select("book_id", "title", "author_id"), os.path.join(target, "books_unknown_author"))
     return out

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shelfwise.operators.segments import gap_stats, row_number_by, running_peak, sessions
+from shelfwise.operators.segments import gap_stats, latest_before, row_number_by, running_peak, sessions
 
 
 @pytest.fixture(scope="module")
@@ -86,3 +86,22 @@ def test_row_number_keeps_other_columns(spark):
         assert all(r.n == r.top == r.rows for r in got.collect())
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+def test_latest_before(spark, rows):
+    """Changes tie with rows and with each other; key 3 has none, key 2 one without a time."""
+    rnd = random.Random(8)
+    changes = [(k, t, n, (f"{k}@{t}#{n}" if rnd.random() < 0.8 else None,)) for n in range(300) if (k := rnd.choice([1, 1, 2, 5, 7])) and (t := rnd.randint(0, 500)) is not None]
+    changes += [(2, None, 900, ("start",)), (1, None, 901, ("start",))]
+    asked = [(k if k != 40 else None, v, i) for k, v, _, i in rows]
+    got = latest_before(
+        spark.createDataFrame(asked, "k long, t long, id long"),
+        spark.createDataFrame(changes, "k long, t long, n long, said struct<text:string>"), "k", "t", "said", ["n"], partitions=9,
+    ).collect()
+
+    def said(key, time):
+        known = [c for c in changes if c[0] == key and (c[1] is None or c[1] <= time)]
+        return max(known, key=lambda c: (c[1] is not None, c[1] or 0, c[2]))[3] if known else None
+
+    assert {r.id: r.said and tuple(r.said) for r in got} == {i: said(k, v) for k, v, i in asked}
+    assert len(got) == len(asked)
