@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.skew import look_up
 from shelfwise.sources.storage import keep
 
 
@@ -15,7 +16,8 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
     larger neighbours (large star), then its smaller neighbours and itself (small
     star), to the smallest node it knows. A component collapses into a star around
     its smallest node in a number of rounds that grows with the logarithm of its
-    size, so long chains are no obstacle. Every round is written to the shared
+    size, so long chains are no obstacle. The neighbours of a node with very many are
+    spread over several tasks. Every round is written to the shared
     folder, which cuts the lineage and survives lost executors. Edges with a null
     end are ignored. Returns (node, component).
     """
@@ -39,12 +41,12 @@ def _large_star(links: DataFrame) -> DataFrame:
         links.select(F.col("parent").alias("u"), F.col("node").alias("v"))
     )
     smallest = both.groupBy("u").agg(F.least(F.first("u"), F.min("v")).alias("m"))
-    return both.where("v > u").join(smallest, "u").select(F.col("v").alias("node"), F.col("m").alias("parent")).distinct()
+    return look_up(both.where("v > u"), smallest, "u", "v", "inner").select(F.col("v").alias("node"), F.col("m").alias("parent")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     smallest = links.groupBy("node").agg(F.min("parent").alias("m"))
-    moved = links.join(smallest, "node").where("parent <> m").select(F.col("parent").alias("node"), F.col("m").alias("parent"))
+    moved = look_up(links, smallest, "node", "parent", "inner").where("parent <> m").select(F.col("parent").alias("node"), F.col("m").alias("parent"))
     return smallest.withColumnRenamed("m", "parent").unionByName(moved).distinct()
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.text import BLIND, caseless_nfc_key, squeeze_blanks
+from shelfwise.functions.text import BLIND, caseless_nfc_key, squeeze_blanks, trim_white
 from shelfwise.operators.graph import connected_components
 from shelfwise.plans.common import distinct_loans
 from shelfwise.sources.tables import Tables, report
@@ -79,7 +79,7 @@ def member_duplicate_clusters(t: Tables) -> DataFrame:
     """
     m = t.members
     by_email = m.where(F.col("email").isNotNull()).select(
-        "member_id", F.concat(F.lit("e:"), F.lower(F.trim("email"))).alias("_link")
+        "member_id", F.lower(trim_white(F.col("email"))).alias("_link")
     )
     name = F.collate(squeeze_blanks(F.col("member_name")), BLIND)
     by_name = m.where(F.col("member_name").isNotNull() & F.col("joined_on").isNotNull()).select(
