@@ -10,7 +10,8 @@ it although other copies stand between them. Candidates become links only when
 the full shingle sets confirm them. The forest is searched first for the best candidate
 of each document in each order. Once these have formed groups, each document meets its
 nearest neighbours in other groups, however many of its own group stand between them.
-That is repeated with more neighbours until a search links no more groups.
+As one link joins two groups whole, only the best pairs of each two groups leave such a
+search. It is repeated with more neighbours and pairs until it links no more groups.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.words import WHITE_SPACE, WordHasher, distinct, mix, word_windows
 from shelfwise.operators.graph import connected_components
 from shelfwise.operators.ranking import top_k_per_group
+from shelfwise.operators.skew import look_up
 from shelfwise.sources.storage import keep
 
 #: Signature values; every tree orders them from another start.
@@ -39,9 +40,13 @@ HEAD = 3
 #: Rows of other groups on each side in a sorted order that a document is first compared with (each later
 #: search takes twice as many), and central documents of a crowded region.
 NEIGHBOURS, CENTRES = 12, 8
-#: Candidates of each document that the first search confirms; later ones take all that lie in other groups.
+#: Candidates of each document that are confirmed after the first search, and of each two groups after the next
+#: (each later search takes twice as many).
 BEST = 4
 
+PAIRS = "a long, b long, agree long, group_a long, group_b long"
+BORDER = f"{PAIRS}, side int, task int, key binary"
+
 _MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -174,34 +179,46 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])
 
 
-def _best(a: np.ndarray, b: np.ndarray, agree: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _best_of_each(pairs: np.ndarray) -> np.ndarray:
     """The pair of highest agreement of each document, with the smallest other id among equals."""
-    a, b, agree = np.concatenate([a, b]), np.concatenate([b, a]), np.concatenate([agree, agree])
-    order = np.lexsort([b, -agree, a])
-    first = order[np.unique(a[order], return_index=True)[1]]
-    return a[first], b[first], agree[first]
+    both = np.concatenate([pairs, pairs[:, [1, 0, 2, 4, 3]]])
+    both = both[np.lexsort([both[:, 1], -both[:, 2], both[:, 0]])]
+    return both[np.unique(both[:, 0], return_index=True)[1]]
+
 
+def _chosen(pairs: np.ndarray, most: int | None) -> np.ndarray:
+    """Pairs (a, b, agreement, group of a, group of b) worth confirming: the best one of each
+    document or, if ``most`` is given, the best ``most`` of each two groups."""
+    if not most:
+        pairs = _best_of_each(pairs)
+    turned = pairs[:, 3] > pairs[:, 4]
+    pairs[turned] = pairs[turned][:, [1, 0, 2, 4, 3]]
+    pairs = np.unique(pairs, axis=0)
+    if not most or not len(pairs):
+        return pairs
+    pairs = pairs[np.lexsort([pairs[:, 1], pairs[:, 0], -pairs[:, 2], pairs[:, 4], pairs[:, 3]])]
+    starts = np.flatnonzero(np.append(True, (pairs[1:, 3:] != pairs[:-1, 3:]).any(axis=1)))
+    return pairs[np.arange(len(pairs)) - np.repeat(starts, np.diff(starts, append=len(pairs))) < most]
 
-def _pairs(a: np.ndarray, b: np.ndarray, agree: np.ndarray, best: bool) -> np.ndarray:
-    if best:
-        a, b, agree = _best(a, b, agree)
-    return np.unique(np.stack([np.minimum(a, b), np.maximum(a, b), agree], axis=1).astype(np.int64), axis=0)
 
+def _columns(pairs: np.ndarray) -> list[pa.Array]:
+    return [pa.array(c) for c in np.ascontiguousarray(pairs.T, np.int64)]
 
-def _read(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+
+def _read(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The keys, ids and groups of some rows."""
     keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
     return keys, batch.column("id").to_numpy(), batch.column("group").to_numpy()
 
 
-def _meet(least: int, best: bool, reach: int):
-    """Candidate pairs of different groups: the best one of each document, or all.
+def _meet(least: int, most: int | None, reach: int):
+    """The chosen candidate pairs of different groups.
 
     A region that goes on in another task is completed later: rows that have met too few others
     on that side are returned with side 1 (towards the end) or -1, and the rows at this task's own
     first and last edge, for those of other tasks to meet, with side -2 and 2.
     """
-    width = 1 + 2 * HEAD
+    width, names = 1 + 2 * HEAD, ["a", "b", "agree", "group_a", "group_b", "side", "task", "key"]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
         """The rows in blocks of whole regions, and whether a block is the last."""
@@ -225,8 +242,8 @@ def _meet(least: int, best: bool, reach: int):
 
     def rows(pairs: np.ndarray) -> pa.RecordBatch:
         n = len(pairs)
-        columns = [*(pa.array(c) for c in pairs.T), pa.array(np.zeros(n, np.int32)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, ["a", "b", "agree", "side", "task", "key"])
+        columns = [*_columns(pairs), pa.array(np.zeros(n, np.int32)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
+        return pa.RecordBatch.from_arrays(columns, names)
 
     def border(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, side: int) -> Iterator[pa.RecordBatch]:
         """Rows of the region at one end, nearest to that end first."""
@@ -239,15 +256,15 @@ def _meet(least: int, best: bool, reach: int):
             met[len(ids) - 1 - row] += 1
         for which, kind in ((np.flatnonzero(met < reach), side), (_edge(groups, reach), 2 * side)):
             n, task = len(which), TaskContext.get().partitionId()
-            columns = [ids[which], groups[which], which, np.full(n, kind, np.int32), np.full(n, task, np.int32)]
+            columns = [ids[which], ids[which], which, groups[which], groups[which], np.full(n, kind, np.int32), np.full(n, task, np.int32)]
             key = pa.array([k.tobytes() for k in keys[which]], pa.binary())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), key], ["a", "b", "agree", "side", "task", "key"])
+            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), key], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = True
         for (keys, ids, groups), last in blocks(batches):
             a, b, agree = (np.concatenate(x) for x in zip(*_candidates(keys, groups, least, reach)))
-            yield rows(_pairs(ids[a], ids[b], agree, best))
+            yield rows(_chosen(np.stack([ids[a], ids[b], agree, groups[a], groups[b]], axis=1), most))
             if first:
                 yield from border(keys, ids, groups, -1)
             if last:
@@ -257,48 +274,46 @@ def _meet(least: int, best: bool, reach: int):
     return run
 
 
-def _cross(edges: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]], least: int, best: bool):
-    """Candidate pairs of open rows (id, group, side, task, key) with the ``edges`` beyond their task."""
-    width = 1 + 2 * HEAD
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys, ids, groups = _read(batch)
-            side, task = batch.column("side").to_numpy(), batch.column("task").to_numpy()
-            found = [np.zeros((3, 0), np.int64)]
-            for s, t in set(zip(side.tolist(), task.tolist())):
-                own = np.flatnonzero((side == s) & (task == t))
-                for key, other, group in zip(*edges.get((s, t), ((), (), ()))):
-                    near = own[(groups[own] != group) & (keys[own, :width] == key[:width]).all(axis=1)]
-                    agree = _agreement(keys[near], key[None])
-                    near, agree = near[agree >= least], agree[agree >= least]
-                    found.append(np.stack([ids[near], np.full(len(near), other), agree]))
-            pairs = _pairs(*np.concatenate(found, axis=1), best)
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in pairs.T], ["a", "b", "agree"])
+def _beyond(reach: int):
+    """For each task and side, the edge rows of one tree that follow on that side, through as many tasks as needed."""
+
+    def run(edges: pa.Table) -> pa.Table:
+        keys, ids, groups = _read(edges.rename_columns(["id", *edges.column_names[1:]]))
+        side, task, nth = (edges[c].to_numpy() for c in ("side", "task", "agree"))
+        found = []
+        for towards in (1, -1):
+            # What follows a task's end are the first edges of later tasks, and the other way round.
+            own = np.flatnonzero(side == -2 * towards)
+            own = own[np.lexsort([nth[own], towards * task[own]])]
+            rest = own[:0]
+            for t in np.unique(towards * task)[::-1]:
+                found.append((rest, towards, towards * t))
+                rest = np.concatenate([own[towards * task[own] == t], rest])
+                rest = rest[_edge(groups[rest], reach)]
+        rows = np.concatenate([r for r, _, _ in found])
+        where = [np.repeat([f[i] for f in found], [len(f[0]) for f in found]).astype(np.int32) for i in (1, 2)]
+        key = pa.array([k.tobytes() for k in keys[rows]], pa.binary())
+        return pa.table([pa.array(ids[rows]), pa.array(groups[rows]), *map(pa.array, where), key], ["id", "group", "side", "task", "key"])
 
     return run
 
 
-def _beyond(edges: pa.Table, reach: int) -> dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For each side and task, the edge rows that follow on that side, through as many tasks as needed."""
-    out = {}
-    for side in (1, -1):
-        # What follows a task's end are the first edges of later tasks, and the other way round.
-        part = edges.filter(pc.equal(edges["side"], -2 * side)).sort_by([("task", "ascending" if side > 0 else "descending"), ("agree", "ascending")])
-        if not part.num_rows:
-            continue
-        keys, ids, groups = _read(part.combine_chunks().to_batches()[0])
-        task = part["task"].to_numpy()
-        starts = np.flatnonzero(np.append(True, task[1:] != task[:-1]))
-        rest = tuple(x[:0] for x in (keys, ids, groups))
-        for a, b in reversed(list(zip(starts, [*starts[1:], len(task)]))):
-            out[side, int(task[a])] = rest
-            rest = tuple(np.concatenate([x[a:b], y]) for x, y in zip((keys, ids, groups), rest))
-            edge = _edge(rest[2], reach)
-            rest = tuple(x[edge] for x in rest)
-    return out
+def _cross(least: int, most: int | None):
+    """The chosen candidate pairs of a task's open rows with the edge rows beyond it."""
+    width = 1 + 2 * HEAD
+
+    def run(rows: pa.Table, beyond: pa.Table) -> pa.Table:
+        found = [np.zeros((0, 5), np.int64)]
+        if rows.num_rows and beyond.num_rows:
+            (keys, ids, groups), others = _read(rows), _read(beyond)
+            for key, other, group in zip(*others):
+                near = np.flatnonzero((groups != group) & (keys[:, :width] == key[:width]).all(axis=1))
+                agree = _agreement(keys[near], key[None])
+                near, agree = near[agree >= least], agree[agree >= least]
+                found.append(np.stack([ids[near], np.full(len(near), other), agree, groups[near], np.full(len(near), group)], axis=1))
+        return pa.table(_columns(_chosen(np.concatenate(found), most)), ["a", "b", "agree", "group_a", "group_b"])
+
+    return run
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -337,15 +352,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     groups = _link(source, classes.select("rep", "signature"), words, percent)
     named = classes.select("set_key", "rep").join(groups, F.col("rep") == F.col("node"), "left")
     named = named.select("set_key", F.coalesce("component", "rep").alias("component"))
+    # A text may have very many copies, so they are spread over several tasks.
     return (
-        signed.select("id", "n_shingles", "set_key").join(named, "set_key", "left")
+        look_up(signed.select("id", "n_shingles", "set_key"), named, "set_key", "id")
         .select(F.col("id").alias(doc_id), "n_shingles", F.coalesce("component", "id").alias("component_id"))
         .withColumn("kept", F.col("component_id") == F.col(doc_id))
     )
 
 
-def _search(classes: DataFrame, percent: int, best: bool, reach: int = NEIGHBOURS) -> DataFrame:
-    """Candidate pairs among ``classes`` (rep, signature, group) that lie in different groups."""
+def _search(classes: DataFrame, percent: int, most: int | None = None, reach: int = NEIGHBOURS) -> DataFrame:
+    """Candidate pairs among ``classes`` (rep, signature, group) that lie in different groups: the best
+    of each document in each order or, if ``most`` is given, the best ``most`` of each two groups."""
     # Five standard deviations below the expected agreement of a pair just similar enough.
     share = percent / 100
     least = max(HEAD, int(VALUES * share - 5 * (VALUES * share * (1 - share)) ** 0.5))
@@ -353,12 +370,16 @@ def _search(classes: DataFrame, percent: int, best: bool, reach: int = NEIGHBOUR
     forest = classes.select("rep", "signature", "group").mapInArrow(_plant, "key binary, id long, group long")
     # Ranges of the whole key: a crowded region may span several tasks.
     forest = forest.repartitionByRange(partitions, "key").sortWithinPartitions("key")
-    met = keep(forest.mapInArrow(_meet(least, best, reach), "a long, b long, agree long, side int, task int, key binary"), "met")
-    border = met.select(F.col("a").alias("id"), F.col("b").alias("group"), "agree", "side", "task", "key")
-    edges = classes.sparkSession.sparkContext.broadcast(_beyond(border.where("abs(side) = 2").toArrow(), reach))
-    crossing = border.where("abs(side) = 1").mapInArrow(lambda rows: _cross(edges.value, least, best)(rows), "a long, b long, agree long")
-    pairs = met.where("side = 0").select("a", "b", "agree").unionByName(crossing)
-    return keep(pairs.groupBy("a", "b").agg(F.max("agree").alias("agree")), "candidates")
+    met = keep(forest.mapInArrow(_meet(least, most, reach), BORDER), "met")
+    border = met.select(F.col("a").alias("id"), F.col("group_a").alias("group"), "agree", "side", "task", "key")
+    edges = border.where("abs(side) = 2").groupBy(F.substring("key", 1, 1)).applyInArrow(_beyond(reach), "id long, group long, side int, task int, key binary")
+    still_open = border.where("abs(side) = 1").groupBy("side", "task")
+    crossing = still_open.cogroup(edges.groupBy("side", "task")).applyInArrow(_cross(least, most), PAIRS)
+    pairs = met.where("side = 0").select("a", "b", "agree", "group_a", "group_b").unionByName(crossing)
+    pairs = pairs.groupBy("a", "b", "group_a", "group_b").agg(F.max("agree").alias("agree"))
+    if most:
+        pairs = top_k_per_group(pairs, ["group_a", "group_b"], [F.desc("agree"), F.asc("a"), F.asc("b")], most)
+    return keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agree"), "candidates")
 
 
 def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -368,19 +389,20 @@ def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> Da
         sets = source.join(ends.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
         return keep(_confirmed(pairs, keep(sets, "shingle-sets").dropDuplicates(["id"]), percent), "links")
 
-    pairs = _search(classes.withColumn("group", F.col("rep")), percent, best=True)
+    pairs = _search(classes.withColumn("group", F.col("rep")), percent)
     ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
     nearest = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], BEST)
     tried = keep(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried")
-    links, reach = confirmed(tried), NEIGHBOURS
+    links, more = confirmed(tried), 1
     while True:
-        groups = connected_components(links, "a", "b")
+        groups = keep(connected_components(links, "a", "b"), "groups")
         grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
-        pairs = keep(_search(grouped, percent, False, reach).join(tried, ["a", "b"], "left_anti").select("a", "b"), "untried")
-        new = confirmed(pairs)
+        pairs = _search(grouped, percent, BEST * more**2, NEIGHBOURS * more)
+        untried = keep(pairs.join(tried, ["a", "b"], "left_anti").select("a", "b"), "untried")
+        new = confirmed(untried)
         if new.isEmpty():
             return groups
-        links, tried, reach = links.unionByName(new), tried.unionByName(pairs), 2 * reach
+        links, tried, more = links.unionByName(new), tried.unionByName(untried), 2 * more
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,7 +102,7 @@ def test_a_document_meets_others_through_its_own_group(spark, lone):
     signatures[499, alike] = signatures[lone, alike]
     rows = [(i, s.tobytes(), int(i == 499)) for i, s in enumerate(signatures)]
     classes = spark.createDataFrame(rows, "rep long, signature binary, group long")
-    assert (lone, 499) in {(p.a, p.b) for p in _search(classes.where("rep % 250 <> 249 OR rep = 499"), 80, best=False).collect()}
+    assert (lone, 499) in {(p.a, p.b) for p in _search(classes.where("rep % 250 <> 249 OR rep = 499"), 80, most=4).collect()}
 
 
 def test_benchmark_passages_are_found_word_for_word(spark, none):
