@@ -10,8 +10,9 @@ it although other copies stand between them. Candidates become links only when
 the full shingle sets confirm them. The forest is searched first for the best candidate
 of each document in each order. Once these have formed groups, each document meets its
 nearest neighbours in other groups, however many of its own group stand between them.
-As one link joins two groups whole, only the best pairs of each two groups leave such a
-search. It is repeated with more neighbours and pairs until it links no more groups.
+Only the best few pairs of each document leave a search, so their number grows with the
+documents and not with the size of a group. The search is repeated, each time with more
+pairs, until it links no more groups.
 """
 
 from __future__ import annotations
@@ -37,14 +38,13 @@ VALUES = 64
 TREES = 16
 #: Signature values in which a document must agree with a candidate at the head of an order.
 HEAD = 3
-#: Rows of other groups on each side in a sorted order that a document is first compared with (each later
-#: search takes twice as many), and central documents of a crowded region.
+#: Rows of other groups on each side in a sorted order that a document is compared with, and central
+#: documents of a crowded region.
 NEIGHBOURS, CENTRES = 12, 8
-#: Candidates of each document that are confirmed after the first search, and of each two groups after the next
-#: (each later search takes twice as many).
-BEST = 4
+#: Candidates of each document that are confirmed after the first search; each later one takes twice as many.
+BEST = 8
 
-PAIRS = "a long, b long, agree long, group_a long, group_b long"
+PAIRS = "a long, b long, agree long"
 BORDER = f"{PAIRS}, side int, task int, key binary"
 
 _MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
@@ -179,26 +179,14 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])
 
 
-def _best_of_each(pairs: np.ndarray) -> np.ndarray:
-    """The pair of highest agreement of each document, with the smallest other id among equals."""
-    both = np.concatenate([pairs, pairs[:, [1, 0, 2, 4, 3]]])
+def _chosen(pairs: np.ndarray, most: int) -> np.ndarray:
+    """The pairs (a, b, agreement) that are among the ``most`` best ones of a or of b; the
+    smaller other id comes first among equals."""
+    both = np.unique(np.concatenate([pairs, pairs[:, [1, 0, 2]]]), axis=0)
     both = both[np.lexsort([both[:, 1], -both[:, 2], both[:, 0]])]
-    return both[np.unique(both[:, 0], return_index=True)[1]]
-
-
-def _chosen(pairs: np.ndarray, most: int | None) -> np.ndarray:
-    """Pairs (a, b, agreement, group of a, group of b) worth confirming: the best one of each
-    document or, if ``most`` is given, the best ``most`` of each two groups."""
-    if not most:
-        pairs = _best_of_each(pairs)
-    turned = pairs[:, 3] > pairs[:, 4]
-    pairs[turned] = pairs[turned][:, [1, 0, 2, 4, 3]]
-    pairs = np.unique(pairs, axis=0)
-    if not most or not len(pairs):
-        return pairs
-    pairs = pairs[np.lexsort([pairs[:, 1], pairs[:, 0], -pairs[:, 2], pairs[:, 4], pairs[:, 3]])]
-    starts = np.flatnonzero(np.append(True, (pairs[1:, 3:] != pairs[:-1, 3:]).any(axis=1)))
-    return pairs[np.arange(len(pairs)) - np.repeat(starts, np.diff(starts, append=len(pairs))) < most]
+    starts = np.flatnonzero(np.append(True, both[1:, 0] != both[:-1, 0])[: len(both)])
+    both = both[np.arange(len(both)) - np.repeat(starts, np.diff(starts, append=len(both))) < most]
+    return np.unique(np.hstack([np.sort(both[:, :2], axis=1), both[:, 2:]]), axis=0)
 
 
 def _columns(pairs: np.ndarray) -> list[pa.Array]:
@@ -211,14 +199,14 @@ def _read(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.
     return keys, batch.column("id").to_numpy(), batch.column("group").to_numpy()
 
 
-def _meet(least: int, most: int | None, reach: int):
+def _meet(least: int, most: int, reach: int):
     """The chosen candidate pairs of different groups.
 
     A region that goes on in another task is completed later: rows that have met too few others
     on that side are returned with side 1 (towards the end) or -1, and the rows at this task's own
     first and last edge, for those of other tasks to meet, with side -2 and 2.
     """
-    width, names = 1 + 2 * HEAD, ["a", "b", "agree", "group_a", "group_b", "side", "task", "key"]
+    width, names = 1 + 2 * HEAD, ["a", "b", "agree", "side", "task", "key"]
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
         """The rows in blocks of whole regions, and whether a block is the last."""
@@ -256,7 +244,7 @@ def _meet(least: int, most: int | None, reach: int):
             met[len(ids) - 1 - row] += 1
         for which, kind in ((np.flatnonzero(met < reach), side), (_edge(groups, reach), 2 * side)):
             n, task = len(which), TaskContext.get().partitionId()
-            columns = [ids[which], ids[which], which, groups[which], groups[which], np.full(n, kind, np.int32), np.full(n, task, np.int32)]
+            columns = [ids[which], groups[which], which, np.full(n, kind, np.int32), np.full(n, task, np.int32)]
             key = pa.array([k.tobytes() for k in keys[which]], pa.binary())
             yield pa.RecordBatch.from_arrays([*map(pa.array, columns), key], names)
 
@@ -264,7 +252,7 @@ def _meet(least: int, most: int | None, reach: int):
         first = True
         for (keys, ids, groups), last in blocks(batches):
             a, b, agree = (np.concatenate(x) for x in zip(*_candidates(keys, groups, least, reach)))
-            yield rows(_chosen(np.stack([ids[a], ids[b], agree, groups[a], groups[b]], axis=1), most))
+            yield rows(_chosen(np.stack([ids[a], ids[b], agree], axis=1), most))
             if first:
                 yield from border(keys, ids, groups, -1)
             if last:
@@ -298,20 +286,20 @@ def _beyond(reach: int):
     return run
 
 
-def _cross(least: int, most: int | None):
+def _cross(least: int, most: int):
     """The chosen candidate pairs of a task's open rows with the edge rows beyond it."""
     width = 1 + 2 * HEAD
 
     def run(rows: pa.Table, beyond: pa.Table) -> pa.Table:
-        found = [np.zeros((0, 5), np.int64)]
+        found = [np.zeros((0, 3), np.int64)]
         if rows.num_rows and beyond.num_rows:
             (keys, ids, groups), others = _read(rows), _read(beyond)
             for key, other, group in zip(*others):
                 near = np.flatnonzero((groups != group) & (keys[:, :width] == key[:width]).all(axis=1))
                 agree = _agreement(keys[near], key[None])
                 near, agree = near[agree >= least], agree[agree >= least]
-                found.append(np.stack([ids[near], np.full(len(near), other), agree, groups[near], np.full(len(near), group)], axis=1))
-        return pa.table(_columns(_chosen(np.concatenate(found), most)), ["a", "b", "agree", "group_a", "group_b"])
+                found.append(np.stack([ids[near], np.full(len(near), other), agree], axis=1))
+        return pa.table(_columns(_chosen(np.concatenate(found), most)), ["a", "b", "agree"])
 
     return run
 
@@ -360,9 +348,9 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _search(classes: DataFrame, percent: int, most: int | None = None, reach: int = NEIGHBOURS) -> DataFrame:
-    """Candidate pairs among ``classes`` (rep, signature, group) that lie in different groups: the best
-    of each document in each order or, if ``most`` is given, the best ``most`` of each two groups."""
+def _search(classes: DataFrame, percent: int, most: int) -> DataFrame:
+    """Candidate pairs (a, b) among ``classes`` (rep, signature, group) that lie in different groups and are
+    among the ``most`` best ones of either document."""
     # Five standard deviations below the expected agreement of a pair just similar enough.
     share = percent / 100
     least = max(HEAD, int(VALUES * share - 5 * (VALUES * share * (1 - share)) ** 0.5))
@@ -370,16 +358,16 @@ def _search(classes: DataFrame, percent: int, most: int | None = None, reach: in
     forest = classes.select("rep", "signature", "group").mapInArrow(_plant, "key binary, id long, group long")
     # Ranges of the whole key: a crowded region may span several tasks.
     forest = forest.repartitionByRange(partitions, "key").sortWithinPartitions("key")
-    met = keep(forest.mapInArrow(_meet(least, most, reach), BORDER), "met")
-    border = met.select(F.col("a").alias("id"), F.col("group_a").alias("group"), "agree", "side", "task", "key")
-    edges = border.where("abs(side) = 2").groupBy(F.substring("key", 1, 1)).applyInArrow(_beyond(reach), "id long, group long, side int, task int, key binary")
+    in_order = max(1, most // BEST)  # of each document in each order
+    met = keep(forest.mapInArrow(_meet(least, in_order, NEIGHBOURS), BORDER), "met")
+    border = met.select(F.col("a").alias("id"), F.col("b").alias("group"), "agree", "side", "task", "key")
+    edges = border.where("abs(side) = 2").groupBy(F.substring("key", 1, 1)).applyInArrow(_beyond(NEIGHBOURS), "id long, group long, side int, task int, key binary")
     still_open = border.where("abs(side) = 1").groupBy("side", "task")
-    crossing = still_open.cogroup(edges.groupBy("side", "task")).applyInArrow(_cross(least, most), PAIRS)
-    pairs = met.where("side = 0").select("a", "b", "agree", "group_a", "group_b").unionByName(crossing)
-    pairs = pairs.groupBy("a", "b", "group_a", "group_b").agg(F.max("agree").alias("agree"))
-    if most:
-        pairs = top_k_per_group(pairs, ["group_a", "group_b"], [F.desc("agree"), F.asc("a"), F.asc("b")], most)
-    return keep(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"), "agree"), "candidates")
+    crossing = still_open.cogroup(edges.groupBy("side", "task")).applyInArrow(_cross(least, in_order), PAIRS)
+    pairs = met.where("side = 0").select("a", "b", "agree").unionByName(crossing).distinct()
+    ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
+    best = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], most)
+    return keep(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
 
 
 def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -389,20 +377,20 @@ def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> Da
         sets = source.join(ends.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
         return keep(_confirmed(pairs, keep(sets, "shingle-sets").dropDuplicates(["id"]), percent), "links")
 
-    pairs = _search(classes.withColumn("group", F.col("rep")), percent)
-    ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
-    nearest = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], BEST)
-    tried = keep(nearest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "tried")
-    links, more = confirmed(tried), 1
+    most = BEST
+    tried = _search(classes.withColumn("group", F.col("rep")), percent, most)
+    links = confirmed(tried)
+    # Without a single candidate in any order, a document has nothing to meet again.
+    classes = keep(classes.join(tried.select(F.col("a").alias("rep")).union(tried.select("b")).distinct(), "rep", "left_semi"), "with-candidates")
     while True:
-        groups = keep(connected_components(links, "a", "b"), "groups")
+        groups = keep(connected_components(links, "a", "b", shares=1), "groups")
         grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
-        pairs = _search(grouped, percent, BEST * more**2, NEIGHBOURS * more)
-        untried = keep(pairs.join(tried, ["a", "b"], "left_anti").select("a", "b"), "untried")
+        most = 2 * most
+        untried = keep(_search(grouped, percent, most).join(tried, ["a", "b"], "left_anti"), "untried")
         new = confirmed(untried)
         if new.isEmpty():
             return groups
-        links, tried, more = links.unionByName(new), tried.unionByName(untried), 2 * more
+        links, tried = links.unionByName(new), tried.unionByName(untried)
 
 
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 A word scores the share of its predecessors' occurrences that it follows, as counted in
 all other documents; a run of words found in no other document backs off to the run
 without its first word, and at last to the word's own frequency. Documents are dealt into
-chunks. Each chunk counts its distinct runs and asks for their totals over all chunks, so
-a run costs one entry for each chunk that holds it, however common it is.
+chunks. Each chunk explodes into its distinct runs with their counts. These rows are
+partitioned by the run's hash, summed to the count table there and joined to it in place;
+the totals of runs that other chunks hold too go back to each chunk. A run costs one row
+for each chunk that holds it, however common it is, and no task holds more than a chunk.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ from shelfwise.sources.storage import keep
 
 BACKOFF = 0.4
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK = 8 << 20
-#: Totals are summed in ranges of hashes: at least so many, and one for each so many bytes of text.
-RANGES, RANGE_BYTES = 1024, 16 << 20
+CHUNK = 4 << 20
+#: Bytes of text whose runs one partition of the count table holds.
+PARTITION = 16 << 20
+#: Rows that are handed to Spark at a time.
+ROWS = 1 << 17
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -76,18 +80,8 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    """Lowest bytes first, then all second ones, and so on: small counts compress well."""
-    return counts.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes()
-
-
-def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view("<i8").ravel()
-
-
-def _count(order: int, ranges: int):
-    """The distinct runs of each chunk, as steps between sorted hashes, and their counts: one row for each range of hashes."""
-    bounds = np.arange(1, ranges, dtype=np.uint64) * np.uint64((1 << 64) // ranges)
+def _explode(order: int):
+    """The distinct runs of each chunk with their counts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION)
@@ -95,34 +89,15 @@ def _count(order: int, ranges: int):
             for chunk, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
                 runs = np.sort(np.concatenate(_runs(texts.values, hasher, order)[0]))
                 first = _starts(runs)
-                n, runs = np.diff(first, append=len(runs)), runs[first]
-                cuts = [0, *np.searchsorted(runs, bounds).tolist(), len(runs)]
-                held = [(i, a, b) for i, (a, b) in enumerate(zip(cuts, cuts[1:])) if a < b]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([i for i, _, _ in held], pa.int32()), pa.array([chunk] * len(held), pa.int64()),
-                        pa.array([_pack(np.diff(runs[a:b], prepend=np.uint64(0))) for _, a, b in held], pa.binary()),
-                        pa.array([_pack(n[a:b]) for _, a, b in held], pa.binary()),
-                    ],
-                    ["range", "chunk", "runs", "n"],
-                )
+                n = np.diff(first, append=len(runs))
+                for i in range(0, len(first), ROWS):
+                    part = runs[first[i : i + ROWS]]
+                    columns = [part.view(np.int64), np.full(len(part), chunk), n[i : i + ROWS]]
+                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "chunk", "n"])
 
     return run
 
 
-def _total(asked: pa.Table) -> pa.Table:
-    """The counts of one range of hashes, each replaced by its sum over all chunks."""
-    runs = [np.cumsum(_unpack(r).view(np.uint64)) for r in asked.column("runs").to_pylist()]
-    n = np.concatenate([_unpack(c) for c in asked.column("n").to_pylist()])
-    every = np.concatenate(runs)
-    order = np.argsort(every)
-    first = _starts(every[order])
-    total = np.empty(len(every), np.int64)
-    total[order] = np.repeat(np.add.reduceat(n[order], first), np.diff(first, append=len(every)))
-    answers = [_pack(part) for part in np.split(total, np.cumsum([len(r) for r in runs])[:-1])]
-    return pa.table({"chunk": asked.column("chunk"), "range": asked.column("range"), "n": pa.array(answers, pa.binary())})
-
-
 def _score(order: int):
     """Words of each document, those scored by their own frequency, and the sum of all scores
     but for the corpus size that these are to be divided by."""
@@ -135,9 +110,11 @@ def _score(order: int):
         if len(every):
             by_run = np.argsort(every, kind="stable")  # runs of equal hash stay in the order of their texts
             first, own = _starts(every[by_run]), _starts(every[by_run], owner[by_run])
-            answers = totals.sort_by("range").column("n").to_pylist()
+            counts = np.diff(first, append=len(every))
+            known = counts.copy()  # a run without an answer stands in this chunk alone
+            known[np.searchsorted(every[by_run][first], totals["run"].to_numpy().view(np.uint64))] = totals["total"].to_numpy()
             total, others = np.empty(len(every), np.int64), np.empty(len(every), np.int64)
-            total[by_run] = np.repeat(np.concatenate([_unpack(a) for a in answers]), np.diff(first, append=len(every)))
+            total[by_run] = np.repeat(known, counts)
             n_own = np.diff(own, append=len(every))
             others[by_run] = total[by_run] - np.repeat(n_own, n_own)
             cuts = np.cumsum([len(h) for h in hashes])[:-1]
@@ -172,10 +149,13 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
         F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")
     )
     chunks = keep(source.mapInArrow(_deal, "chunk long, size long, ids array<long>, texts array<string>"), "chunks")
-    ranges = max(RANGES, (chunks.agg(F.sum("size")).first()[0] or 0) // RANGE_BYTES)
-    asked = chunks.select("chunk", "texts").mapInArrow(_count(order, ranges), "range int, chunk long, runs binary, n binary")
-    totals = asked.groupBy("range").applyInArrow(_total, "chunk long, range int, n binary")
-    scored = chunks.select("chunk", "ids", "texts").groupBy("chunk").cogroup(totals.groupBy("chunk")).applyInArrow(
+    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = max(partitions, (chunks.agg(F.sum("size")).first()[0] or 0) // PARTITION)
+    # Dealt by hash once: the sums and the join need no further exchange.
+    runs = chunks.select("chunk", "texts").mapInArrow(_explode(order), "run long, chunk long, n long").repartition(partitions, "run")
+    counts = runs.groupBy("run").agg(F.sum("n").alias("total"))
+    shared = runs.join(counts.hint("merge"), "run").where("total > n").select("chunk", "run", "total")
+    scored = chunks.select("chunk", "ids", "texts").groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
         _score(order), "id long, n_words long, n_alone long, score double"
     )
     scored = keep(scored, "scores")
