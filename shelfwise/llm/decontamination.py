@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.carried import carries_columns
 from shelfwise.llm.words import PUNCTUATION, WordHasher
 
 #: Documents of a shard, and benchmark words looked up in one pass over the documents.
@@ -148,6 +149,7 @@ def _matcher(items: _Items):
     return run
 
 
+@carries_columns
 def benchmark_matches(docs: DataFrame, items: DataFrame, columns: list[str], text: str = "text", item_id: str = "item_id",
                       item_text: str = "text", window: int = 10) -> DataFrame:
     """Find benchmark passages of at least ``window`` words in ``docs``.

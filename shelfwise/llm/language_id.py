@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shelfwise.llm.carried import carries_columns
 from shelfwise.llm.words import flat_text
 
 ORDER = 3
@@ -134,6 +135,7 @@ def learn_languages(labelled: DataFrame, doc_id: str = "doc_id", text: str = "te
     return LanguageModel.of(languages, language, table.column("gram").to_numpy(), table.column("n").to_numpy(), least)
 
 
+@carries_columns
 def identify_languages(docs: DataFrame, columns: list[str], model: LanguageModel, text: str = "text") -> DataFrame:
     """The given ``columns`` of every row, lang_pred and score.
 

@@ -14,6 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.carried import carry
 from shelfwise.llm.word_columns import blank_words
 
 FEATURES = 8192
@@ -75,7 +76,11 @@ def judge_quality(docs: DataFrame, ratios: list[float], text: str = "text", thre
     holds twice or more. kept is false for those and for a score below ``threshold``. A
     null or empty text has no words and fails.
     """
-    body = F.coalesce(F.col(text), F.lit(""))
+    return carry(docs, docs.columns, lambda rows, names: _judged(rows.select(*names, F.col(text).alias("text")), ratios, threshold).drop("text"))
+
+
+def _judged(docs: DataFrame, ratios: list[float], threshold: float) -> DataFrame:
+    body = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     # A literal array: constant, and read in place by every task.
     weights = F.from_json(F.lit("[" + ",".join(f"{r:.5f}" for r in ratios) + "]"), "array<double>")
@@ -89,7 +94,7 @@ def judge_quality(docs: DataFrame, ratios: list[float], text: str = "text", thre
         _let(_runs(pairs, 2), _repeated_words).alias("repeated"),
     )))
     return (
-        docs.withColumn("_words", blank_words(F.col(text)))
+        docs.withColumn("_words", blank_words(F.col("text")))
         .withColumns({
             "n_words": F.size("_words").cast("long"),
             "word_chars": F.length(F.array_join("_words", "")).cast("long"),

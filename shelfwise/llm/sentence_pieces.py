@@ -20,6 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.carried import carries_columns
 from shelfwise.llm.subwords import PieceEncoder, slices
 
 BLANK = "▁"
@@ -175,6 +176,7 @@ def _fields(df: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in df.dtypes)
 
 
+@carries_columns
 def encode(docs: DataFrame, columns: list[str], model: str, text: str = "text", end: bool = True) -> DataFrame:
     """The given ``columns`` of every row and ids, its text's token ids as array<int>.
 
@@ -186,6 +188,7 @@ def encode(docs: DataFrame, columns: list[str], model: str, text: str = "text",
     return docs.select(*columns, F.col(text).alias("_text")).mapInArrow(_encoder(model, end_id), f"{_fields(kept)}{', ' * bool(columns)}ids array<int>")
 
 
+@carries_columns
 def decode(encoded: DataFrame, columns: list[str], model: str, ids: str = "ids") -> DataFrame:
     """The given ``columns`` of every row, ids and decoded, their text. Null ids give an empty text."""
     rows = encoded.select(*columns, F.col(ids).alias("ids"))

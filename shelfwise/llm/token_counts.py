@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.carried import carries_columns
 from shelfwise.llm.subwords import slices
 from shelfwise.llm.token_files import piece_encoder
 
@@ -24,6 +25,7 @@ SUMS = ["documents", "tokens"]
 _STORE = "source string, lang string, tokenizer string, documents long, tokens long, batch string"
 
 
+@carries_columns
 def count_tokens(docs: DataFrame, columns: list[str], tokenizer: str, text: str = "text") -> DataFrame:
     """The given ``columns`` of every row, tokenizer (the file's name) and n_tokens of its
     whole text; 0 for a null or empty one. ``tokenizer`` is a tokenizers JSON file."""

@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfwise.llm.carried import carries_columns
+
 #: (verdict, host, path): a rule fits its host and all subdomains if the path starts with the rule's.
 RULES = [
     ("block", "net", "/"),
@@ -76,6 +78,7 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _PATH, 1), F.lit(""))
 
 
+@carries_columns
 def judge_urls(pages: DataFrame, columns: list[str], rules: Iterable[tuple[str, str, str]] = tuple(RULES),
                url: str = "url", default: str = "allow") -> DataFrame:
     """The given ``columns`` of every row and host, path, rule and verdict of its ``url``.
