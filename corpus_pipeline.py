@@ -7,8 +7,9 @@ keeps, with the same columns; the last one returns their ids and decoded texts.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.decontamination import benchmark_matches
@@ -19,37 +20,46 @@ from shelfwise.llm.sentence_pieces import decode, encode
 from shelfwise.sources.storage import keep
 
 
+def _kept(docs: DataFrame, judge: Callable[[DataFrame, list[str], str], DataFrame], condition: Column | str) -> DataFrame:
+    """The rows of ``docs`` whose judgement meets ``condition``, with their own columns whatever these are called."""
+    rows = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    judged = judge(rows, rows.columns, rows.columns[docs.columns.index("text")])
+    return judged.where(condition).select(rows.columns).toDF(*docs.columns)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop texts without a letter and those that fit no language better than all others together."""
-    judged = identify_languages(docs, docs.columns, learn_languages(docs))
-    return judged.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)).select(docs.columns)
+    model = learn_languages(docs.select("doc_id", "text", "lang"))
+    fits = (F.col("lang_pred") != UNKNOWN) & (F.col("score") >= 0.5)
+    return _kept(docs, lambda rows, columns, text: identify_languages(rows, columns, model, text), fits)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop short, repetitive and noisy texts."""
-    ratios = learn_quality(docs, trusted_documents(spark, data_dir))
-    return judge_quality(docs, ratios).where("kept").select(docs.columns)
+    ratios = learn_quality(docs.select("doc_id", "text"), trusted_documents(spark, data_dir))
+    return _kept(docs, lambda rows, columns, text: judge_quality(rows, ratios, text), "kept")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of near duplicates: that with the smallest id, and one of those that share it."""
     # Ids may repeat or be null, so each row gets a key of its own; it is stored, as it would differ when computed again.
-    keyed = keep(docs.withColumn("_row", F.monotonically_increasing_id()), "keyed-documents")
-    groups = near_duplicates(keyed, "_row").select("_row", "component_id")
-    order = F.struct(F.col("doc_id").isNull(), "doc_id", "_row")
-    first = keyed.select("_row", "doc_id").join(groups, "_row").groupBy("component_id").agg(F.min_by("_row", order).alias("_row"))
-    return keyed.join(first.select("_row"), "_row", "left_semi").select(docs.columns)
+    rows = docs.toDF(*[f"_{i}" for i in range(len(docs.columns))])
+    doc_id, text = (rows.columns[docs.columns.index(c)] for c in ("doc_id", "text"))
+    keyed = keep(rows.withColumn("row", F.monotonically_increasing_id()), "keyed-documents")
+    groups = near_duplicates(keyed, "row", text).select("row", "component_id")
+    order = F.struct(F.col(doc_id).isNull(), doc_id, "row")
+    first = keyed.select("row", doc_id).join(groups, "row").groupBy("component_id").agg(F.min_by("row", order).alias("row"))
+    return keyed.join(first.select("row"), "row", "left_semi").select(rows.columns).toDF(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of a benchmark item."""
     items = spark.read.parquet(f"{data_dir}/benchmark.parquet")
-    found = benchmark_matches(docs, items, docs.columns)
-    return found.where("n_hit = 0").select(docs.columns)
+    return _kept(docs, lambda rows, columns, text: benchmark_matches(rows, items, columns, text), "n_hit = 0")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document and the text they decode to."""
+    """Token ids of every document and the text they decode to, as ids and decoded; these replace columns of their names."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     columns = [c for c in docs.columns if c != "text"]
     return decode(encode(docs, columns, model), columns, model)
