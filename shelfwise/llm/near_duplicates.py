@@ -179,10 +179,17 @@ def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
     return zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])
 
 
-def _chosen(pairs: np.ndarray, most: int) -> np.ndarray:
-    """The pairs (a, b, agreement) that are among the ``most`` best ones of a or of b; the
-    smaller other id comes first among equals."""
-    both = np.unique(np.concatenate([pairs, pairs[:, [1, 0, 2]]]), axis=0)
+def _chosen(pairs: np.ndarray, groups: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` best pairs (a, b, agreement) of each document; the smaller other id comes first among equals.
+
+    ``pairs`` also has the groups of a and b, ``groups`` those of all rows at hand. One link joins
+    two groups whole, so each document of the smaller group chooses, but none of the larger one:
+    a lone document does not meet all members of a large group.
+    """
+    names, sizes = np.unique(groups, return_counts=True)
+    both = np.concatenate([pairs, pairs[:, [1, 0, 2, 4, 3]]])
+    own, other = (sizes[np.searchsorted(names, both[:, c])] for c in (3, 4))
+    both = np.unique(both[own <= other, :3], axis=0)
     both = both[np.lexsort([both[:, 1], -both[:, 2], both[:, 0]])]
     starts = np.flatnonzero(np.append(True, both[1:, 0] != both[:-1, 0])[: len(both)])
     both = both[np.arange(len(both)) - np.repeat(starts, np.diff(starts, append=len(both))) < most]
@@ -252,7 +259,7 @@ def _meet(least: int, most: int, reach: int):
         first = True
         for (keys, ids, groups), last in blocks(batches):
             a, b, agree = (np.concatenate(x) for x in zip(*_candidates(keys, groups, least, reach)))
-            yield rows(_chosen(np.stack([ids[a], ids[b], agree], axis=1), most))
+            yield rows(_chosen(np.stack([ids[a], ids[b], agree, groups[a], groups[b]], axis=1), groups, most))
             if first:
                 yield from border(keys, ids, groups, -1)
             if last:
@@ -291,15 +298,16 @@ def _cross(least: int, most: int):
     width = 1 + 2 * HEAD
 
     def run(rows: pa.Table, beyond: pa.Table) -> pa.Table:
-        found = [np.zeros((0, 3), np.int64)]
+        found, everyone = [np.zeros((0, 5), np.int64)], np.zeros(0, np.int64)
         if rows.num_rows and beyond.num_rows:
             (keys, ids, groups), others = _read(rows), _read(beyond)
+            everyone = np.concatenate([groups, others[2]])
             for key, other, group in zip(*others):
                 near = np.flatnonzero((groups != group) & (keys[:, :width] == key[:width]).all(axis=1))
                 agree = _agreement(keys[near], key[None])
                 near, agree = near[agree >= least], agree[agree >= least]
-                found.append(np.stack([ids[near], np.full(len(near), other), agree], axis=1))
-        return pa.table(_columns(_chosen(np.concatenate(found), most)), ["a", "b", "agree"])
+                found.append(np.stack([ids[near], np.full(len(near), other), agree, groups[near], np.full(len(near), group)], axis=1))
+        return pa.table(_columns(_chosen(np.concatenate(found), everyone, most)), ["a", "b", "agree"])
 
     return run
 
@@ -358,7 +366,7 @@ def _search(classes: DataFrame, percent: int, most: int) -> DataFrame:
     forest = classes.select("rep", "signature", "group").mapInArrow(_plant, "key binary, id long, group long")
     # Ranges of the whole key: a crowded region may span several tasks.
     forest = forest.repartitionByRange(partitions, "key").sortWithinPartitions("key")
-    in_order = max(1, most // BEST)  # of each document in each order
+    in_order = max(1, most // 4)  # of each document in each order
     met = keep(forest.mapInArrow(_meet(least, in_order, NEIGHBOURS), BORDER), "met")
     border = met.select(F.col("a").alias("id"), F.col("b").alias("group"), "agree", "side", "task", "key")
     edges = border.where("abs(side) = 2").groupBy(F.substring("key", 1, 1)).applyInArrow(_beyond(NEIGHBOURS), "id long, group long, side int, task int, key binary")
