@@ -39,8 +39,9 @@ from shelfwise.sources.writes import exists, is_file
 EVENT_COLUMNS = ["event_id", "loan_id", "member_id", "book_id", "kind", "event_time", "first_recorded_at", "branch"]
 LATE_DAYS = 3
 BEFORE_ALL = dt.date(1000, 1, 1)
-#: Width of a range of loan ids; choose it so that the loans of one range take a few hundred MB.
-IDS_PER_RANGE = 4_000_000_000
+#: Loans in a range of loan ids, a few hundred MB.
+LOANS_PER_RANGE = 4_000_000
+RANGES = "width long"
 
 EVENTS = """event_id long, loan_id long, member_id long, book_id long, kind string, event_time timestamp_ntz,
     first_recorded_at timestamp_ntz, branch string, valid boolean, part date"""
@@ -132,20 +133,31 @@ def quarantined_returns(spark: SparkSession, target: str) -> DataFrame:
     return returns.join(loans.select("part", "loan_id"), ["part", "loan_id"], "left_anti").select(*EVENT_COLUMNS)
 
 
+def _range_width(t: Tables, path: str, loans_per_range: int) -> int:
+    """Loan ids in a range: as stored for the target, or measured on the export and stored."""
+    if not exists(t.spark, os.path.join(path, "_SUCCESS")):
+        ids = t.loans.agg(F.min("loan_id").alias("first"), F.max("loan_id").alias("last"), F.count("*").alias("n"))
+        width = F.ceil((F.col("last") - F.col("first") + 1) * F.lit(loans_per_range) / F.greatest("n", F.lit(1)))
+        ids.select(F.coalesce(width, F.lit(1)).cast("bigint").alias("width")).write.mode("overwrite").parquet(path)
+    return _read(t.spark, path, RANGES).first().width
+
+
 @report
-def apply_loan_events(t: Tables, target: str | None = None, ids_per_range: int = IDS_PER_RANGE) -> DataFrame:
+def apply_loan_events(t: Tables, target: str | None = None, loans_per_range: int = LOANS_PER_RANGE) -> DataFrame:
     """Stream the feed into the loans table: open, close and renew loans exactly once.
 
     The first run writes the export's distinct loans to ``target``. Each batch then
     rewrites the ranges of loan ids that its events name, from the export and all
     events stored for those ranges. Loan ids grow with time, so these are mostly the
-    latest ranges. A ``target`` keeps the ``ids_per_range`` it began with. Returns of
-    unknown loans go to a quarantine, see ``quarantined_returns``.
+    latest ranges. A range is as wide as ``loans_per_range`` loans of the export take on
+    average; a ``target`` keeps the width it began with. Returns of unknown loans go to a
+    quarantine, see ``quarantined_returns``.
     """
     spark = t.spark
     target = target or fresh_dir(spark, "loans_applied")
     exported, loans, quarantine = (os.path.join(target, n) for n in ("loans_export", "loans", "return_quarantine"))
-    part = F.floor(F.col("loan_id") / ids_per_range).cast("bigint")
+    width = _range_width(t, os.path.join(target, "ranges"), loans_per_range)
+    part = F.floor(F.col("loan_id") / width).cast("bigint")
 
     if not exists(spark, os.path.join(target, "_checkpoint")):  # the stream begins once both are complete
         base = distinct_loans(t.loans.select("loan_id", "member_id", "book_id", "start_date", "end_date"))

@@ -107,3 +107,25 @@ def test_apply_survives_a_stop_at_any_write(spark, sf001, split_feed, scratch, m
     left[:] = [1000]
     assert bag(apply_loan_events(spark, split_feed, target=scratch).collect()) == want
     assert unknown and bag(quarantined_returns(spark, scratch).collect()) == unknown
+
+
+def test_a_batch_rewrites_only_the_ranges_it_names(spark, sf001, tmp_path, scratch):
+    """One return made up for the test: a single range of loan ids has new files afterwards."""
+    root = str(tmp_path)
+    for name in ["loans", "books", "members", "authors", "member_updates"]:
+        os.symlink(os.path.join(sf001, f"{name}.parquet"), os.path.join(root, f"{name}.parquet"))
+    events = spark.read.parquet(os.path.join(sf001, "loan_events.parquet"))
+    known = events.join(spark.read.parquet(os.path.join(sf001, "loans.parquet")), "loan_id", "left_semi").select(events.columns)
+    one = known.where(F.lower(F.trim("kind")) == "return").orderBy("event_id").limit(1)
+    feed = os.path.join(root, "loan_events.parquet")
+    one.coalesce(1).write.parquet(feed)
+
+    def files():
+        return {os.path.join(d, f) for d, _, names in os.walk(os.path.join(scratch, "loans")) for f in names if f.endswith(".parquet")}
+
+    apply_loan_events(spark, root, scratch, loans_per_range=3000)
+    before = files()
+    assert len({os.path.dirname(f) for f in before}) > 5
+    one.withColumn("event_id", F.col("event_id") + 10**12).coalesce(1).write.mode("append").parquet(feed)
+    apply_loan_events(spark, root, scratch, loans_per_range=3000)
+    assert len({os.path.dirname(f) for f in files() - before}) == 1
