@@ -29,6 +29,8 @@ CHUNK = 4 << 20
 PARTITION = 16 << 20
 #: Rows that are handed to Spark at a time.
 ROWS = 1 << 17
+#: Without nulls, so that Spark adds no filters and one exchange serves both the sums and the join.
+RUNS = "run long NOT NULL, chunk long NOT NULL, n long NOT NULL"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -152,8 +154,9 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(partitions, (chunks.agg(F.sum("size")).first()[0] or 0) // PARTITION)
     # Dealt by hash once: the sums and the join need no further exchange.
-    runs = chunks.select("chunk", "texts").mapInArrow(_explode(order), "run long, chunk long, n long").repartition(partitions, "run")
-    counts = runs.groupBy("run").agg(F.sum("n").alias("total"))
+    runs = chunks.select("chunk", "texts").mapInArrow(_explode(order), RUNS).repartition(partitions, "run")
+    counts = runs.groupBy("run").agg(F.sum("n").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
+    counts = counts.where("first < last").select("run", "total")  # others hold nothing that their chunk doesn't know
     shared = runs.join(counts.hint("merge"), "run").where("total > n").select("chunk", "run", "total")
     scored = chunks.select("chunk", "ids", "texts").groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
         _score(order), "id long, n_words long, n_alone long, score double"
