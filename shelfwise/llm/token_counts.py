@@ -59,8 +59,10 @@ def commit_changes(changes: DataFrame, path: str, batch: str) -> None:
     tokens = F.when(F.col("kind") == "revise", n - old).otherwise(sign * n)
     # Null keys stay columns of the files; only the batch is a folder.
     deltas = changes.groupBy(*KEYS).agg(F.sum(sign).cast("long").alias("documents"), F.sum(tokens).cast("long").alias("tokens"))
+    # A row that adds nothing: without any, a batch that has become empty would keep its old sums.
+    nothing = changes.sparkSession.range(1).select(*[F.lit(None).cast("string").alias(k) for k in KEYS], *[F.lit(0).cast("long").alias(c) for c in SUMS])
     (
-        deltas.withColumn("batch", F.lit(batch)).write.mode("overwrite")
+        deltas.unionByName(nothing).withColumn("batch", F.lit(batch)).write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(path)
     )
 

@@ -231,3 +231,5 @@ def test_token_totals_follow_changes_once(spark, scratch):
     for changes, batch in ((first, "1"), (later, "2"), (later, "2")):
         commit_changes(changes, f"{scratch}/totals", batch)
     assert [tuple(r) for r in token_totals(spark, f"{scratch}/totals").collect()] == [("a", "en", "t", 1, 9)]
+    commit_changes(later.limit(0), f"{scratch}/totals", "2")  # the batch turned out to be empty
+    assert {tuple(r) for r in token_totals(spark, f"{scratch}/totals").collect()} == {("a", "en", "t", 2, 12), (None, None, "t", 1, 1)}
