@@ -30,18 +30,19 @@ def test_date_range_reads_only_its_years(spark, sf001, scratch):
     write_loans_layout(loans, "loans_for_ranges", os.path.join(scratch, "ranges"))
     since, before = date(2024, 11, 15), date(2025, 1, 1)
     got = read_layout(spark, "loans_for_ranges", since, before)
-    assert {os.path.basename(os.path.dirname(f)) for f in got.inputFiles()} >= {"start_year=2024"}
+    assert {part for f in got.inputFiles() for part in f.split("/")} >= {"start_year=2024"}
     filters = plan(got).split("PartitionFilters: [")[1].split("]")[0]
     assert "start_year" in filters and ">= 2024" in filters and "<= 2024" in filters
     days = F.to_date("start_date")
     assert got.count() == loans.where((days >= since) & (days < before)).select("loan_id").distinct().count() > 0
 
 
-def test_layout_count_needs_no_exchange(spark, sf001, scratch):
+def test_layout_count_exchanges_only_busy_members(spark, sf001, scratch):
     df = loans_layout_roundtrip(Tables.load(spark, sf001), path=os.path.join(scratch, "layout"))
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     try:
-        assert "Exchange" not in plan(df)
+        others, busy = plan(df).split("Exchange ")  # a single one, below the counts of spread members
+        assert "FileScan" in others and "NOT spread" in others and "NOT spread" not in busy and "spread" in busy
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert df.count() > 0
