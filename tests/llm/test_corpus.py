@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.language_id import identify_languages, learn_languages
-from shelfwise.llm.licenses import find_licenses
+from shelfwise.llm.licenses import NOTICES, find_licenses
 from shelfwise.llm.near_duplicates import VALUES, _search, near_duplicates
 from shelfwise.llm.ngram_scores import score_documents
 from shelfwise.llm.quality import judge_quality, learn_quality
@@ -156,6 +156,29 @@ def test_licenses(docs, spark, none):
     assert find_licenses(none).count() == 0
 
 
+def test_licence_notices_must_stand_in_order(spark):
+    """Made-up texts around the words of notices."""
+    notice = dict(NOTICES)
+    bsd, gpl, lgpl = (notice[label].split() for label in ("bsd", "gpl", "lgpl"))
+    shuffled = random.Random(1).sample(bsd, len(bsd))
+    cases = {
+        "4 0 x by 4 x cc by x under cc x licensed under": [],
+        " ".join(bsd): [("bsd", 0, 20)],
+        " ".join(["so", *bsd[:8], "kindly", *bsd[8:15], "all", "of", *bsd[15:]]): [("bsd", 1, 24)],
+        " ".join([*bsd[:9], *bsd[10:]]): [("bsd", 0, 19)],
+        " ".join([*bsd[10:], *bsd[:10]]): [], " ".join(shuffled): [],
+        " ".join(bsd + bsd): [("bsd", 0, 20), ("bsd", 21, 41)],
+        " ".join(gpl): [("gpl", 0, 23)], " ".join(lgpl): [("lgpl", 0, 24)],
+        "licensed under cc by 4 0 licensed under cc by nc 4 0": [("cc-by", 0, 5), ("cc-by-nc", 6, 12)],
+        " ".join(random.Random(2).choices([*gpl, *bsd], k=50_000)): [],
+    }
+    docs = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    got = {i: [] for i in range(len(cases))}
+    for r in find_licenses(docs, phrases=[]).orderBy("doc_id", "first_word").collect():
+        got[r.doc_id].append((r.label, r.first_word, r.last_word))
+    assert list(got.values()) == list(cases.values())
+
+
 def test_quality_measures_and_verdict(spark, none):
     usual = [random.Random(i).choices(prose(3, 8), k=60) for i in range(60)]
     good, noisy = [" ".join(t) for t in usual[:40]], [" ".join(w + "##" for w in t) for t in usual[40:]]
