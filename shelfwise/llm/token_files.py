@@ -33,7 +33,8 @@ _WIDE, _SPACE = re.compile(r" (?:\s|$)"), re.compile(r" (?=\S)")
 #: A space as byte-level vocabularies write it, and pieces that are encoded as one text.
 SPACE, JOINED = "Ġ", 64
 
-SHARDS = "part int, shard int, n_tokens long, doc_ids array<long>, data binary"
+#: ``first`` is the number of ids in the earlier shards of the same part.
+SHARDS = "part int, first long, n_tokens long, doc_ids array<long>, data binary"
 
 
 class EliasFano:
@@ -63,17 +64,12 @@ class EliasFano:
         while seen + (count := int(self.high[byte]).bit_count()) <= i:
             seen, byte = seen + count, byte + 1
         bits = np.flatnonzero(np.unpackbits(self.high[byte : byte + 1], bitorder="little"))
-        return byte * 8 + int(bits[i - seen]) - i << self.low_bits | int(self._lows(i, i + 1)[0])
+        return byte * 8 + int(bits[i - seen]) - i << self.low_bits | self._low(i)
 
-    def values(self) -> np.ndarray:
-        """The whole sequence."""
-        ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))
-        return (ones - np.arange(self.size) << self.low_bits) | self._lows(0, self.size)
-
-    def _lows(self, a: int, b: int) -> np.ndarray:
-        first, last = a * self.low_bits, b * self.low_bits
-        bits = np.unpackbits(self.low[first // 8 : -(-last // 8)], bitorder="little")[first % 8 :][: last - first]
-        return bits.reshape(b - a, self.low_bits).astype(np.int64) @ (1 << np.arange(self.low_bits, dtype=np.int64))
+    def _low(self, i: int) -> int:
+        first, last = i * self.low_bits, (i + 1) * self.low_bits
+        bits = int.from_bytes(self.low[first // 8 : -(-last // 8)].tobytes(), "little") >> first % 8
+        return bits & (1 << self.low_bits) - 1
 
 
 def pack(ids: np.ndarray, offsets: np.ndarray) -> bytes:
@@ -149,14 +145,14 @@ def piece_encoder(tokenizer: str) -> PieceEncoder:
 def _writer(tokenizer: str, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        encoder, part, shard = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, first = piece_encoder(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             for a, texts in slices(batch.column(1)):
                 ids, offsets = encoder(texts, end_id)
-                columns = [[part], [shard], [len(ids)], [batch.column(0)[a : a + len(texts)].to_pylist()], [pack(ids, offsets)]]
-                kinds = [pa.int32(), pa.int32(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "shard", "n_tokens", "doc_ids", "data"])
-                shard += 1
+                columns = [[part], [first], [len(ids)], [batch.column(0)[a : a + len(texts)].to_pylist()], [pack(ids, offsets)]]
+                kinds = [pa.int32(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["part", "first", "n_tokens", "doc_ids", "data"])
+                first += len(ids)
 
     return run
 
@@ -165,12 +161,11 @@ def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start, docs, data in zip(*(c.to_pylist() for c in batch.columns)):
             shard = Shard(data)
-            ends = shard.ends.values()
-            starts = np.concatenate([[0], ends[:-1]]).astype(np.int64)
-            wide = shard.ids.astype("<u4").tobytes()
-            tokens = [wide[4 * a : 4 * b] for a, b in zip(starts.tolist(), ends.tolist())]
+            ids = [shard[i] for i in range(len(shard))]
+            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            tokens = [x.astype("<u4").tobytes() for x in ids]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(docs, pa.int64()), pa.array(start + starts), pa.array(ends - starts), pa.array(tokens, pa.binary())],
+                [pa.array(docs, pa.int64()), pa.array(start + np.cumsum(sizes) - sizes), pa.array(sizes), pa.array(tokens, pa.binary())],
                 ["doc_id", "start", "n_tokens", "tokens"],
             )
 
@@ -192,14 +187,11 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Every document of the files: doc_id, start (ids of all documents before it),
     n_tokens and tokens, its ids as little-endian unsigned 32-bit integers."""
     shards = spark.read.schema(SHARDS).parquet(path)
-    # Offsets by part, then within it: no window spans the shards of all parts.
+    # One row for each task that wrote: few enough to be sent to all readers, so no token is shuffled.
     parts = shards.groupBy("part").agg(F.sum("n_tokens").alias("n"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("part_start"))
-    within = Window.partitionBy("part").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
-    starts = shards.select("part", "shard", F.coalesce(F.sum("n_tokens").over(within), F.lit(0)).alias("shard_start"))
-    starts = starts.join(parts, "part").select("part", "shard", (F.col("part_start") + F.col("shard_start")).alias("first"))
-    return shards.join(starts, ["part", "shard"]).select("first", "doc_ids", "data").mapInArrow(
+    parts = parts.select("part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return shards.join(F.broadcast(parts), "part").select(F.col("before") + F.col("first"), "doc_ids", "data").mapInArrow(
         _reader, "doc_id long, start long, n_tokens long, tokens binary"
     )
 
