@@ -6,12 +6,15 @@ task reduces its rows to a small sketch before the shuffle.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfwise.functions.dates import year_month
 from shelfwise.plans.common import distinct_loans
 from shelfwise.plans.trends import loan_days
+from shelfwise.sources.storage import keep
 from shelfwise.sources.tables import Tables, report
 
 
@@ -27,6 +30,45 @@ def approx_monthly_borrowers(t: Tables, rsd: float = 0.01) -> DataFrame:
     )
 
 
+def daily_borrowers_sketches(loans: DataFrame, precision: int = 13) -> DataFrame:
+    """One HyperLogLog sketch of the borrowers of each day with loans, as day and borrowers.
+
+    A sketch has at most 2^``precision`` bytes, and the union of any sketches has a relative
+    standard error of about 1.04 / sqrt(2^``precision``), 1.2% by default.
+    """
+    known = loans.where(F.col("start_date").isNotNull() & F.col("member_id").isNotNull())
+    return known.groupBy(F.col("start_date").cast("date").alias("day")).agg(F.hll_sketch_agg("member_id", precision).alias("borrowers"))
+
+
+def borrowers_of_periods(sketches: DataFrame, periods: list[tuple[dt.date, dt.date]]) -> DataFrame:
+    """Estimated distinct borrowers of each different (first day, last day), both included, from daily sketches alone."""
+    asked = sketches.sparkSession.createDataFrame(periods, "first_day date, last_day date").distinct()
+    days = asked.where("first_day <= last_day").select("first_day", "last_day", F.explode(F.sequence("first_day", "last_day")).alias("day"))
+    # Sketches are few and small: one for each day of the calendar.
+    merged = days.join(F.broadcast(sketches), "day").groupBy("first_day", "last_day").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("borrowers")).alias("borrowers")
+    )
+    return asked.join(merged, ["first_day", "last_day"], "left").fillna(0, "borrowers")
+
+
+def _years_by_month(first: dt.date, last: dt.date) -> list[tuple[dt.date, dt.date]]:
+    """The twelve calendar months that end with each month from ``first`` to ``last``."""
+    months = [dt.date(m // 12, m % 12 + 1, 1) for m in range(first.year * 12 + first.month - 12, last.year * 12 + last.month + 1)]
+    return [(a, b - dt.timedelta(days=1)) for a, b in zip(months, months[12:])]
+
+
+@report
+def borrowers_of_any_period(t: Tables, periods: list[tuple[dt.date, dt.date]] | None = None) -> DataFrame:
+    """Estimated distinct borrowers of any ranges of days, which may overlap.
+
+    The loans are read once to store a sketch for each day; every period is answered from
+    these. By default the periods are the years that end with each month from December 2019
+    to January 2026.
+    """
+    periods = periods or _years_by_month(dt.date(2019, 12, 1), dt.date(2026, 1, 1))
+    return borrowers_of_periods(keep(daily_borrowers_sketches(t.loans), "daily-borrowers"), periods)
+
+
 @report
 def loan_duration_quantiles(t: Tables, accuracy: int = 10_000) -> DataFrame:
     """Per year: returned loans and approximate 50th, 90th and 99th percentile lengths.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfwise.functions.dates import seconds_between, year_month
+from shelfwise.functions.dates import as_date, day, seconds_between, ts, year_month
 from shelfwise.functions.numeric import pct, ratio
 from shelfwise.operators.segments import gap_stats, running_peak, sessions
 from shelfwise.operators.trend import period_change
@@ -37,6 +39,43 @@ SELECT days, loans, CAST(((20000 * loans + total) // (2 * total)) / 100.0 AS DOU
 """
 
 
+@report
+def return_time_curves(t: Tables, as_of: dt.date | str = "2026-02-01") -> DataFrame:
+    """Per member category, the share of loans still out after each number of days on which some came back.
+
+    Loans not returned by the end of ``as_of`` count as long as they have been watched
+    (Kaplan-Meier estimate), so recent loans don't make returns look slower or faster than
+    they are. Loans that end before they begin are left out.
+    """
+    as_of = as_date(as_of)
+    end = ts(as_of + dt.timedelta(days=1))
+    begun = t.loans.where((F.col("start_date") < end) & (F.col("end_date").isNull() | (F.col("end_date") >= F.col("start_date"))))
+    back = F.coalesce(F.col("end_date") < end, F.lit(False))
+    days = F.datediff(F.when(back, F.col("end_date").cast("date")).otherwise(day(as_of)), F.col("start_date").cast("date"))
+    # A member has a row for each length at most, so a busy one reaches the join as few rows.
+    lengths = distinct_loans(begun.select("loan_id", "member_id", "start_date", "end_date")).groupBy("member_id", days.alias("days")).agg(
+        F.count("*").alias("loans"), F.count_if(back).alias("returned")
+    )
+    lengths = with_category(lengths, t.members).groupBy("category", "days").agg(F.sum("loans").alias("loans"), F.sum("returned").alias("returned"))
+    # One row for each category and day of the loans' span is left.
+    longer = Window.partitionBy("category").orderBy(F.desc("days"))
+    so_far = Window.partitionBy("category").orderBy("days")
+    curve = lengths.withColumn("at_risk", F.sum("loans").over(longer)).where(F.col("returned") > 0)
+    return curve.select("category", "days", "at_risk", "returned", F.product(1 - F.col("returned") / F.col("at_risk")).over(so_far).alias("still_out"))
+
+
+RETURN_TIME_CURVES_SQL = """
+WITH l AS (SELECT DISTINCT loan_id, member_id, CAST(start_date AS DATE) AS first_day, CAST(end_date AS DATE) AS last_day FROM loans
+           WHERE CAST(start_date AS DATE) <= DATE '2026-02-01' AND (end_date IS NULL OR end_date >= start_date)),
+d AS (SELECT coalesce(m.category, 'unknown') AS category, coalesce(last_day <= DATE '2026-02-01', false) AS back,
+             CAST(date_diff('day', first_day, CASE WHEN last_day <= DATE '2026-02-01' THEN last_day ELSE DATE '2026-02-01' END) AS INTEGER) AS days
+      FROM l LEFT JOIN members m ON m.member_id = l.member_id),
+n AS (SELECT category, days, count(*) AS loans, count(*) FILTER (WHERE back) AS returned FROM d GROUP BY 1, 2),
+r AS (SELECT category, days, CAST(sum(loans) OVER (PARTITION BY category ORDER BY days DESC) AS BIGINT) AS at_risk, returned FROM n)
+SELECT *, product(1 - returned / at_risk) OVER (PARTITION BY category ORDER BY days) AS still_out FROM r WHERE returned > 0
+"""
+
+
 @report
 def loans_by_hour_weekday(t: Tables) -> DataFrame:
     """Loans per weekday (1 Sunday) and hour of checkout."""

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from shelfwise.plans import catalog, members, monthly, trends
+from shelfwise.plans import catalog, members, monthly, patterns, trends
 from tests.fixture import tables
 
 
@@ -126,3 +126,12 @@ def test_empty_inputs_still_give_twelve_months(spark):
     got = rows(monthly.monthly_report(t, 2025))
     assert len(got) == 12 and all(r[8] == 0 for r in got)
     assert rows(catalog.catalog_stats(t)) == [(0, 0, 0, None)]
+
+
+def test_return_time_curves_count_loans_still_out(t):
+    got = {(r.category, r.days): (r.at_risk, r.returned, round(r.still_out, 6)) for r in patterns.return_time_curves(t, as_of="2025-03-10").collect()}
+    assert got == {
+        # Five loans, of which one was out for six days at the time.
+        ("adult", 1): (5, 1, 0.8), ("adult", 7): (3, 1, 0.533333), ("adult", 10): (2, 1, 0.266667), ("adult", 14): (1, 1, 0.0),
+        ("senior", 0): (2, 1, 0.5),
+    }
