@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from shelfwise.functions.text import BLIND, caseless_nfc_key, squeeze_blanks, trim_white
 from shelfwise.operators.graph import connected_components
+from shelfwise.operators.similarity import near_texts
 from shelfwise.plans.common import distinct_loans
+from shelfwise.sources.storage import keep
 from shelfwise.sources.tables import Tables, report
 
 
@@ -68,6 +70,29 @@ FROM k LEFT JOIN n ON n.book_id = k.book_id GROUP BY title_key HAVING count(*) >
 """
 
 
+@report
+def title_near_matches(t: Tables, max_edits: int = 2) -> DataFrame:
+    """Pairs of title keys that differ by at most ``max_edits`` characters, probably typing errors.
+
+    Titles with different digits are different volumes and never match. Each pair comes with
+    the number of books under both keys and of authors that have books under both.
+    """
+    keyed = t.books.select(title_key(F.col("title")).alias("title"), "author_id").where(F.col("title").isNotNull())
+    authors = keep(keyed.groupBy("title", "author_id").agg(F.count("*").alias("books")), "title-authors")
+    titles = authors.groupBy("title").agg(F.sum("books").alias("books"))
+    digits = F.regexp_replace("title", "[^0-9]", "")
+    pairs = near_texts(titles.withColumn("digits", digits), "title", max_edits, same="digits")
+    pairs = pairs.withColumnsRenamed({"text_a": "title_a", "text_b": "title_b"})
+    of_a, of_b = (authors.select(F.col("title").alias(f"title_{x}"), "author_id") for x in "ab")
+    shared = pairs.join(of_a, "title_a").join(of_b, ["title_b", "author_id"]).groupBy("title_a", "title_b").agg(F.count("*").alias("shared_authors"))
+    for x in "ab":
+        pairs = pairs.join(titles.withColumnsRenamed({"title": f"title_{x}", "books": f"books_{x}"}), f"title_{x}")
+    return (
+        pairs.join(shared, ["title_a", "title_b"], "left").fillna(0, "shared_authors")
+        .select("title_a", "title_b", "edits", "books_a", "books_b", "shared_authors")
+    )
+
+
 @report
 def member_duplicate_clusters(t: Tables) -> DataFrame:
     """Members that are probably one person, grouped transitively.
