@@ -1,8 +1,8 @@
 """SentencePiece BPE encoding and decoding in numpy.
 
 All distinct words of a batch are merged at once: their symbols lie in one flat array,
-and in each round every word merges its leftmost pair of the best rank, until no word
-has a pair that the model knows. Ids are those of the sentencepiece library for BPE
+and in each round every word merges all its pairs of the best rank, leftmost first, until
+no word has a pair that the model knows. Ids are those of the sentencepiece library for BPE
 models with identity normalization, a leading blank and byte fallback.
 """
 
@@ -25,8 +25,6 @@ from shelfwise.llm.subwords import PieceEncoder, slices
 
 BLANK = "▁"
 _NO_PAIR = np.iinfo(np.int32).max
-#: Unbroken runs of more characters go to the library itself: rounds grow with a word's length.
-LONGEST = 400
 
 _WORD = re.compile(" ( *[^ ]*)")
 
@@ -70,13 +68,10 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Number of ids of each word and all ids; a blank is put before every word."""
         texts = [BLANK + w.replace(" ", BLANK) for w in words]
-        short = np.array([len(t) <= LONGEST for t in texts], bool)
-        long = [(i, self.library.encode(words[i])) for i in np.flatnonzero(~short)]
-        texts = [t for t, s in zip(texts, short) if s]
         joined = "".join(texts)
         unknown = sorted(set(joined).difference(self.id))
         number = self.id | {c: -k for k, c in enumerate(unknown, 1)}
-        word = np.repeat(np.flatnonzero(short), np.fromiter(map(len, texts), np.int64, len(texts)))
+        word = np.repeat(np.arange(len(texts)), np.fromiter(map(len, texts), np.int64, len(texts)))
         word, symbols = self._merge(np.fromiter(map(number.__getitem__, joined), np.int32, len(joined)), word)
         for k, c in enumerate(unknown, 1):  # spelled in bytes
             at = np.flatnonzero(symbols == -k)
@@ -84,8 +79,6 @@ class PieceModel:
             symbols[at] = spelled[0]
             symbols = np.insert(symbols, np.repeat(at + 1, len(spelled) - 1), spelled[1:] * len(at))
             word = np.insert(word, np.repeat(at + 1, len(spelled) - 1), np.repeat(word[at], len(spelled) - 1))
-        word = np.concatenate([word, *(np.full(len(ids), i) for i, ids in long)])
-        symbols = np.concatenate([symbols, *(np.array(ids, np.int32) for _, ids in long)])
         return np.bincount(word, minlength=len(words)), symbols[np.argsort(word, kind="stable")]
 
     def _merge(self, symbols: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -101,7 +94,7 @@ class PieceModel:
             over = best == _NO_PAIR
             finished.append((word[over], symbols[over]))
             at = np.flatnonzero((rank == best) & ~over)
-            at = at[np.diff(word[at], prepend=-1) != 0]  # the leftmost of each word
+            at = self._together(at, symbols, word, made, best)
             symbols[at] = made[at]
             keep = ~over
             keep[at + 1] = False
@@ -117,6 +110,26 @@ class PieceModel:
             rank[changed], made[changed] = self.find(symbols[changed], symbols[changed + 1])
         return tuple(np.concatenate(x) for x in zip(*finished))
 
+    def _together(self, at: np.ndarray, symbols: np.ndarray, word: np.ndarray, made: np.ndarray, best: np.ndarray) -> np.ndarray:
+        """Those of the best pairs, which begin at ``at``, that can be merged in one round with
+        the same result as one after the other from the left."""
+        first = np.diff(word[at], prepend=-1) != 0
+        if first.all():
+            return at
+        # Of pairs that overlap, as in "aaaa", every other one is merged.
+        n = np.arange(len(at))
+        run = np.maximum.accumulate(np.where(np.diff(at, prepend=-2) != 1, n, 0))
+        free = (n - run) % 2 == 0
+        at, first = at[free], first[free]
+        # A merge may make a pair that comes before the others; such words merge their leftmost pair alone.
+        left, right = np.maximum(at - 1, 0), np.minimum(at + 2, len(word) - 1)
+        before = symbols[left]
+        touching = np.flatnonzero(np.diff(at) == 2) + 1
+        before[touching] = made[at[touching - 1]]
+        sooner = (self.find(before, made[at])[0] <= best[at]) & (word[left] == word[at]) & (left < at)
+        sooner |= (self.find(made[at], symbols[right])[0] <= best[at]) & (word[right] == word[at]) & (right == at + 2)
+        return at[first | ~np.isin(word[at], word[at[sooner]])]
+
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The text of each run of ids, without the blank that encoding put first."""
         sizes = self.text_sizes[ids]

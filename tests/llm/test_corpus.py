@@ -18,7 +18,7 @@ from shelfwise.llm.licenses import NOTICES, find_licenses
 from shelfwise.llm.near_duplicates import VALUES, _search, near_duplicates
 from shelfwise.llm.ngram_scores import score_documents
 from shelfwise.llm.quality import judge_quality, learn_quality
-from shelfwise.llm.sentence_pieces import decode, encode
+from shelfwise.llm.sentence_pieces import PieceModel, decode, encode
 from shelfwise.llm.token_counts import commit_changes, token_totals
 from shelfwise.llm.token_files import EliasFano, read_token_files, write_token_files
 from shelfwise.llm.url_filters import judge_urls
@@ -128,6 +128,15 @@ def test_pieces_equal_the_library(docs, texts):
         assert (got[i].ids, got[i].decoded) == (want, library.decode(want))
 
 
+@pytest.mark.parametrize("alphabet", [["a"], ["=", "=-"], list("ab"), list("etaoinshr"), ["the", "in", "ing", "er", "e", "00", "1", "é", "漢"]])
+def test_unbroken_runs_equal_the_library(alphabet):
+    """Made-up runs without a blank, in which the same pair stands many times and may overlap."""
+    model, r = PieceModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")), random.Random(8)
+    words = ["".join(r.choices(alphabet, k=k)) for k in [*range(1, 60), 400, 401, 5000]]
+    sizes, ids = model.encode_words(words)
+    assert [part.tolist() for part in np.split(ids, np.cumsum(sizes)[:-1])] == [model.library.encode(w) for w in words]
+
+
 def test_token_files_give_back_every_document(spark, docs, texts, scratch):
     from tokenizers import Tokenizer
 
