@@ -81,7 +81,7 @@ def title_near_matches(t: Tables, max_edits: int = 2) -> DataFrame:
     authors = keep(keyed.groupBy("title", "author_id").agg(F.count("*").alias("books")), "title-authors")
     titles = authors.groupBy("title").agg(F.sum("books").alias("books"))
     digits = F.regexp_replace("title", "[^0-9]", "")
-    pairs = near_texts(titles.withColumn("digits", digits), "title", max_edits, same="digits")
+    pairs = keep(near_texts(titles.withColumn("digits", digits), "title", max_edits, same="digits"), "near-titles")
     pairs = pairs.withColumnsRenamed({"text_a": "title_a", "text_b": "title_b"})
     of_a, of_b = (authors.select(F.col("title").alias(f"title_{x}"), "author_id") for x in "ab")
     shared = pairs.join(of_a, "title_a").join(of_b, ["title_b", "author_id"]).groupBy("title_a", "title_b").agg(F.count("*").alias("shared_authors"))
