@@ -35,28 +35,20 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each chunk, with the ids and texts of its documents."""
-    chunk = TaskContext.get().partitionId() << 32
-    ids, texts, size = [], [], 0
-
-    def row() -> pa.RecordBatch:
-        lists = [pa.ListArray.from_arrays([0, sum(map(len, parts))], pa.concat_arrays(parts)) for parts in (ids, texts)]
-        return pa.RecordBatch.from_arrays([pa.array([chunk]), pa.array([size]), *lists], ["chunk", "size", "ids", "texts"])
-
+    """Put the number of its chunk before each document; the documents of a chunk follow one another."""
+    chunk, size = TaskContext.get().partitionId() << 32, 0
     for batch in batches:
         ends, a = np.cumsum(batch.column(2).to_numpy()), 0
+        chunks = np.empty(batch.num_rows, np.int64)
         while a < batch.num_rows:
             before = int(ends[a - 1]) if a else 0
             b = max(a + 1, int(np.searchsorted(ends, before + CHUNK - size, side="right")))
-            ids.append(batch.column(0)[a:b])
-            texts.append(batch.column(1)[a:b])
+            chunks[a:b] = chunk
             size += int(ends[b - 1]) - before
             a = b
             if a < batch.num_rows or size >= CHUNK:
-                yield row()
-                chunk, ids, texts, size = chunk + 1, [], [], 0
-    if ids:
-        yield row()
+                chunk, size = chunk + 1, 0
+        yield pa.RecordBatch.from_arrays([pa.array(chunks), *batch.columns], ["chunk", "id", "text", "size"])
 
 
 def _runs(texts: pa.Array, hasher: WordHasher, order: int) -> tuple[list[np.ndarray], list[np.ndarray], np.ndarray]:
@@ -82,20 +74,35 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
+def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
+    """The texts of each chunk, from rows of chunk and text."""
+    last, texts = None, []
+    for batch in batches:
+        chunks = batch.column(0).to_numpy()
+        first = _starts(chunks)
+        for a, n in zip(first.tolist(), np.diff(first, append=len(chunks)).tolist()):
+            if texts and chunks[a] != last:
+                yield last, pa.concat_arrays(texts)
+                texts = []
+            last = int(chunks[a])
+            texts.append(batch.column(1)[a : a + n])
+    if texts:
+        yield last, pa.concat_arrays(texts)
+
+
 def _explode(order: int):
-    """The distinct runs of each chunk with their counts."""
+    """The distinct runs of each chunk with their counts; of a chunk read by two tasks, those of both parts."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(PUNCTUATION)
-        for batch in batches:
-            for chunk, texts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                runs = np.sort(np.concatenate(_runs(texts.values, hasher, order)[0]))
-                first = _starts(runs)
-                n = np.diff(first, append=len(runs))
-                for i in range(0, len(first), ROWS):
-                    part = runs[first[i : i + ROWS]]
-                    columns = [part.view(np.int64), np.full(len(part), chunk), n[i : i + ROWS]]
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "chunk", "n"])
+        for chunk, texts in _by_chunk(batches):
+            runs = np.sort(np.concatenate(_runs(texts, hasher, order)[0]))
+            first = _starts(runs)
+            n = np.diff(first, append=len(runs))
+            for i in range(0, len(first), ROWS):
+                part = runs[first[i : i + ROWS]]
+                columns = [part.view(np.int64), np.full(len(part), chunk), n[i : i + ROWS]]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "chunk", "n"])
 
     return run
 
@@ -105,7 +112,7 @@ def _score(order: int):
     but for the corpus size that these are to be divided by."""
 
     def run(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        ids, texts = (pa.concat_arrays(chunk.column(c).chunks).flatten() for c in ("ids", "texts"))
+        ids, texts = (pa.concat_arrays(chunk.column(c).chunks) for c in ("id", "text"))
         hashes, ends, text = _runs(texts, WordHasher(PUNCTUATION), order)
         every, owner = np.concatenate(hashes), np.concatenate([text[e] for e in ends])
         score, alone = np.zeros(len(text)), np.ones(len(text), bool)
@@ -150,15 +157,16 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     source = docs.where(F.col(doc_id).isNotNull()).select(
         F.col(doc_id).cast("long").alias("id"), F.col(text).alias("text"), F.coalesce(F.octet_length(text), F.lit(0)).cast("long").alias("size")
     )
-    chunks = keep(source.mapInArrow(_deal, "chunk long, size long, ids array<long>, texts array<string>"), "chunks")
+    # Stored by document: Spark's writers and readers hold many rows at a time, so a row must not be a whole chunk.
+    chunks = keep(source.mapInArrow(_deal, "chunk long, id long, text string, size long"), "chunks")
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     partitions = max(partitions, (chunks.agg(F.sum("size")).first()[0] or 0) // PARTITION)
     # Dealt by hash once: the sums and the join need no further exchange.
-    runs = chunks.select("chunk", "texts").mapInArrow(_explode(order), RUNS).repartition(partitions, "run")
+    runs = chunks.select("chunk", "text").mapInArrow(_explode(order), RUNS).repartition(partitions, "run")
     counts = runs.groupBy("run").agg(F.sum("n").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
     counts = counts.where("first < last").select("run", "total")  # others hold nothing that their chunk doesn't know
     shared = runs.join(counts.hint("merge"), "run").where("total > n").select("chunk", "run", "total")
-    scored = chunks.select("chunk", "ids", "texts").groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
+    scored = chunks.select("chunk", "id", "text").groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
         _score(order), "id long, n_words long, n_alone long, score double"
     )
     scored = keep(scored, "scores")

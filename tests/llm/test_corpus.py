@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfwise.llm import ngram_scores
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.language_id import identify_languages, learn_languages
 from shelfwise.llm.licenses import NOTICES, find_licenses
@@ -265,3 +266,11 @@ def test_token_totals_follow_changes_once(spark, scratch):
     assert [tuple(r) for r in token_totals(spark, f"{scratch}/totals").collect()] == [("a", "en", "t", 1, 9)]
     commit_changes(later.limit(0), f"{scratch}/totals", "2")  # the batch turned out to be empty
     assert {tuple(r) for r in token_totals(spark, f"{scratch}/totals").collect()} == {("a", "en", "t", 2, 12), (None, None, "t", 1, 1)}
+
+
+def test_scores_store_no_row_larger_than_a_document(spark, monkeypatch):
+    stored, keep = {}, ngram_scores.keep
+    monkeypatch.setattr(ngram_scores, "keep", lambda df, name: stored.setdefault(name, keep(df, name)))
+    texts = [" ".join(prose(i, 20)) for i in range(50)]
+    assert score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 50
+    assert sorted(r.text for r in stored["chunks"].collect()) == sorted(texts)
