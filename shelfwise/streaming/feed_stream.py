@@ -1,12 +1,13 @@
 """Structured Streaming jobs over the loan event feed.
 
-The feed is read as a file stream with the declared schema and each micro-batch
-is handled in ``foreachBatch``. A batch first stores its rows as they came, then
-recomputes the parts of the result that they belong to from everything stored for
-those parts. Copies of an event may therefore arrive in any order and in any batch,
-and a batch replayed after a stop replaces what it wrote before. Parts are days of
-the event or ranges of loan ids, so a batch reads and rewrites only its own. Stream
-progress lives in a checkpoint folder under the job's target.
+The feed is read as a file stream with the declared schema. Each micro-batch stores
+its rows as they came; once a run has caught up with the feed, it recomputes the parts
+of the result that the new rows belong to from everything stored for those parts.
+Copies of an event may therefore arrive in any order and in any batch, and a batch
+replayed after a stop replaces what it wrote before. Parts are days of the event or
+ranges of loan ids. A run rewrites each part at most once, however many batches name it,
+and one that was stopped leaves its parts to the next. Stream progress lives in a
+checkpoint folder under the job's target.
 
 Tables under a target folder:
 
@@ -15,17 +16,18 @@ Tables under a target folder:
   return or renew; the rest is the quarantine.
 - ``loans``: the loans after the feed; ``loans_export`` keeps those of the export.
 - ``return_quarantine``: returns of loans unknown when they arrived.
-- ``final_counts``: checkouts per branch of the days that are final; ``progress``
-  has the latest arrival up to each batch.
+- ``final_counts``: checkouts per branch of the days that are final.
+- ``progress``: the last batch of each completed run and the latest arrival up to it.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import math
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
 
@@ -42,6 +44,8 @@ BEFORE_ALL = dt.date(1000, 1, 1)
 #: Loans in a range of loan ids, a few hundred MB.
 LOANS_PER_RANGE = 4_000_000
 RANGES = "width long"
+#: A run takes the files of the feed in about so many batches.
+BATCHES = 8
 
 EVENTS = """event_id long, loan_id long, member_id long, book_id long, kind string, event_time timestamp_ntz,
     first_recorded_at timestamp_ntz, branch string, valid boolean, part date"""
@@ -84,26 +88,49 @@ def _arrivals(spark: SparkSession, target: str, kind: DataType) -> DataFrame:
     return _read(spark, os.path.join(target, "arrivals"), schema)
 
 
-def _store(batch: DataFrame, target: str, batch_id: int, part: Column, kind: DataType) -> Column:
-    """Store the rows of ``batch`` and return the condition that selects the parts they belong to."""
-    rows = batch.withColumns({"part": part, "batch_id": F.lit(batch_id).cast("bigint")})
-    _write(rows, os.path.join(target, "arrivals"), "part", "batch_id")
-    stored = _arrivals(batch.sparkSession, target, kind).where(F.col("batch_id") == batch_id)
-    parts = [r.part for r in stored.select("part").distinct().collect()]
+def _among(rows: DataFrame) -> Column:
+    """The condition that selects the parts ``rows`` belong to."""
+    parts = [r.part for r in rows.select("part").distinct().collect()]
     among = F.col("part").isin([p for p in parts if p is not None])
     return among | F.col("part").isNull() if None in parts else among
 
 
-def _run(t: Tables, handler: Callable[[DataFrame, int], None], target: str) -> None:
+def _run(t: Tables, target: str, part: Column, kind: DataType, merge: Callable[[DataFrame, DataFrame, Row, Row], None]) -> Row:
+    """Store what the feed has delivered since the last run, then call ``merge`` once; return the progress.
+
+    ``merge`` gets all arrivals, the new ones among them, and the progress before and after
+    them; the fields of the first are null in the first run. A stop before its end makes the
+    next run repeat it.
+    """
+    spark, path = t.spark, os.path.join(target, "progress")
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.withColumns({"part": part, "batch_id": F.lit(batch_id).cast("bigint")})
+        _write(rows, os.path.join(target, "arrivals"), "part", "batch_id")
+
+    feed = t.table_path("loan_events")
+    files = len(spark.read.schema(LOAN_EVENTS).parquet(feed).inputFiles())
     query = (
-        event_stream(t.spark, t.table_path("loan_events"))
-        .writeStream.foreachBatch(handler)
+        event_stream(spark, feed, max(1, math.ceil(files / BATCHES)))
+        .writeStream.foreachBatch(store)
         .option("checkpointLocation", os.path.join(target, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
 
+    before = _read(spark, path, PROGRESS).agg(F.max("latest").alias("latest"), F.max("batch_id").alias("batch_id")).first()
+    arrivals = _arrivals(spark, target, kind)
+    new = arrivals if before.batch_id is None else arrivals.where(F.col("batch_id") > before.batch_id)
+    latest, batch_id = new.agg(F.max("recorded_at"), F.max("batch_id")).first()
+    if batch_id is None and before.batch_id is not None:
+        return before
+    now = Row(latest=max(filter(None, (before.latest, latest)), default=None), batch_id=batch_id)
+    merge(arrivals, new, before, now)
+    if batch_id is not None:
+        _write(spark.createDataFrame([now], PROGRESS), path, "batch_id")
+    return now
+
 
 @report
 def dedupe_loan_events(t: Tables, target: str | None = None) -> DataFrame:
@@ -116,13 +143,12 @@ def dedupe_loan_events(t: Tables, target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "loan_events")
     path = os.path.join(target, "events")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _store(batch, target, batch_id, F.to_date("event_time"), DateType())
-        once = distinct_events(_arrivals(spark, target, DateType()).where(touched)).select(*EVENT_COLUMNS)
+    def merge(arrivals: DataFrame, new: DataFrame, before: Row, now: Row) -> None:
+        once = distinct_events(arrivals.where(_among(new))).select(*EVENT_COLUMNS)
         valid = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
         _write(once.withColumns({"valid": valid, "part": F.to_date("event_time")}), path, "part")
 
-    _run(t, handle, target)
+    _run(t, target, F.to_date("event_time"), DateType(), merge)
     return _read(spark, path, EVENTS).where("valid").select(*EVENT_COLUMNS)
 
 
@@ -137,7 +163,7 @@ def _range_width(t: Tables, path: str, loans_per_range: int) -> int:
     """Loan ids in a range: as stored for the target, or measured on the export and stored."""
     if not exists(t.spark, os.path.join(path, "_SUCCESS")):
         ids = t.loans.agg(F.min("loan_id").alias("first"), F.max("loan_id").alias("last"), F.count("*").alias("n"))
-        width = F.ceil((F.col("last") - F.col("first") + 1) * F.lit(loans_per_range) / F.greatest("n", F.lit(1)))
+        width = F.ceil((F.col("last") - F.col("first") + 1) / F.greatest("n", F.lit(1)) * F.lit(loans_per_range))
         ids.select(F.coalesce(width, F.lit(1)).cast("bigint").alias("width")).write.mode("overwrite").parquet(path)
     return _read(t.spark, path, RANGES).first().width
 
@@ -146,10 +172,10 @@ def _range_width(t: Tables, path: str, loans_per_range: int) -> int:
 def apply_loan_events(t: Tables, target: str | None = None, loans_per_range: int = LOANS_PER_RANGE) -> DataFrame:
     """Stream the feed into the loans table: open, close and renew loans exactly once.
 
-    The first run writes the export's distinct loans to ``target``. Each batch then
-    rewrites the ranges of loan ids that its events name, from the export and all
-    events stored for those ranges. Loan ids grow with time, so these are mostly the
-    latest ranges. A range is as wide as ``loans_per_range`` loans of the export take on
+    The first run writes the export's distinct loans to ``target`` and applies the feed to
+    all of them. Later runs rewrite the ranges of loan ids that new events name, from the
+    export and all events stored for those ranges. Loan ids grow with time, so these are
+    mostly the latest ranges. A range is as wide as ``loans_per_range`` loans of the export take on
     average; a ``target`` keeps the width it began with. Returns of unknown loans go to a
     quarantine, see ``quarantined_returns``.
     """
@@ -159,20 +185,19 @@ def apply_loan_events(t: Tables, target: str | None = None, loans_per_range: int
     width = _range_width(t, os.path.join(target, "ranges"), loans_per_range)
     part = F.floor(F.col("loan_id") / width).cast("bigint")
 
-    if not exists(spark, os.path.join(target, "_checkpoint")):  # the stream begins once both are complete
+    if not exists(spark, os.path.join(target, "_checkpoint")):  # the stream begins once the export is complete
         base = distinct_loans(t.loans.select("loan_id", "member_id", "book_id", "start_date", "end_date"))
         state = base.withColumns({"renewals": F.lit(0).cast("bigint"), "from_feed": F.lit(False), "part": part})
         _write(state, exported, "part")
-        _write(_read(spark, exported, LOANS), loans, "part")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = _store(batch, target, batch_id, part, LongType())
-        events = distinct_events(_arrivals(spark, target, LongType()).where(touched))
+    def merge(arrivals: DataFrame, new: DataFrame, before: Row, now: Row) -> None:
+        touched = F.lit(True) if before.batch_id is None else _among(new)
+        events = distinct_events(arrivals.where(touched))
         applied, unknown = apply_events(_read(spark, exported, LOANS).where(touched), events)
         _write(applied.withColumn("part", part), loans, "part")
         _write(unknown.select(*EVENT_COLUMNS).withColumn("part", part), quarantine, "part")
 
-    _run(t, handle, target)
+    _run(t, target, part, LongType(), merge)
     return _read(spark, loans, LOANS).select(*LOAN_STATE)
 
 
@@ -187,33 +212,23 @@ def counted_checkouts(arrivals: DataFrame, late_days: int = LATE_DAYS) -> DataFr
     return events.groupBy("branch", F.to_date("event_time").alias("day")).agg(F.count("*").alias("checkouts"))
 
 
-def _last_final_day(spark: SparkSession, target: str, batch_id: int | None, late_days: int) -> dt.date:
-    """The last day that no event in time can still reach after ``batch_id``, or after all batches."""
-    progress = _read(spark, os.path.join(target, "progress"), PROGRESS)
-    if batch_id is not None:
-        progress = progress.where(F.col("batch_id") == batch_id)
-    latest = progress.agg(F.max("latest")).first()[0]
-    return latest.date() - dt.timedelta(days=late_days + 1) if latest else BEFORE_ALL
+def _last_final_day(progress: Row, late_days: int) -> dt.date:
+    """The last day that no event in time can still reach."""
+    return progress.latest.date() - dt.timedelta(days=late_days + 1) if progress.latest else BEFORE_ALL
 
 
 def _count_checkouts(t: Tables, target: str, late_days: int) -> DataFrame:
     spark = t.spark
-    final, progress = os.path.join(target, "final_counts"), os.path.join(target, "progress")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        _store(batch, target, batch_id, F.to_date("event_time"), DateType())
-        earlier = _read(spark, progress, PROGRESS).where(F.col("batch_id") == batch_id - 1).select("latest")
-        latest = batch.select(F.col("recorded_at").alias("latest")).unionByName(earlier).agg(F.max("latest").alias("latest"))
-        _write(latest.withColumn("batch_id", F.lit(batch_id).cast("bigint")), progress, "batch_id")
-        before, now = (_last_final_day(spark, target, b, late_days) for b in (batch_id - 1, batch_id))
+    final = os.path.join(target, "final_counts")
+
+    def merge(arrivals: DataFrame, new: DataFrame, before: Row, now: Row) -> None:
+        was, last = _last_final_day(before, late_days), _last_final_day(now, late_days)
         # In a feed out of order, a day already final may still get events that were in time.
-        in_time = batch.where(F.col("recorded_at") < _deadline(late_days)).select(F.to_date("event_time").alias("day"))
-        again = [r.day for r in in_time.where(F.col("day") <= F.lit(before)).distinct().collect()]
-        due = (F.col("part") <= F.lit(now)) & ((F.col("part") > F.lit(before)) | F.col("part").isin(again))
-        _write(counted_checkouts(_arrivals(spark, target, DateType()).where(due), late_days), final, "day")
+        in_time = new.where((F.col("recorded_at") < _deadline(late_days)) & (F.col("part") <= F.lit(was)))
+        due = (F.col("part") <= F.lit(last)) & ((F.col("part") > F.lit(was)) | _among(in_time))
+        _write(counted_checkouts(arrivals.where(due), late_days), final, "day")
 
-    _run(t, handle, target)
-    still_open = F.col("part") > F.lit(_last_final_day(spark, target, None, late_days))
+    still_open = F.col("part") > F.lit(_last_final_day(_run(t, target, F.to_date("event_time"), DateType(), merge), late_days))
     running = counted_checkouts(_arrivals(spark, target, DateType()).where(still_open), late_days)
     return _read(spark, final, COUNTS).select("branch", "day", "checkouts").unionByName(running)
 

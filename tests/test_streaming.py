@@ -129,3 +129,16 @@ def test_a_batch_rewrites_only_the_ranges_it_names(spark, sf001, tmp_path, scrat
     one.withColumn("event_id", F.col("event_id") + 10**12).coalesce(1).write.mode("append").parquet(feed)
     apply_loan_events(spark, root, scratch, loans_per_range=3000)
     assert len({os.path.dirname(f) for f in files() - before}) == 1
+
+
+@pytest.mark.parametrize("job,table", [(apply_loan_events, "loans")])
+def test_a_run_merges_once_however_many_batches_it_takes(spark, split_feed, scratch, monkeypatch, job, table):
+    written, write = [], feed_stream._write
+    monkeypatch.setattr(feed_stream, "_write", lambda df, path, *parts: (written.append(os.path.basename(path)), write(df, path, *parts)))
+    job(spark, split_feed, target=scratch)
+    assert written.count("arrivals") == 5 and written.count(table) == 1
+
+
+def test_loan_ids_may_lie_far_apart(spark, scratch):
+    loans = spark.createDataFrame([(i * 10**13,) for i in range(10)], "loan_id long")
+    assert feed_stream._range_width(Tables.of(spark, loans=loans), f"{scratch}/ranges", 4) == 36 * 10**12 + 1
