@@ -132,7 +132,7 @@ def test_a_batch_rewrites_only_the_ranges_it_names(spark, sf001, tmp_path, scrat
     assert len({os.path.dirname(f) for f in files() - before}) == 1
 
 
-@pytest.mark.parametrize("job,table", [(apply_loan_events, "loans"), (dedupe_loan_events, "events"), (sliding_week_checkouts, "final_counts")])
+@pytest.mark.parametrize("job,table", [(apply_loan_events, "loans"), (dedupe_loan_events, "events"), (sliding_week_checkouts, "final_counts"), (checkout_counts_stream, "final_counts")])
 def test_a_run_merges_once_however_many_batches_it_takes(spark, split_feed, scratch, monkeypatch, job, table):
     written, write = [], feed_stream._write
     monkeypatch.setattr(feed_stream, "_write", lambda df, path, *parts: (written.append(os.path.basename(path)), write(df, path, *parts)))
