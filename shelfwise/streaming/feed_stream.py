@@ -4,19 +4,24 @@ The feed is read as a file stream with the declared schema. Each micro-batch sto
 its rows as they came; once a run has caught up with the feed, it recomputes the parts
 of the result that the new rows belong to from everything stored for those parts.
 Copies of an event may therefore arrive in any order and in any batch, and a batch
-replayed after a stop replaces what it wrote before. Parts are days of the event or
-ranges of loan ids. A run rewrites each part at most once, however many batches name it,
+replayed after a stop replaces what it wrote before. Parts are months or days of the event
+or ranges of loan ids. A run rewrites each part at most once, however many batches name it,
 and one that was stopped leaves its parts to the next. Stream progress lives in a
 checkpoint folder under the job's target.
 
+No folder is made for each day, so the number of folders and files follows the runs and
+months and stays small in a feed of many years. Arrivals come in the order of time, so a
+file of them covers few parts, and Parquet's statistics let a run skip the others.
+
 Tables under a target folder:
 
-- ``arrivals``: the rows of the feed by ``part`` and ``batch_id``, re-sent copies included.
-- ``events``: each event once, with ``valid`` telling whether its kind is checkout,
+- ``arrivals``: the rows of the feed by ``batch_id``, re-sent copies included, with their ``part``.
+- ``events``: each event once by month, with ``valid`` telling whether its kind is checkout,
   return or renew; the rest is the quarantine.
 - ``loans``: the loans after the feed; ``loans_export`` keeps those of the export.
 - ``return_quarantine``: returns of loans unknown when they arrived.
-- ``final_counts``: checkouts per branch of the days that are final.
+- ``final_counts``: checkouts per branch of the days that became final, by run; the last run
+  that has a day counts.
 - ``progress``: the last batch of each completed run and the latest arrival up to it.
 """
 
@@ -27,7 +32,7 @@ import math
 import os
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, LongType, StructField, StructType
 
@@ -51,7 +56,7 @@ EVENTS = """event_id long, loan_id long, member_id long, book_id long, kind stri
     first_recorded_at timestamp_ntz, branch string, valid boolean, part date"""
 LOANS = """loan_id long, member_id long, book_id long, start_date timestamp_ntz, end_date timestamp_ntz,
     renewals long, from_feed boolean, part long"""
-COUNTS = "branch string, checkouts long, day date"
+COUNTS = "branch string, checkouts long, day date, batch_id long"
 PROGRESS = "latest timestamp_ntz, batch_id long"
 
 
@@ -68,15 +73,14 @@ def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1)
     return reader.parquet(path)
 
 
-def _write(df: DataFrame, path: str, *parts: str) -> None:
-    """Replace the partitions that ``df`` has rows for; a large one is written by several tasks."""
-    (
-        df.hint("rebalance", *[F.col(p) for p in parts])
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+def _write(df: DataFrame, path: str, by: str) -> None:
+    """Replace the partitions that ``df`` has rows for.
+
+    Rows of many parts are dealt by part first, and a large part is written by several tasks;
+    those of one batch are written where they are.
+    """
+    rows = df.hint("rebalance", F.col(by)) if by == "part" else df
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path)
 
 
 def _read(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
@@ -106,7 +110,7 @@ def _run(t: Tables, target: str, part: Column, kind: DataType, merge: Callable[[
 
     def store(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumns({"part": part, "batch_id": F.lit(batch_id).cast("bigint")})
-        _write(rows, os.path.join(target, "arrivals"), "part", "batch_id")
+        _write(rows, os.path.join(target, "arrivals"), "batch_id")
 
     feed = t.table_path("loan_events")
     files = len(spark.read.schema(LOAN_EVENTS).parquet(feed).inputFiles())
@@ -143,12 +147,15 @@ def dedupe_loan_events(t: Tables, target: str | None = None) -> DataFrame:
     target = target or fresh_dir(spark, "loan_events")
     path = os.path.join(target, "events")
 
+    month = F.trunc("event_time", "month")
+
     def merge(arrivals: DataFrame, new: DataFrame, before: Row, now: Row) -> None:
-        once = distinct_events(arrivals.where(_among(new))).select(*EVENT_COLUMNS)
+        touched = F.lit(True) if before.batch_id is None else _among(new)
+        once = distinct_events(arrivals.where(touched)).select(*EVENT_COLUMNS)
         valid = F.coalesce(F.col("kind").isin(*KINDS), F.lit(False))
-        _write(once.withColumns({"valid": valid, "part": F.to_date("event_time")}), path, "part")
+        _write(once.withColumns({"valid": valid, "part": month}), path, "part")
 
-    _run(t, target, F.to_date("event_time"), DateType(), merge)
+    _run(t, target, month, DateType(), merge)
     return _read(spark, path, EVENTS).where("valid").select(*EVENT_COLUMNS)
 
 
@@ -226,11 +233,14 @@ def _count_checkouts(t: Tables, target: str, late_days: int) -> DataFrame:
         # In a feed out of order, a day already final may still get events that were in time.
         in_time = new.where((F.col("recorded_at") < _deadline(late_days)) & (F.col("part") <= F.lit(was)))
         due = (F.col("part") <= F.lit(last)) & ((F.col("part") > F.lit(was)) | _among(in_time))
-        _write(counted_checkouts(arrivals.where(due), late_days), final, "day")
+        counts = counted_checkouts(arrivals.where(due), late_days)
+        _write(counts.withColumn("batch_id", F.lit(now.batch_id).cast("bigint")), final, "batch_id")
 
     still_open = F.col("part") > F.lit(_last_final_day(_run(t, target, F.to_date("event_time"), DateType(), merge), late_days))
     running = counted_checkouts(_arrivals(spark, target, DateType()).where(still_open), late_days)
-    return _read(spark, final, COUNTS).select("branch", "day", "checkouts").unionByName(running)
+    last_run = F.max("batch_id").over(Window.partitionBy("day"))
+    counts = _read(spark, final, COUNTS).withColumn("last_run", last_run).where("batch_id = last_run")
+    return counts.select("branch", "day", "checkouts").unionByName(running)
 
 
 @report

@@ -143,3 +143,16 @@ def test_a_run_merges_once_however_many_batches_it_takes(spark, split_feed, scra
 def test_loan_ids_may_lie_far_apart(spark, scratch):
     loans = spark.createDataFrame([(i * 10**13,) for i in range(10)], "loan_id long")
     assert feed_stream._range_width(Tables.of(spark, loans=loans), f"{scratch}/ranges", 4) == 36 * 10**12 + 1
+
+
+@pytest.mark.parametrize("job", [dedupe_loan_events])
+def test_folders_do_not_grow_with_the_days(spark, tmp_path, scratch, job):
+    """A feed made up for the test: one checkout on each of 300 days."""
+    day = F.timestamp_add("DAY", F.col("id").cast("int"), F.lit(dt.datetime(2025, 1, 1, 9)).cast("timestamp_ntz"))
+    events = spark.range(300).select(
+        *[F.col("id").alias(c) for c in ("event_id", "loan_id", "member_id", "book_id")],
+        F.lit("checkout").alias("kind"), day.alias("event_time"), day.alias("recorded_at"), F.lit("BR01").alias("branch"),
+    )
+    events.coalesce(1).write.parquet(str(tmp_path / "loan_events.parquet"))
+    assert job(spark, str(tmp_path), target=scratch).count() == (306 if job is sliding_week_checkouts else 300)
+    assert sum("=" in os.path.basename(folder) for folder, _, _ in os.walk(scratch)) < 20
