@@ -145,7 +145,7 @@ def test_loan_ids_may_lie_far_apart(spark, scratch):
     assert feed_stream._range_width(Tables.of(spark, loans=loans), f"{scratch}/ranges", 4) == 36 * 10**12 + 1
 
 
-@pytest.mark.parametrize("job", [dedupe_loan_events, sliding_week_checkouts])
+@pytest.mark.parametrize("job", [dedupe_loan_events, checkout_counts_stream, sliding_week_checkouts])
 def test_folders_do_not_grow_with_the_days(spark, tmp_path, scratch, job):
     """A feed made up for the test: one checkout on each of 300 days."""
     day = F.timestamp_add("DAY", F.col("id").cast("int"), F.lit(dt.datetime(2025, 1, 1, 9)).cast("timestamp_ntz"))
