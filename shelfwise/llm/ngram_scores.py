@@ -3,10 +3,12 @@
 A word scores the share of its predecessors' occurrences that it follows, as counted in
 all other documents; a run of words found in no other document backs off to the run
 without its first word, and at last to the word's own frequency. Documents are dealt into
-chunks. Each chunk explodes into its distinct runs with their counts. These rows are
-partitioned by the run's hash, summed to the count table there and joined to it in place;
-the totals of runs that other chunks hold too go back to each chunk. A run costs one row
-for each chunk that holds it, however common it is, and no task holds more than a chunk.
+chunks. The distinct runs of a chunk are counted, sorted by hash and cut into ranges of
+hashes. Each range is summed over all chunks, and every chunk gets back how often the others
+hold its runs, in the order in which it sent them. A sorted range travels as the packed steps
+from one hash to the next, and the answers, mostly zeros, need no hashes at all. A run counts
+once for each chunk that holds it, however common it is, and no task holds more than a chunk
+or a range at a time.
 """
 
 from __future__ import annotations
@@ -24,13 +26,15 @@ from shelfwise.sources.storage import keep
 
 BACKOFF = 0.4
 #: Bytes of text in a chunk; a longer text is a chunk of its own.
-CHUNK = 4 << 20
-#: Bytes of text whose runs one partition of the count table holds.
-PARTITION = 16 << 20
-#: Rows that are handed to Spark at a time.
-ROWS = 1 << 17
-#: Without nulls, so that Spark adds no filters and one exchange serves both the sums and the join.
-RUNS = "run long NOT NULL, chunk long NOT NULL, n long NOT NULL"
+CHUNK = 8 << 20
+#: Bytes of text whose runs one range of hashes holds.
+RANGE = 8 << 20
+#: Documents that are compressed together.
+TOGETHER = 256
+#: Bits of a run's hash.
+BITS = 56
+RUNS = "chunk long, part long, size long, runs binary, n binary"
+OTHERS = "chunk long, part long, size long, others binary"
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -62,7 +66,7 @@ def _runs(texts: pa.Array, hasher: WordHasher, order: int) -> tuple[list[np.ndar
         run = np.append(run[:1], mix(run[:-1] * _STEP + words[1:]))
         ends.append(np.flatnonzero(place >= length - 1))
         hashes.append(run[ends[-1]])
-    return hashes, ends, text
+    return [h >> np.uint64(64 - BITS) for h in hashes], ends, text
 
 
 def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
@@ -74,45 +78,80 @@ def _starts(*sorted_columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(new)
 
 
-def _by_chunk(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Array]]:
-    """The texts of each chunk, from rows of chunk and text."""
-    last, texts = None, []
+def _wrap(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress the documents of each chunk, some at a time."""
+    options = pa.ipc.IpcWriteOptions(compression="zstd")
     for batch in batches:
-        chunks = batch.column(0).to_numpy()
+        chunks, wrapped = batch.column(0).to_numpy(), []
         first = _starts(chunks)
-        for a, n in zip(first.tolist(), np.diff(first, append=len(chunks)).tolist()):
-            if texts and chunks[a] != last:
-                yield last, pa.concat_arrays(texts)
-                texts = []
-            last = int(chunks[a])
-            texts.append(batch.column(1)[a : a + n])
-    if texts:
-        yield last, pa.concat_arrays(texts)
-
-
-def _explode(order: int):
-    """The distinct runs of each chunk with their counts; of a chunk read by two tasks, those of both parts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher(PUNCTUATION)
-        for chunk, texts in _by_chunk(batches):
-            runs = np.sort(np.concatenate(_runs(texts, hasher, order)[0]))
-            first = _starts(runs)
-            n = np.diff(first, append=len(runs))
-            for i in range(0, len(first), ROWS):
-                part = runs[first[i : i + ROWS]]
-                columns = [part.view(np.int64), np.full(len(part), chunk), n[i : i + ROWS]]
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["run", "chunk", "n"])
+        for a, b in zip(first.tolist(), [*first[1:].tolist(), len(chunks)]):
+            for i in range(a, b, TOGETHER):
+                sink = pa.BufferOutputStream()
+                part = batch.slice(i, min(TOGETHER, b - i))
+                with pa.ipc.new_stream(sink, part.schema, options=options) as writer:
+                    writer.write_batch(part)
+                wrapped.append((int(chunks[a]), sink.getvalue().to_pybytes()))
+        numbers, docs = zip(*wrapped) if wrapped else ([], [])
+        yield pa.RecordBatch.from_arrays([pa.array(numbers, pa.int64()), pa.array(docs, pa.binary())], ["chunk", "docs"])
+
+
+def _unwrap(chunk: pa.Table) -> tuple[pa.Array, pa.Array]:
+    """The ids and texts of a chunk."""
+    docs = pa.concat_tables(pa.ipc.open_stream(d).read_all() for d in chunk["docs"].to_pylist())
+    return pa.concat_arrays(docs["id"].chunks), pa.concat_arrays(docs["text"].chunks)
+
+
+def _pack(numbers: np.ndarray) -> bytes:
+    """Compress integers: the lowest bytes of all come first, then the second lowest, and so on."""
+    return pa.compress(np.ascontiguousarray(numbers.astype(np.uint64).view(np.uint8).reshape(-1, 8).T), codec="zstd", asbytes=True)
+
+
+def _unpack(column: pa.ChunkedArray, sizes: pa.ChunkedArray) -> list[np.ndarray]:
+    """The integers packed in each row."""
+    rows = zip(column.to_pylist(), sizes.to_pylist())
+    planes = (np.frombuffer(pa.decompress(packed, 8 * n, codec="zstd"), np.uint8).reshape(8, n) for packed, n in rows)
+    return [np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes]
+
+
+def _count(order: int, parts: int):
+    """The distinct runs of a chunk and their counts, in ``parts`` ranges of hashes."""
+    bounds = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << BITS) // parts)
+
+    def run(chunk: pa.Table) -> pa.Table:
+        runs = np.sort(np.concatenate(_runs(_unwrap(chunk)[1], WordHasher(PUNCTUATION), order)[0]))
+        first = _starts(runs)
+        runs, n = runs[first], np.diff(first, append=len(runs))
+        cuts = np.searchsorted(runs, bounds)
+        rows = [
+            (part, len(r), _pack(np.diff(r, prepend=np.uint64(0))), _pack(k))
+            for part, (r, k) in enumerate(zip(np.split(runs, cuts), np.split(n, cuts))) if len(r)
+        ]
+        part, size, packed, counts = zip(*rows) if rows else ([], [], [], [])
+        columns = [pa.array(part, pa.int64()), pa.array(size, pa.int64()), pa.array(packed, pa.binary()), pa.array(counts, pa.binary())]
+        return pa.table([pa.repeat(chunk["chunk"][0], len(rows)), *columns], ["chunk", "part", "size", "runs", "n"])
 
     return run
 
 
+def _sum(rows: pa.Table) -> pa.Table:
+    """How often other chunks hold each run of a range, for every chunk in the order of its runs."""
+    runs = np.concatenate([np.cumsum(steps, dtype=np.uint64) for steps in _unpack(rows["runs"], rows["size"])])
+    n = np.concatenate(_unpack(rows["n"], rows["size"]))
+    by_run = np.argsort(runs, kind="stable")
+    first = _starts(runs[by_run])
+    n = n[by_run]
+    others = np.empty(len(n), np.uint64)
+    others[by_run] = np.repeat(np.add.reduceat(n, first), np.diff(first, append=len(n))) - n
+    packed = [_pack(x) for x in np.split(others, np.cumsum(rows["size"].to_numpy())[:-1])]
+    return rows.select(["chunk", "part", "size"]).append_column("others", pa.array(packed, pa.binary()))
+
+
 def _score(order: int):
     """Words of each document, those scored by their own frequency, and the sum of all scores
     but for the corpus size that these are to be divided by."""
 
-    def run(chunk: pa.Table, totals: pa.Table) -> pa.Table:
-        ids, texts = (pa.concat_arrays(chunk.column(c).chunks) for c in ("id", "text"))
+    def run(chunk: pa.Table, sums: pa.Table) -> pa.Table:
+        ids, texts = _unwrap(chunk)
         hashes, ends, text = _runs(texts, WordHasher(PUNCTUATION), order)
         every, owner = np.concatenate(hashes), np.concatenate([text[e] for e in ends])
         score, alone = np.zeros(len(text)), np.ones(len(text), bool)
@@ -120,10 +159,10 @@ def _score(order: int):
             by_run = np.argsort(every, kind="stable")  # runs of equal hash stay in the order of their texts
             first, own = _starts(every[by_run]), _starts(every[by_run], owner[by_run])
             counts = np.diff(first, append=len(every))
-            known = counts.copy()  # a run without an answer stands in this chunk alone
-            known[np.searchsorted(every[by_run][first], totals["run"].to_numpy().view(np.uint64))] = totals["total"].to_numpy()
+            sums = sums.sort_by("part")
+            elsewhere = np.concatenate(_unpack(sums["others"], sums["size"])).view(np.int64)
             total, others = np.empty(len(every), np.int64), np.empty(len(every), np.int64)
-            total[by_run] = np.repeat(known, counts)
+            total[by_run] = np.repeat(counts + elsewhere, counts)
             n_own = np.diff(own, append=len(every))
             others[by_run] = total[by_run] - np.repeat(n_own, n_own)
             cuts = np.cumsum([len(h) for h in hashes])[:-1]
@@ -159,16 +198,11 @@ def score_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
     # Stored by document: Spark's writers and readers hold many rows at a time, so a row must not be a whole chunk.
     chunks = keep(source.mapInArrow(_deal, "chunk long, id long, text string, size long"), "chunks")
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(partitions, (chunks.agg(F.sum("size")).first()[0] or 0) // PARTITION)
-    # Dealt by hash once: the sums and the join need no further exchange.
-    runs = chunks.select("chunk", "text").mapInArrow(_explode(order), RUNS).repartition(partitions, "run")
-    counts = runs.groupBy("run").agg(F.sum("n").alias("total"), F.min("chunk").alias("first"), F.max("chunk").alias("last"))
-    counts = counts.where("first < last").select("run", "total")  # others hold nothing that their chunk doesn't know
-    shared = runs.join(counts.hint("merge"), "run").where("total > n").select("chunk", "run", "total")
-    scored = chunks.select("chunk", "id", "text").groupBy("chunk").cogroup(shared.groupBy("chunk")).applyInArrow(
-        _score(order), "id long, n_words long, n_alone long, score double"
-    )
+    parts = max(1, (chunks.agg(F.sum("size")).first()[0] or 0) // RANGE)
+    by_chunk = chunks.select("chunk", "id", "text").mapInArrow(_wrap, "chunk long, docs binary").groupBy("chunk")  # one exchange serves both uses
+    runs = by_chunk.applyInArrow(_count(order, parts), RUNS)
+    sums = runs.groupBy("part").applyInArrow(_sum, OTHERS)
+    scored = by_chunk.cogroup(sums.groupBy("chunk")).applyInArrow(_score(order), "id long, n_words long, n_alone long, score double")
     scored = keep(scored, "scores")
     log_total = float(np.log(max(scored.agg(F.sum("n_words")).first()[0] or 0, 1)))
     sums = scored.groupBy("id").agg(

@@ -29,5 +29,5 @@ def keep(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to a new shared folder and read it back, so that several uses
     share one computation, its lineage ends and a lost executor takes nothing with it."""
     path = fresh_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -274,3 +274,13 @@ def test_scores_store_no_row_larger_than_a_document(spark, monkeypatch):
     texts = [" ".join(prose(i, 20)) for i in range(50)]
     assert score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).count() == 50
     assert sorted(r.text for r in stored["chunks"].collect()) == sorted(texts)
+
+
+def test_runs_of_words_travel_packed():
+    """Made-up text of many rare words: a run takes less room than its hash."""
+    r = random.Random(7)
+    text = " ".join(f"w{r.randrange(90_000)}" for _ in range(100_000))
+    docs = pa.RecordBatch.from_pydict({"chunk": [0], "id": [0], "text": [text]})
+    rows = ngram_scores._count(3, 4)(pa.Table.from_batches(ngram_scores._wrap([docs])))
+    assert sum(rows["size"].to_pylist()) > 200_000
+    assert rows["runs"].nbytes + rows["n"].nbytes < 6 * sum(rows["size"].to_pylist())
