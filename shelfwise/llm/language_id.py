@@ -23,7 +23,7 @@ from shelfwise.llm.words import flat_text
 
 ORDER = 3
 UNKNOWN = "und"
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 
 
 @dataclass

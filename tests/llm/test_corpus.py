@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -284,3 +285,13 @@ def test_runs_of_words_travel_packed():
     rows = ngram_scores._count(3, 4)(pa.Table.from_batches(ngram_scores._wrap([docs])))
     assert sum(rows["size"].to_pylist()) > 200_000
     assert rows["runs"].nbytes + rows["n"].nbytes < 6 * sum(rows["size"].to_pylist())
+
+
+def test_words_are_hashed_in_small_blocks():
+    """Made-up text of 8 MB: the work beside the result takes little memory."""
+    texts = pa.array(["word" * 25 + " "] * 80_000)
+    tracemalloc.start()
+    assert len(WordHasher(WHITE_SPACE)(texts)[0]) == 80_000
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20 << 20
