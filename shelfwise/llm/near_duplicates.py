@@ -1,51 +1,42 @@
 """Near-duplicate documents by an LSH forest over MinHash signatures.
 
-Each distinct set of word shingles gets a MinHash signature. The forest sorts all
-signatures in several orders, each starting with other signature values. In a
-sorted order, similar documents stand next to those with which they share the
-longest prefix; these neighbours are the candidates. A crowded region, where many
-documents share a prefix, is also searched at every greater depth: its members are
-compared with the region's most central documents, so copies of one original meet
-it although other copies stand between them. Candidates become links only when
-the full shingle sets confirm them. The forest is searched first for the best candidate
-of each document in each order. Once these have formed groups, each document meets its
-nearest neighbours in other groups, however many of its own group stand between them.
-Only the best few pairs of each document leave a search, so their number grows with the
-documents and not with the size of a group. The search is repeated, each time with more
-pairs, until it links no more groups.
+Each distinct set of word shingles gets a MinHash signature. Every tree of the forest
+puts documents that share a few signature values into one region. Within a region, those
+whose whole signatures agree well enough are joined to a family. A family may be too wide,
+but documents similar enough are in the same one, so full shingle sets only need to meet
+inside families. There they are compared until each document is either linked to its group
+or known to be like no other outside it. Each set is sent to its family once, and only the
+links that hold a group together leave a task, so rows grow with the documents and
+not with the pairs in a group. Regions and families too large for one task are cut into
+parts, and every two parts meet in a task of their own.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
-from itertools import chain
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.words import WHITE_SPACE, WordHasher, distinct, mix, word_windows
 from shelfwise.operators.graph import connected_components
-from shelfwise.operators.ranking import top_k_per_group
 from shelfwise.operators.skew import look_up
 from shelfwise.sources.storage import keep
 
-#: Signature values; every tree orders them from another start.
+#: Signature values; every tree takes its regions from others.
 VALUES = 64
 TREES = 16
-#: Signature values in which a document must agree with a candidate at the head of an order.
+#: Signature values that the documents of a region share.
 HEAD = 3
-#: Rows of other groups on each side in a sorted order that a document is compared with, and central
-#: documents of a crowded region.
-NEIGHBOURS, CENTRES = 12, 8
-#: Candidates of each document that are confirmed after the first search; each later one takes twice as many.
-BEST = 8
+#: Documents of a region, and shingles of a family, that one part holds.
+REGION_PART, FAMILY_PART = 1 << 16, 1 << 21
+#: Documents of a region that are compared without a further division.
+CROWD = 1 << 11
 
-PAIRS = "a long, b long, agree long"
-BORDER = f"{PAIRS}, side int, task int, key binary"
+LINKS = "a long, b long"
 
 _MULTIPLIERS = mix(np.arange(1000, 1000 + VALUES, dtype=np.uint64)) | np.uint64(1)
 
@@ -85,245 +76,180 @@ def _sign(words: int):
 
 
 def _sets(words: int):
+    """The shingle sets of texts, in place of these; other columns stay."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher(WHITE_SPACE)
         for batch in batches:
-            sets = list(_shingle_sets(batch.column(1), hasher, words))
-            for i in range(0, len(sets), 500):
-                part = sets[i : i + 500]
-                offsets = np.concatenate([[0], np.cumsum([len(s) for s in part])]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(part).view(np.int64)))
-                yield pa.RecordBatch.from_arrays([batch.column(0)[i : i + 500], lists], ["id", "shingles"])
+            for i in range(0, batch.num_rows, 500):
+                part = batch.slice(i, 500)
+                sets = list(_shingle_sets(part.column("text"), hasher, words))
+                offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
+                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(sets).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in ("id", "family", "parts")), lists], ["id", "family", "parts", "shingles"])
 
     return run
 
 
-def _plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row per document and tree: its signature in the tree's order, 2 bytes for
-    each value at the head and 1 for each after it."""
+def _heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The region of each document in every tree: the tree's number and its signature values."""
     for batch in batches:
-        sig = np.frombuffer(b"".join(batch.column(1).to_pylist()), np.uint16).reshape(-1, VALUES)
+        signatures = _matrix(batch.column(1))
         for tree in range(TREES):
-            order = np.roll(sig, -tree * (VALUES // TREES), axis=1)
-            head = order[:, :HEAD].astype(">u2").view(np.uint8).reshape(len(sig), -1)
-            key = np.hstack([np.full((len(sig), 1), tree, np.uint8), head, order[:, HEAD:].astype(np.uint8)])
-            flat = pa.py_buffer(np.ascontiguousarray(key).tobytes())
-            offsets = np.arange(len(sig) + 1, dtype=np.int32) * key.shape[1]
-            rows = pa.BinaryArray.from_buffers(pa.binary(), len(sig), [None, pa.py_buffer(offsets.tobytes()), flat])
-            yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(2)], ["key", "id", "group"])
-
-
-def _agreement(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Equal signature values of rows that share their head."""
-    return HEAD + (a[:, 1 + 2 * HEAD :] == b[:, 1 + 2 * HEAD :]).sum(axis=1)
-
-
-def _central(rows: np.ndarray) -> np.ndarray:
-    """The rows that agree most with the region's most frequent values."""
-    tail = rows[:, 1 + 2 * HEAD :]
-    usual = np.array([np.bincount(column).argmax() for column in tail.T], np.uint8)
-    return np.argsort(-(tail == usual).sum(axis=1), kind="stable")[:CENTRES]
-
-
-def _others(region: np.ndarray, group: np.ndarray, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Each row with the next row of another group in its region, then with the second next, up to ``reach``."""
-    changes = np.append(np.flatnonzero(group[1:] != group[:-1]) + 1, len(group))
-    row = at = np.arange(len(group))
-    after = changes[np.searchsorted(changes[:-1], row, side="right")]  # the first row behind each that is of another group
-    for _ in range(reach):
-        row, at = row[at + 1 < len(group)], at[at + 1 < len(group)] + 1
-        at = np.where(group[at] == group[row], after[at], at)
-        row, at = row[at < len(group)], at[at < len(group)]
-        same = region[row] == region[at]
-        row, at = row[same], at[same]
-        yield row, at
-
-
-def _edge(group: np.ndarray, reach: int) -> np.ndarray:
-    """The first rows, at most ``reach`` of a group and twice as many in all: they hold the first
-    ``reach`` rows outside any one group."""
-    order = np.argsort(group, kind="stable")
-    starts = np.flatnonzero(np.append(True, np.diff(group[order]) != 0)[: len(group)])
-    nth = np.empty(len(group), np.int64)
-    nth[order] = np.arange(len(group)) - np.repeat(starts, np.diff(starts, append=len(group)))
-    return np.flatnonzero(nth < reach)[: 2 * reach]
-
-
-def _candidates(keys: np.ndarray, group: np.ndarray, least: int, reach: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pairs of rows of a sorted order that may be similar, with their agreement."""
-    width = 1 + 2 * HEAD
-    same_head = np.zeros(len(keys), bool)  # with the row before
-    same_head[1:] = (keys[1:, :width] == keys[:-1, :width]).all(axis=1)
-    region = np.cumsum(~same_head)
-    last = len(keys) - 1
-    ahead = _others(region, group, reach)
-    behind = ((last - a, last - b) for a, b in _others(region[::-1], group[::-1], reach))
-    for a, b in chain(ahead, behind):
-        agree = _agreement(keys[a], keys[b])
-        yield a[agree >= least], b[agree >= least], agree[agree >= least]
-    crowded = [(a, b, width) for a, b in _runs(region) if b - a > NEIGHBOURS + 1]
-    while crowded:
-        a, b, depth = crowded.pop()
-        for c in _central(keys[a:b]) + a:
-            agree = _agreement(keys[a:b], keys[c : c + 1])
-            found = np.flatnonzero((agree >= least) & (group[a:b] != group[c]))
-            yield found + a, np.full(len(found), c), agree[found]
-        while depth < keys.shape[1] and (keys[a, depth] == keys[b - 1, depth]):
-            depth += 1  # sorted: equal ends mean an equal column
-        if depth < keys.shape[1]:
-            crowded += [(a + x, a + y, depth + 1) for x, y in _runs(keys[a:b, depth]) if y - x > NEIGHBOURS + 1]
-
-
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    cuts = np.flatnonzero(values[1:] != values[:-1]) + 1
-    return zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)])
-
-
-def _chosen(pairs: np.ndarray, groups: np.ndarray, most: int) -> np.ndarray:
-    """The ``most`` best pairs (a, b, agreement) of each document; the smaller other id comes first among equals.
-
-    ``pairs`` also has the groups of a and b, ``groups`` those of all rows at hand. One link joins
-    two groups whole, so each document of the smaller group chooses, but none of the larger one:
-    a lone document does not meet all members of a large group.
-    """
-    names, sizes = np.unique(groups, return_counts=True)
-    both = np.concatenate([pairs, pairs[:, [1, 0, 2, 4, 3]]])
-    own, other = (sizes[np.searchsorted(names, both[:, c])] for c in (3, 4))
-    both = np.unique(both[own <= other, :3], axis=0)
-    both = both[np.lexsort([both[:, 1], -both[:, 2], both[:, 0]])]
-    starts = np.flatnonzero(np.append(True, both[1:, 0] != both[:-1, 0])[: len(both)])
-    both = both[np.arange(len(both)) - np.repeat(starts, np.diff(starts, append=len(both))) < most]
-    return np.unique(np.hstack([np.sort(both[:, :2], axis=1), both[:, 2:]]), axis=0)
-
-
-def _columns(pairs: np.ndarray) -> list[pa.Array]:
-    return [pa.array(c) for c in np.ascontiguousarray(pairs.T, np.int64)]
+            head = np.full(len(signatures), tree, np.int64)
+            for value in range(HEAD):
+                head = head << 16 | signatures[:, tree * (VALUES // TREES) + value]
+            yield pa.RecordBatch.from_arrays([pa.array(head), batch.column(0)], ["head", "id"])
 
 
-def _read(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The keys, ids and groups of some rows."""
-    keys = np.frombuffer(b"".join(batch.column("key").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
-    return keys, batch.column("id").to_numpy(), batch.column("group").to_numpy()
+def _matrix(signatures: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint16).reshape(-1, VALUES)
 
 
-def _meet(least: int, most: int, reach: int):
-    """The chosen candidate pairs of different groups.
+def _dealt(rows: DataFrame, group: str) -> DataFrame:
+    """Rows with a ``cell``, such that every two of a group share one.
 
-    A region that goes on in another task is completed later: rows that have met too few others
-    on that side are returned with side 1 (towards the end) or -1, and the rows at this task's own
-    first and last edge, for those of other tasks to meet, with side -2 and 2.
+    A group of several ``parts`` has a cell for every two of them, and its rows are copied to those of their part.
     """
-    width, names = 1 + 2 * HEAD, ["a", "b", "agree", "side", "task", "key"]
+    part = F.pmod(F.xxhash64("id"), "parts")
+    both = rows.withColumn("_part", part).withColumn("_other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("parts") - 1)))
+    cell = F.xxhash64(group, F.least("_part", "_other"), F.greatest("_part", "_other"))
+    return both.where("parts = 1 OR _part <> _other").withColumn("cell", cell).drop(group, "parts", "_part", "_other")
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], bool]]:
-        """The rows in blocks of whole regions, and whether a block is the last."""
-        held: list[tuple] = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            new = _read(batch)
-            same = (new[0][:, :width] == new[0][-1, :width]).all(axis=1)
-            cut = int(np.argmax(same))  # where the batch's last region starts
-            if held and cut == 0 and (held[-1][0][-1, :width] == new[0][0, :width]).all():
-                held.append(new)
-                continue
-            held.append(tuple(x[:cut] for x in new))
-            block = [np.concatenate(x) for x in zip(*held)]
-            if len(block[0]):
-                yield block, False
-            held = [tuple(x[cut:] for x in new)]
-        if held:
-            yield [np.concatenate(x) for x in zip(*held)], True
-
-    def rows(pairs: np.ndarray) -> pa.RecordBatch:
-        n = len(pairs)
-        columns = [*_columns(pairs), pa.array(np.zeros(n, np.int32)), pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary())]
-        return pa.RecordBatch.from_arrays(columns, names)
-
-    def border(keys: np.ndarray, ids: np.ndarray, groups: np.ndarray, side: int) -> Iterator[pa.RecordBatch]:
-        """Rows of the region at one end, nearest to that end first."""
-        if side > 0:
-            keys, ids, groups = keys[::-1], ids[::-1], groups[::-1]
-        inside = (keys[:, :width] == keys[0, :width]).all(axis=1)
-        keys, ids, groups = keys[inside], ids[inside], groups[inside]
-        met = np.zeros(len(ids), np.int64)
-        for row, _ in _others(np.zeros(len(ids), np.int8), groups[::-1], reach):
-            met[len(ids) - 1 - row] += 1
-        for which, kind in ((np.flatnonzero(met < reach), side), (_edge(groups, reach), 2 * side)):
-            n, task = len(which), TaskContext.get().partitionId()
-            columns = [ids[which], groups[which], which, np.full(n, kind, np.int32), np.full(n, task, np.int32)]
-            key = pa.array([k.tobytes() for k in keys[which]], pa.binary())
-            yield pa.RecordBatch.from_arrays([*map(pa.array, columns), key], names)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first = True
-        for (keys, ids, groups), last in blocks(batches):
-            a, b, agree = (np.concatenate(x) for x in zip(*_candidates(keys, groups, least, reach)))
-            yield rows(_chosen(np.stack([ids[a], ids[b], agree, groups[a], groups[b]], axis=1), groups, most))
-            if first:
-                yield from border(keys, ids, groups, -1)
-            if last:
-                yield from border(keys, ids, groups, 1)
-            first = False
+def _parts(size: Column, most: int) -> Column:
+    return F.ceil(size / most).cast("bigint")
 
-    return run
 
+def _by_cell(rows: DataFrame, link: Callable[[pa.Table, np.ndarray], Iterator[tuple[np.ndarray, np.ndarray]]]) -> DataFrame:
+    """The links that ``link`` finds in whole cells, given their rows and where each cell begins and ends."""
 
-def _beyond(reach: int):
-    """For each task and side, the edge rows of one tree that follow on that side, through as many tasks as needed."""
-
-    def run(edges: pa.Table) -> pa.Table:
-        keys, ids, groups = _read(edges.rename_columns(["id", *edges.column_names[1:]]))
-        side, task, nth = (edges[c].to_numpy() for c in ("side", "task", "agree"))
-        found = []
-        for towards in (1, -1):
-            # What follows a task's end are the first edges of later tasks, and the other way round.
-            own = np.flatnonzero(side == -2 * towards)
-            own = own[np.lexsort([nth[own], towards * task[own]])]
-            rest = own[:0]
-            for t in np.unique(towards * task)[::-1]:
-                found.append((rest, towards, towards * t))
-                rest = np.concatenate([own[towards * task[own] == t], rest])
-                rest = rest[_edge(groups[rest], reach)]
-        rows = np.concatenate([r for r, _, _ in found])
-        where = [np.repeat([f[i] for f in found], [len(f[0]) for f in found]).astype(np.int32) for i in (1, 2)]
-        key = pa.array([k.tobytes() for k in keys[rows]], pa.binary())
-        return pa.table([pa.array(ids[rows]), pa.array(groups[rows]), *map(pa.array, where), key], ["id", "group", "side", "task", "key"])
-
-    return run
-
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_cells(batches):
+            cell = table.column("cell").to_numpy()
+            bounds = np.concatenate([[0], np.flatnonzero(cell[1:] != cell[:-1]) + 1, [len(cell)]])
+            ids = table.column("id").to_numpy()
+            found = [(ids[a], ids[b]) for a, b in link(table, bounds)]
+            a, b = (np.concatenate([np.zeros(0, np.int64), *x]) for x in (zip(*found) if found else ((), ())))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"])
 
-def _cross(least: int, most: int):
-    """The chosen candidate pairs of a task's open rows with the edge rows beyond it."""
-    width = 1 + 2 * HEAD
+    return rows.repartition("cell").sortWithinPartitions("cell").mapInArrow(run, LINKS)
 
-    def run(rows: pa.Table, beyond: pa.Table) -> pa.Table:
-        found, everyone = [np.zeros((0, 5), np.int64)], np.zeros(0, np.int64)
-        if rows.num_rows and beyond.num_rows:
-            (keys, ids, groups), others = _read(rows), _read(beyond)
-            everyone = np.concatenate([groups, others[2]])
-            for key, other, group in zip(*others):
-                near = np.flatnonzero((groups != group) & (keys[:, :width] == key[:width]).all(axis=1))
-                agree = _agreement(keys[near], key[None])
-                near, agree = near[agree >= least], agree[agree >= least]
-                found.append(np.stack([ids[near], np.full(len(near), other), agree, groups[near], np.full(len(near), group)], axis=1))
-        return pa.table(_columns(_chosen(np.concatenate(found), everyone, most)), ["a", "b", "agree"])
 
-    return run
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        cell = batch.column("cell").to_numpy()
+        cut = int(np.searchsorted(cell, cell[-1]))  # where the batch's last cell begins
+        if held and (cut or held[-1].column("cell")[0].as_py() != cell[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held = []
+        elif cut:
+            yield pa.Table.from_batches([batch.slice(0, cut)])
+        held.append(batch.slice(cut))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _joined(count: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The first row of the group of each of ``count`` rows.
+
+    ``alike`` tells which of some rows are linked with one. Rows already in a group are not compared again.
+    """
+    first, left = np.arange(count), np.arange(count)
+    while len(left):
+        root, left = left[0], left[1:]
+        reached = [root]
+        while reached and len(left):
+            linked = alike(reached.pop(), left)
+            if linked.any():
+                first[left[linked]] = root
+                reached += left[linked].tolist()
+                left = left[~linked]
+    return first
+
+
+def _agreeing(least: int):
+    """Links documents of a region of which ``least`` signature values or more are equal."""
+
+    def narrowed(signatures: np.ndarray) -> Iterator[np.ndarray]:
+        """The rows of a crowded region by three further values, for each three: similar ones share some of them."""
+        for value in range(0, VALUES - 2, 3):
+            key = signatures[:, value : value + 3].astype(np.int64) @ np.array([1 << 32, 1 << 16, 1])
+            order = np.argsort(key, kind="stable")
+            yield from (x for x in np.split(order, np.flatnonzero(np.diff(key[order])) + 1) if len(x) > 1)
+
+    def link(table: pa.Table, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        signatures = _matrix(table.column("signature"))
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            region = signatures[start:end]
+            for rows in narrowed(region) if len(region) > CROWD else [np.arange(len(region))]:
+                own = region[rows]
+                first = rows[_joined(len(own), lambda row, others: (own[others] == own[row]).sum(axis=1) >= least)]
+                yield start + first[first != rows], start + rows[first != rows]
+
+    return link
+
+
+def _similar(percent: int):
+    """Links documents of a family whose full shingle sets are similar enough."""
+
+    def compare(shingles: np.ndarray, sizes: np.ndarray) -> Callable[[int, np.ndarray], np.ndarray]:
+        shingles = np.unique(shingles, return_inverse=True)[1]
+        starts = np.cumsum(sizes) - sizes
+        wanted = np.zeros(shingles.max() + 1, bool)
+        held, row_of, left = shingles, np.repeat(np.arange(len(sizes)), sizes), None  # the shingles of the rows left
+
+        def alike(row: int, others: np.ndarray) -> np.ndarray:
+            nonlocal held, row_of, left
+            if others is not left:
+                stays = np.zeros(len(sizes), bool)
+                stays[others] = True
+                held, row_of, left = held[stays[row_of]], row_of[stays[row_of]], others
+            own = shingles[starts[row] : starts[row] + sizes[row]]
+            wanted[own] = True
+            shared = np.add.reduceat(wanted[held], np.cumsum(sizes[others]) - sizes[others], dtype=np.int64)
+            wanted[own] = False
+            return 100 * shared >= percent * (sizes[row] + sizes[others] - shared)
+
+        return alike
+
+    def link(table: pa.Table, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for start, end in zip(bounds[:-1], bounds[1:]):
+            sets = table.column("shingles").slice(start, end - start).combine_chunks()
+            first = _joined(end - start, compare(sets.flatten().to_numpy(), sets.value_lengths().to_numpy().astype(np.int64)))
+            rows = np.arange(end - start)
+            yield start + first[first != rows], start + rows[first != rows]
+
+    return link
+
+
+def _search(classes: DataFrame, percent: int, most: int = REGION_PART) -> DataFrame:
+    """Links (a, b) that join all ``classes`` (rep, signature) that may be similar enough to families.
+
+    A region is searched in parts of about ``most`` documents.
+    """
+    # Five standard deviations below the expected agreement of a pair just similar enough.
+    share = percent / 100
+    least = max(HEAD, int(VALUES * share - 5 * (VALUES * share * (1 - share)) ** 0.5))
+    signatures = classes.select(F.col("rep").alias("id"), "signature")
+    heads = signatures.mapInArrow(_heads, "head long, id long").withColumn("size", F.count("*").over(Window.partitionBy("head")))
+    regions = heads.where("size > 1").select("head", "id", _parts(F.col("size"), most).alias("parts"))
+    return _by_cell(_dealt(regions, "head").join(signatures, "id"), _agreeing(least))
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    left = sets.select(F.col("id").alias("a"), F.col("shingles").alias("sa"))
-    right = sets.select(F.col("id").alias("b"), F.col("shingles").alias("sb"))
-    shared = F.size(F.array_intersect("sa", "sb")).cast("long")
-    both = F.size("sa").cast("long") + F.size("sb") - F.col("shared")
-    return (
-        pairs.select("a", "b").join(left.hint("merge"), "a").join(right.hint("merge"), "b")
-        .select("a", "b", "sa", "sb", shared.alias("shared"))
-        .where(100 * F.col("shared") >= percent * both)
-        .select("a", "b")
-    )
+def _link(source: DataFrame, classes: DataFrame, words: int, percent: int, most: int = FAMILY_PART) -> DataFrame:
+    """The groups (node, component) of similar ``classes``; families are compared in parts of about ``most`` shingles."""
+    families = connected_components(_search(classes, percent), "a", "b", shares=1)
+    members = classes.join(families, F.col("rep") == F.col("node")).select(F.col("rep").alias("id"), F.col("component").alias("family"), "n_shingles")
+    size = F.sum("n_shingles").over(Window.partitionBy("family"))
+    members = keep(members.select("id", "family", _parts(size, most).alias("parts")).distinct(), "families")
+    # Texts are too large for a broadcast, so none is planned for small inputs either.
+    texts = source.join(members.hint("merge"), "id").dropDuplicates(["id", "text"])
+    sets = texts.select("id", "family", "parts", "text").mapInArrow(_sets(words), "id long, family long, parts long, shingles array<long>")
+    return keep(connected_components(_by_cell(_dealt(sets, "family"), _similar(percent)), "a", "b", shares=1), "groups")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -342,10 +268,10 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     signed = keep(source.mapInArrow(_sign(words), "id long, n_shingles long, set_key binary, signature binary"), "signatures")
     # Equal sets need no search: the smallest id stands for all of them.
     classes = keep(
-        signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("rep"), F.first("signature").alias("signature")),
+        signed.where("set_key IS NOT NULL").groupBy("set_key").agg(F.min("id").alias("rep"), F.first("n_shingles").alias("n_shingles"), F.first("signature").alias("signature")),
         "shingle-classes",
     )
-    groups = _link(source, classes.select("rep", "signature"), words, percent)
+    groups = _link(source, classes.select("rep", "n_shingles", "signature"), words, percent)
     named = classes.select("set_key", "rep").join(groups, F.col("rep") == F.col("node"), "left")
     named = named.select("set_key", F.coalesce("component", "rep").alias("component"))
     # A text may have very many copies, so they are spread over several tasks.
@@ -356,51 +282,6 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
 
-def _search(classes: DataFrame, percent: int, most: int) -> DataFrame:
-    """Candidate pairs (a, b) among ``classes`` (rep, signature, group) that lie in different groups and are
-    among the ``most`` best ones of either document."""
-    # Five standard deviations below the expected agreement of a pair just similar enough.
-    share = percent / 100
-    least = max(HEAD, int(VALUES * share - 5 * (VALUES * share * (1 - share)) ** 0.5))
-    partitions = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    forest = classes.select("rep", "signature", "group").mapInArrow(_plant, "key binary, id long, group long")
-    # Ranges of the whole key: a crowded region may span several tasks.
-    forest = forest.repartitionByRange(partitions, "key").sortWithinPartitions("key")
-    in_order = max(1, most // 4)  # of each document in each order
-    met = keep(forest.mapInArrow(_meet(least, in_order, NEIGHBOURS), BORDER), "met")
-    border = met.select(F.col("a").alias("id"), F.col("b").alias("group"), "agree", "side", "task", "key")
-    edges = border.where("abs(side) = 2").groupBy(F.substring("key", 1, 1)).applyInArrow(_beyond(NEIGHBOURS), "id long, group long, side int, task int, key binary")
-    still_open = border.where("abs(side) = 1").groupBy("side", "task")
-    crossing = still_open.cogroup(edges.groupBy("side", "task")).applyInArrow(_cross(least, in_order), PAIRS)
-    pairs = met.where("side = 0").select("a", "b", "agree").unionByName(crossing).distinct()
-    ways = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "agree"))
-    best = top_k_per_group(ways, ["a"], [F.desc("agree"), F.asc("b")], most)
-    return keep(best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "candidates")
-
-
-def _link(source: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    def confirmed(pairs: DataFrame) -> DataFrame:
-        ends = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-        # Texts and sets are too large for a broadcast, so none is planned for small inputs either.
-        sets = source.join(ends.hint("merge"), "id", "left_semi").mapInArrow(_sets(words), "id long, shingles array<long>")
-        return keep(_confirmed(pairs, keep(sets, "shingle-sets").dropDuplicates(["id"]), percent), "links")
-
-    most = BEST
-    tried = _search(classes.withColumn("group", F.col("rep")), percent, most)
-    links = confirmed(tried)
-    # Without a single candidate in any order, a document has nothing to meet again.
-    classes = keep(classes.join(tried.select(F.col("a").alias("rep")).union(tried.select("b")).distinct(), "rep", "left_semi"), "with-candidates")
-    while True:
-        groups = keep(connected_components(links, "a", "b", shares=1), "groups")
-        grouped = classes.join(groups, F.col("rep") == F.col("node"), "left").withColumn("group", F.coalesce("component", "rep"))
-        most = 2 * most
-        untried = keep(_search(grouped, percent, most).join(tried, ["a", "b"], "left_anti"), "untried")
-        new = confirmed(untried)
-        if new.isEmpty():
-            return groups
-        links, tried = links.unionByName(new), tried.unionByName(untried)
-
-
 def near_duplicates_of_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near duplicates among ``documents``, compared by pairs of words."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"), words=2)

@@ -17,7 +17,7 @@ from shelfwise.llm import ngram_scores
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.language_id import identify_languages, learn_languages
 from shelfwise.llm.licenses import NOTICES, find_licenses
-from shelfwise.llm.near_duplicates import VALUES, _search, near_duplicates
+from shelfwise.llm.near_duplicates import TREES, VALUES, _link, _search, _sign, near_duplicates
 from shelfwise.llm.ngram_scores import score_documents
 from shelfwise.llm.quality import judge_quality, learn_quality
 from shelfwise.llm.sentence_pieces import PieceModel, decode, encode
@@ -107,6 +107,33 @@ def test_a_document_meets_others_through_its_own_group(spark, lone):
     assert (lone, 499) in {(p.a, p.b) for p in _search(classes.where("rep % 250 <> 249 OR rep = 499"), 80, most=4).collect()}
 
 
+def test_links_follow_the_documents_of_a_group(spark):
+    """Many near copies of one signature: each joins its family once in a tree, however many others are like it."""
+    r = np.random.default_rng(3)
+    signatures = np.tile(r.integers(0, 1 << 16, VALUES, np.uint16), (600, 1))
+    signatures[np.arange(600), r.integers(0, VALUES, 600)] = np.arange(600)
+    classes = spark.createDataFrame([(i, s.tobytes(), i) for i, s in enumerate(signatures)], "rep long, signature binary, group long")
+    links = _search(classes, 80, most=1000).collect()
+    assert len(links) < TREES * 600 and len({r.b for r in links}) == 599
+
+
+@pytest.mark.parametrize("most", [1 << 20, 1000])
+def test_edited_copies_match_all_pairs(spark, most):
+    """Texts made up for the test: edits of one original, near the limit of similarity, in one part and in several."""
+    r, base = random.Random(5), prose(6, 60)
+    texts = [" ".join(w if r.random() > share else f"edit{r.random()}" for w in base) for share in (0.03, 0.06, 0.09) for _ in range(40)]
+    sets = [set(zip(t.split(), t.split()[1:])) for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    source = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    classes = source.mapInArrow(_sign(2), "rep long, n_shingles long, set_key binary, signature binary")
+    got = {r.node: r.component for r in _link(source, classes, 2, 80, most).collect()}
+    assert len(set(group)) > 10 and [got.get(i, i) for i in range(len(texts))] == group
+
+
 def test_benchmark_passages_are_found_word_for_word(spark, none):
     item = prose(5, 25)
     text = ["before", *item[2:15], "break", *item[14:], "Tiny", "item"]
