@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from shelfwise.llm import near_duplicates as near_duplicate_search
 from shelfwise.llm import ngram_scores
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.language_id import identify_languages, learn_languages
@@ -93,6 +94,17 @@ def test_one_row_of_each_text_stays_whatever_its_id(spark):
     assert got == Counter([(5, a), (None, b), (7, c), (3, d), (8, None), (8, None)])
 
 
+def test_one_near_copy_of_a_group_stays_after_a_single_search(spark, monkeypatch):
+    """Texts made up for the test: edits of one original. No intermediate table is made again for further pairs."""
+    stored, store = [], near_duplicate_search.keep
+    monkeypatch.setattr(near_duplicate_search, "keep", lambda df, name: (stored.append(name), store(df, name))[1])
+    base = prose(30, 60)
+    rows = [(i, " ".join([*base[:i], f"edit{i}", *base[i + 1 :]])) for i in range(40)] + [(99, " ".join(prose(31, 60)))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id for r in corpus_pipeline.one_of_each(spark, docs, "").collect()} == {0, 99}
+    assert len(stored) == len(set(stored))
+
+
 @pytest.mark.parametrize("lone", [1, 250])
 def test_a_document_meets_others_through_its_own_group(spark, lone):
     """One document is like a single member of a large group that lies far off in every order."""
