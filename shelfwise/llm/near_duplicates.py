@@ -176,8 +176,12 @@ def _agreeing(least: int):
 
     def narrowed(signatures: np.ndarray) -> Iterator[np.ndarray]:
         """The rows of a crowded region by three further values, for each three: similar ones share some of them."""
+        headed = False
         for value in range(0, VALUES - 2, 3):
             key = signatures[:, value : value + 3].astype(np.int64) @ np.array([1 << 32, 1 << 16, 1])
+            if not headed and (key == key[0]).all():  # as a rule the values that make the region
+                headed = True
+                continue
             order = np.argsort(key, kind="stable")
             yield from (x for x in np.split(order, np.flatnonzero(np.diff(key[order])) + 1) if len(x) > 1)
 

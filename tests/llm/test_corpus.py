@@ -18,7 +18,7 @@ from shelfwise.llm import ngram_scores
 from shelfwise.llm.decontamination import benchmark_matches
 from shelfwise.llm.language_id import identify_languages, learn_languages
 from shelfwise.llm.licenses import NOTICES, find_licenses
-from shelfwise.llm.near_duplicates import TREES, VALUES, _link, _search, _sign, near_duplicates
+from shelfwise.llm.near_duplicates import CROWD, TREES, VALUES, _agreeing, _link, _search, _sign, near_duplicates
 from shelfwise.llm.ngram_scores import score_documents
 from shelfwise.llm.quality import judge_quality, learn_quality
 from shelfwise.llm.sentence_pieces import PieceModel, decode, encode
@@ -26,6 +26,7 @@ from shelfwise.llm.token_counts import commit_changes, token_totals
 from shelfwise.llm.token_files import EliasFano, read_token_files, write_token_files
 from shelfwise.llm.url_filters import judge_urls
 from shelfwise.llm.words import WHITE_SPACE, WordHasher
+from shelfwise.operators.graph import connected_components
 
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pe".split()
 
@@ -125,8 +126,21 @@ def test_links_follow_the_documents_of_a_group(spark):
     signatures = np.tile(r.integers(0, 1 << 16, VALUES, np.uint16), (600, 1))
     signatures[np.arange(600), r.integers(0, VALUES, 600)] = np.arange(600)
     classes = spark.createDataFrame([(i, s.tobytes(), i) for i, s in enumerate(signatures)], "rep long, signature binary, group long")
-    links = _search(classes, 80, most=1000).collect()
-    assert len(links) < TREES * 600 and len({r.b for r in links}) == 599
+    links = [(r.a, r.b) for r in _search(classes, 80, most=1000).collect()]
+    families = connected_components(spark.createDataFrame(links, "a long, b long"), "a", "b", shares=1).collect()
+    assert len(links) < TREES * 600 and sorted(map(tuple, families)) == [(i, 0) for i in range(600)]
+
+
+@pytest.mark.parametrize("head", [0, 4])
+def test_similar_signatures_meet_in_a_crowded_region(head):
+    r, count = np.random.default_rng(8), CROWD + 500
+    signatures = r.integers(0, 1 << 16, (count, VALUES), np.uint16)
+    signatures[:, head : head + 3] = 7
+    signatures[count - 1, 14:] = signatures[5, 14:]
+    signatures[100:400] = signatures[100]
+    table = pa.table({"signature": [s.tobytes() for s in signatures]})
+    found = {(int(a), int(b)) for x, y in _agreeing(35)(table, np.array([0, count])) for a, b in zip(x, y)}
+    assert found == {(5, count - 1)} | {(100, i) for i in range(101, 400)}
 
 
 @pytest.mark.parametrize("most", [1 << 20, 1000])
